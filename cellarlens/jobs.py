@@ -336,3 +336,94 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.duplicate_rows(RetailTables(spark, tables_dir).raw())
+
+
+def box_plot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot figures: SKU volume, profit and margin; pack markup by price band; order unit cost by size."""
+    from pyspark.sql import functions as F
+    m = model(spark, tables_dir)
+    sku = stats.long_measures(m.summary, ["Volume_ml", "GrossProfit", "GrossProfitMargin"]).withColumn(
+        "group_name", F.lit("all"))
+    bands = pricing.pack_band_frame(m.packs).select(
+        F.lit("Markup_perc").alias("measure"), F.col("PriceSegment").alias("group_name"),
+        F.col("Markup_perc").alias("value"))
+    orders = pricing.order_size(order_totals(spark, tables_dir)).select(
+        F.lit("UnitCost").alias("measure"), F.col("OrderSize").alias("group_name"),
+        F.col("UnitCost").alias("value"))
+    series = sku.select("measure", "group_name", "value").unionByName(bands).unionByName(orders)
+    return stats.box_stats(series.filter(F.col("group_name").isNotNull()))
+
+
+def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kernel density curves: regular-pack purchase and selling price; vendor margin per sales cohort."""
+    from pyspark.sql import functions as F
+    m = model(spark, tables_dir)
+    regular = pricing.regular_price_packs(m.packs, m.summary)
+    prices = stats.long_measures(regular, ["AvgPurchasePrice", "AvgSalesPrice"]).withColumn(
+        "group_name", F.lit("all"))
+    margins = vendors.vendor_cohort_members(m.vendors).select(
+        F.lit("GrossProfitMargin").alias("measure"), F.col("Cohort").alias("group_name"),
+        F.col("GrossProfitMargin").cast("double").alias("value"))
+    return stats.kernel_density(prices.select("measure", "group_name", "value").unionByName(margins))
+
+
+# CSV landing --------------------------------------------------------------------
+
+def landing_sales_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed sales rows from every data line of every delivered sales.csv."""
+    from .sources import landing
+    return landing.parse_file(RetailTables(spark, tables_dir).csv_landing, "sales.csv")
+
+
+def landing_purchases_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed purchase rows from every data line of every delivered purchases.csv."""
+    from .sources import landing
+    return landing.parse_file(RetailTables(spark, tables_dir).csv_landing, "purchases.csv")
+
+
+def landing_csv_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load each delivery batch's six files into typed tables; one report row per batch and file."""
+    from .sources import landing
+    target = f"{refresh_dir(spark, tables_dir, target_dir)}/landing"
+    return landing.load_landing(RetailTables(spark, tables_dir).csv_landing, target)
+
+
+# Streaming ----------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    from .session import state_root
+    tag = path_tag(tables_dir)
+    return (f"{refresh_dir(spark, tables_dir)}/{name}",
+            f"{state_root(spark)}/cellarlens_streams/{name}_{tag}")
+
+
+def streaming_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the sales-totals stream over the stored sales lines until caught up; return the totals."""
+    from .streaming import sales_stream
+    table_dir, checkpoint = _stream_dirs(spark, tables_dir, "stream_sales_totals")
+    lines = sales_stream.sales_line_stream(spark, tables_dir)
+    sales_stream.stream_sales_totals(lines, table_dir, checkpoint).awaitTermination()
+    return spark.read.parquet(table_dir)
+
+
+def streaming_monthly_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the monthly-movements stream until caught up; return the current SKU-by-month table."""
+    from .streaming import sales_stream
+    log_dir, checkpoint = _stream_dirs(spark, tables_dir, "stream_monthly_movements")
+    lines = sales_stream.sales_line_stream(spark, tables_dir)
+    sales_stream.stream_monthly_movements(lines, log_dir, checkpoint).awaitTermination()
+    return sales_stream.current_monthly_movements(spark, log_dir)
+
+
+# Approximate aggregates ---------------------------------------------------------
+
+def approx_sku_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th selling-price percentiles per SKU over all sales lines."""
+    from .plans import approx
+    return approx.sku_price_quantiles(RetailTables(spark, tables_dir).store_sales)
+
+
+def approx_store_assortment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct SKUs sold per store and month of 2024."""
+    from .plans import approx
+    return approx.store_assortment(RetailTables(spark, tables_dir).store_sales)
