@@ -427,3 +427,43 @@ def approx_store_assortment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct SKUs sold per store and month of 2024."""
     from .plans import approx
     return approx.store_assortment(RetailTables(spark, tables_dir).store_sales)
+
+
+# Whole analyses -----------------------------------------------------------------
+
+def _report(spark: SparkSession, tables_dir: str, name: str, build, target_dir: str | None = None) -> DataFrame:
+    from .plans import reports
+    m = model(spark, tables_dir)
+    target = f"{refresh_dir(spark, tables_dir, target_dir)}/reports/{name}"
+    return reports.write_sections(build(m), target)
+
+
+def exploration_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Portfolio figures, profiles, duplicates, distributions, size classes, correlations, assortment."""
+    from .plans import reports
+    return _report(spark, tables_dir, "exploration", reports.exploration_sections, target_dir)
+
+
+def inventory_health_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Valuation, KPIs, trend, dead stock, GMROI and velocity classes, Lorenz curve, Gini, volatility."""
+    from .plans import reports
+    return _report(spark, tables_dir, "inventory_health", reports.inventory_sections, target_dir)
+
+
+def vendor_performance_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Vendor summary, rankings, concentration, Pareto, dependency, targets, cohorts and test, priority."""
+    from .plans import reports
+    return _report(spark, tables_dir, "vendor_performance",
+                   lambda m: reports.vendor_sections(m, reports.negotiation_frame(m)), target_dir)
+
+
+def product_performance_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Pack summary, top names, size classes, volume buckets, scaling targets, procurement allocation."""
+    from .plans import reports
+    return _report(spark, tables_dir, "product_performance", reports.product_sections, target_dir)
+
+
+def pricing_strategy_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Price bands, markup, order-size unit cost, pricing actions, benchmarks, gaps, negotiation."""
+    from .plans import reports
+    return _report(spark, tables_dir, "pricing_strategy", reports.pricing_sections, target_dir)
