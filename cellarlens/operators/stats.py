@@ -154,7 +154,8 @@ def pearson(x: str, y: str):
     n = F.count(F.when(both, F.lit(1)))
     r = F.try_divide(F.regr_sxy(dbl(y), dbl(x)),
                      F.sqrt(F.regr_sxx(dbl(y), dbl(x)) * F.regr_syy(dbl(y), dbl(x))))
-    return n, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+    # Clamp rounding spill-over to [-1, 1]; least/greatest skip NULLs, so keep NULL explicitly.
+    return n, F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
 
 
 def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], a_col: str = "measure_a",

@@ -81,8 +81,8 @@ def markup_by_pack_size(packs: DataFrame) -> DataFrame:
     """Markup from summed prices per size class, plus the plain mean pack markup ('All')."""
     p = with_unit_prices(packs).withColumn("SizeSegment", size_segment())
     agg = p.groupBy("SizeSegment").agg(
-        round_even(F.try_divide((F.sum("AvgSalesPrice") - F.sum("AvgPurchasePrice")) * 100,
-                                F.sum("AvgPurchasePrice")), 1).alias("MarkupPct"))
+        round_even(F.try_divide(F.sum("AvgSalesPrice") - F.sum("AvgPurchasePrice"),
+                                F.sum("AvgPurchasePrice")) * 100, 1).alias("MarkupPct"))
     sizes = complete_labels(agg, SIZE_LABELS, "SizeSegment", "SegmentOrder").select(
         "SizeSegment", "SegmentOrder", "MarkupPct")
     overall = p.agg(round_even(F.avg("Markup_perc"), 1).alias("MarkupPct")).select(
