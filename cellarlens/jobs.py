@@ -8,12 +8,15 @@ stored). Names match the analyses they compute.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import stats
-from .plans import inventory, marts, overview, pricing, products, vendors
+from .plans import approx, inventory, marts, overview, pricing, products, reports, vendors
 from .plans.model import RetailModel
-from .session import output_root, path_tag
+from .session import output_root, path_tag, state_root
+from .sources import landing
 from .sources.tables import RetailTables
+from .streaming import sales_stream
 
 
 def model(spark: SparkSession, tables_dir: str) -> RetailModel:
@@ -340,7 +343,6 @@ def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def box_plot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot figures: SKU volume, profit and margin; pack markup by price band; order unit cost by size."""
-    from pyspark.sql import functions as F
     m = model(spark, tables_dir)
     sku = stats.long_measures(m.summary, ["Volume_ml", "GrossProfit", "GrossProfitMargin"]).withColumn(
         "group_name", F.lit("all"))
@@ -356,7 +358,6 @@ def box_plot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kernel density curves: regular-pack purchase and selling price; vendor margin per sales cohort."""
-    from pyspark.sql import functions as F
     m = model(spark, tables_dir)
     regular = pricing.regular_price_packs(m.packs, m.summary)
     prices = stats.long_measures(regular, ["AvgPurchasePrice", "AvgSalesPrice"]).withColumn(
@@ -371,19 +372,16 @@ def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_sales_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sales rows from every data line of every delivered sales.csv."""
-    from .sources import landing
     return landing.parse_file(RetailTables(spark, tables_dir).csv_landing, "sales.csv")
 
 
 def landing_purchases_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed purchase rows from every data line of every delivered purchases.csv."""
-    from .sources import landing
     return landing.parse_file(RetailTables(spark, tables_dir).csv_landing, "purchases.csv")
 
 
 def landing_csv_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load each delivery batch's six files into typed tables; one report row per batch and file."""
-    from .sources import landing
     target = f"{refresh_dir(spark, tables_dir, target_dir)}/landing"
     return landing.load_landing(RetailTables(spark, tables_dir).csv_landing, target)
 
@@ -391,7 +389,6 @@ def landing_csv_load(spark: SparkSession, tables_dir: str, target_dir: str | Non
 # Streaming ----------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    from .session import state_root
     tag = path_tag(tables_dir)
     return (f"{refresh_dir(spark, tables_dir)}/{name}",
             f"{state_root(spark)}/cellarlens_streams/{name}_{tag}")
@@ -399,7 +396,6 @@ def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str,
 
 def streaming_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the sales-totals stream over the stored sales lines until caught up; return the totals."""
-    from .streaming import sales_stream
     table_dir, checkpoint = _stream_dirs(spark, tables_dir, "stream_sales_totals")
     lines = sales_stream.sales_line_stream(spark, tables_dir)
     sales_stream.stream_sales_totals(lines, table_dir, checkpoint).awaitTermination()
@@ -408,7 +404,6 @@ def streaming_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_monthly_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the monthly-movements stream until caught up; return the current SKU-by-month table."""
-    from .streaming import sales_stream
     log_dir, checkpoint = _stream_dirs(spark, tables_dir, "stream_monthly_movements")
     lines = sales_stream.sales_line_stream(spark, tables_dir)
     sales_stream.stream_monthly_movements(lines, log_dir, checkpoint).awaitTermination()
@@ -419,20 +414,17 @@ def streaming_monthly_movements(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_sku_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th selling-price percentiles per SKU over all sales lines."""
-    from .plans import approx
     return approx.sku_price_quantiles(RetailTables(spark, tables_dir).store_sales)
 
 
 def approx_store_assortment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct SKUs sold per store and month of 2024."""
-    from .plans import approx
     return approx.store_assortment(RetailTables(spark, tables_dir).store_sales)
 
 
 # Whole analyses -----------------------------------------------------------------
 
 def _report(spark: SparkSession, tables_dir: str, name: str, build, target_dir: str | None = None) -> DataFrame:
-    from .plans import reports
     m = model(spark, tables_dir)
     target = f"{refresh_dir(spark, tables_dir, target_dir)}/reports/{name}"
     return reports.write_sections(build(m), target)
@@ -440,30 +432,25 @@ def _report(spark: SparkSession, tables_dir: str, name: str, build, target_dir:
 
 def exploration_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Portfolio figures, profiles, duplicates, distributions, size classes, correlations, assortment."""
-    from .plans import reports
     return _report(spark, tables_dir, "exploration", reports.exploration_sections, target_dir)
 
 
 def inventory_health_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Valuation, KPIs, trend, dead stock, GMROI and velocity classes, Lorenz curve, Gini, volatility."""
-    from .plans import reports
     return _report(spark, tables_dir, "inventory_health", reports.inventory_sections, target_dir)
 
 
 def vendor_performance_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Vendor summary, rankings, concentration, Pareto, dependency, targets, cohorts and test, priority."""
-    from .plans import reports
     return _report(spark, tables_dir, "vendor_performance",
                    lambda m: reports.vendor_sections(m, reports.negotiation_frame(m)), target_dir)
 
 
 def product_performance_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Pack summary, top names, size classes, volume buckets, scaling targets, procurement allocation."""
-    from .plans import reports
     return _report(spark, tables_dir, "product_performance", reports.product_sections, target_dir)
 
 
 def pricing_strategy_report(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Price bands, markup, order-size unit cost, pricing actions, benchmarks, gaps, negotiation."""
-    from .plans import reports
     return _report(spark, tables_dir, "pricing_strategy", reports.pricing_sections, target_dir)

@@ -160,16 +160,21 @@ def pearson(x: str, y: str):
 
 def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], a_col: str = "measure_a",
                       b_col: str = "measure_b") -> DataFrame:
-    """Pearson correlation and pair count for each column pair, as long rows, in one aggregate."""
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        n, r = pearson(x, y)
-        aggs += [n.alias(f"_n{i}"), r.alias(f"_r{i}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(x).alias(a_col), F.lit(y).alias(b_col),
-                     F.col(f"_n{i}").cast("bigint").alias("n"), F.col(f"_r{i}").alias("corr"))
-            for i, (x, y) in enumerate(pairs)]
-    return wide.select(F.inline(F.array(*rows)))
+    """Pearson correlation and pair count for each column pair, as long rows.
+
+    Each row is expanded into one ``(pair, x, y)`` row per pair inside its
+    own task, and one grouped aggregate keyed by pair computes every
+    correlation: four aggregate functions however many pairs there are, with
+    partial aggregation before the shuffle.
+    """
+    pair_rows = F.array(*[F.struct(F.lit(i).alias("_i"), dbl(x).alias("_x"), dbl(y).alias("_y"))
+                          for i, (x, y) in enumerate(pairs)])
+    n, r = pearson("_x", "_y")
+    agg = df.select(F.inline(pair_rows)).groupBy("_i").agg(n.alias("n"), r.alias("corr"))
+    labels = df.sparkSession.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pairs)],
+                                             f"_i int, {a_col} string, {b_col} string")
+    out = labels.join(agg, "_i", "left").orderBy("_i")
+    return out.select(a_col, b_col, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "corr")
 
 
 def welch_t_test(df: DataFrame, value: str, group_col: str, first: str, second: str,

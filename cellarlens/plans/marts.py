@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import dbl, r2, strip_ws
-from ..sources.sinks import EmptyResultError, overwrite_table
+from ..sources.sinks import overwrite_table
 
 SUMMARY_COLUMNS = [
     "ProductId", "Description", "VendorNumber", "VendorName", "Volume_ml", "ActualPrice",
@@ -184,8 +184,6 @@ def refresh_derived_tables(summary: DataFrame, ledger: DataFrame, target_dir: st
     spark = summary.sparkSession
     results = []
     for name, df in (("product_summary", summary), ("product_monthly_inventory", ledger)):
-        if df.isEmpty():
-            raise EmptyResultError(f"{name} would be empty; earlier contents kept")
         rows = overwrite_table(df, f"{target_dir.rstrip('/')}/{name}", name)
         results.append((name, rows))
     return spark.createDataFrame(results, "table_name string, rows_written bigint")

@@ -50,7 +50,7 @@ class RetailModel:
     def opening(self) -> DataFrame:
         if "opening" in self._overrides:
             return self._overrides["opening"]
-        return materialize(marts.opening_stock(self.tables.begin_inventory))
+        return marts.opening_stock(self.tables.begin_inventory)
 
     @cached_property
     def ledger(self) -> DataFrame:

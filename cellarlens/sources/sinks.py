@@ -17,9 +17,11 @@ def overwrite_table(df: DataFrame, path: str, name: str | None = None) -> int:
     after a failure writes the same rows again (idempotent refresh); it is not
     atomic for readers that look at the folder while it is being written.
     """
+    from ..session import materialize
     label = name or path
     if not label or not str(label).strip():
         raise ValueError("table name must not be blank")
+    df = materialize(df)  # computed once; the check and the write both read the stored rows
     if df.isEmpty():
         raise EmptyResultError(f"refusing to overwrite {label} with an empty result")
     df.write.mode("overwrite").parquet(path)
