@@ -49,8 +49,8 @@ def ordered_positions(df: DataFrame, key: str, *, descending: bool = False,
 
     Order: ``key`` ascending (or descending), NULL keys last, then ``tiebreak``
     columns ascending. Adds ``_pos`` (1-based), ``_n`` (rows in the group) and,
-    for each column ``c`` in ``running``, ``cum_c``: the sum of ``c`` over the
-    rows up to and including this one.
+    for each column ``c`` in ``running``, ``cum_c`` (the sum of ``c`` over the
+    rows up to and including this one) and ``tot_c`` (its group total).
     """
     part = list(partition_by)
     n_ranges = _range_count(df, ranges)
@@ -83,6 +83,7 @@ def ordered_positions(df: DataFrame, key: str, *, descending: bool = False,
         F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_off"),
         F.sum("_rc").over(whole).alias("_n"),
         *[F.coalesce(F.sum(f"_rs_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in running],
+        *[F.sum(f"_rs_{c}").over(whole).alias(f"tot_{c}") for c in running],
     )
     joined = null_safe_join(work, offsets, part + ["_rng"], "inner")
     order = [F.col("_sk").asc_nulls_last()] + [F.col(t).asc_nulls_last() for t in tiebreak]
@@ -95,6 +96,25 @@ def ordered_positions(df: DataFrame, key: str, *, descending: bool = False,
     return out.drop(*drop)
 
 
+def _value_positions(df: DataFrame, value: str, part: list[str], ranges: int | None) -> DataFrame:
+    """Distinct non-NULL values per group with the 1-based sorted positions they cover.
+
+    Values are counted first, so partial aggregation collapses a value that
+    many rows share before anything is shuffled or sorted. ``_first`` and
+    ``_last`` are the positions the value occupies in the sorted rows; ``_n``
+    is the group's row count.
+    """
+    counted = (df.select(*part, dbl(value).alias("_v")).filter(F.col("_v").isNotNull())
+               .groupBy(*part, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    pos = ordered_positions(counted, "_v", partition_by=part, running=["_c"], ranges=ranges)
+    return pos.select(*part, "_v", (F.col("cum__c") - F.col("_c") + 1).alias("_first"),
+                      F.col("cum__c").alias("_last"), F.col("tot__c").alias("_n"))
+
+
+def _value_at(position: Column) -> Column:
+    return F.max(F.when((F.col("_first") <= position) & (position <= F.col("_last")), F.col("_v")))
+
+
 def interpolated_quantiles(df: DataFrame, value: str, qs: Sequence[float],
                            names: Sequence[str], partition_by: Sequence[str] = (),
                            ranges: int | None = None) -> DataFrame:
@@ -106,27 +126,19 @@ def interpolated_quantiles(df: DataFrame, value: str, qs: Sequence[float],
     on either side of the midpoint.
     """
     part = list(partition_by)
-    vals = df.select(*part, dbl(value).alias("_v")).filter(F.col("_v").isNotNull())
-    pos = ordered_positions(vals, "_v", partition_by=part, ranges=ranges)
+    pos = _value_positions(df, value, part, ranges)
     cols = []
-    keep = None
     for i, q in enumerate(qs):
         h = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
-        lo = F.floor(h).cast("long")
-        pos = pos.withColumn(f"_h{i}", h).withColumn(f"_lo{i}", lo)
-        need = (F.col("_pos") == F.col(f"_lo{i}") + 1) | (F.col("_pos") == F.col(f"_lo{i}") + 2)
-        keep = need if keep is None else keep | need
-    picked = pos.filter(keep)
-    for i, _ in enumerate(qs):
-        cols += [
-            F.max(F.when(F.col("_pos") == F.col(f"_lo{i}") + 1, F.col("_v"))).alias(f"_a{i}"),
-            F.max(F.when(F.col("_pos") == F.col(f"_lo{i}") + 2, F.col("_v"))).alias(f"_b{i}"),
-            F.max(F.col(f"_h{i}") - F.col(f"_lo{i}")).alias(f"_t{i}"),
-        ]
-    agg = picked.groupBy(*part).agg(*cols) if part else picked.agg(*cols)
+        lo = F.floor(h).cast("long") + 1
+        hi = F.least(lo + 1, F.col("_n"))
+        pos = pos.withColumns({f"_t{i}": h - (lo - 1), f"_lo{i}": lo, f"_hi{i}": hi})
+        cols += [_value_at(F.col(f"_lo{i}")).alias(f"_a{i}"), _value_at(F.col(f"_hi{i}")).alias(f"_b{i}"),
+                 F.max(f"_t{i}").alias(f"_t{i}")]
+    agg = pos.groupBy(*part).agg(*cols) if part else pos.agg(*cols)
     outs = []
     for i, name in enumerate(names):
-        a, b, t = F.col(f"_a{i}"), F.coalesce(F.col(f"_b{i}"), F.col(f"_a{i}")), F.col(f"_t{i}")
+        a, b, t = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_t{i}")
         diff = b - a
         outs.append(F.when(t >= 0.5, b - diff * (F.lit(1.0) - t)).otherwise(a + diff * t).alias(name))
     return agg.select(*part, *outs)
@@ -139,16 +151,9 @@ def order_statistics(df: DataFrame, value: str, fractions: Sequence[tuple[int, i
     ``s`` is the ascending sort of the non-NULL values (zero-based); the index
     is computed in integer arithmetic. NULLs in the result when there is no value.
     """
-    vals = df.select(dbl(value).alias("_v")).filter(F.col("_v").isNotNull())
-    pos = ordered_positions(vals, "_v", ranges=ranges)
-    idx = [F.expr(f"((_n - 1) * {num}) div {den}") for num, den in fractions]
-    keep = None
-    for ix in idx:
-        c = F.col("_pos") == ix + 1
-        keep = c if keep is None else keep | c
-    picked = pos.filter(keep)
-    return picked.agg(*[F.max(F.when(F.col("_pos") == ix + 1, F.col("_v"))).alias(n)
-                        for ix, n in zip(idx, names)])
+    pos = _value_positions(df, value, [], ranges)
+    at = [F.expr(f"((_n - 1) * {num}) div {den}") + 1 for num, den in fractions]
+    return pos.agg(*[_value_at(p).alias(n) for p, n in zip(at, names)])
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "Rank") -> DataFrame:

@@ -95,3 +95,15 @@ def test_shares_and_scaling(spark):
     zero = spark.createDataFrame([(1, 0.0)], "id int, x double")
     assert with_shares(zero, {"s": "x"}).collect()[0].s is None
     assert not math.isnan(out[0].s)
+
+
+def test_grouped_quantiles_with_a_hot_value(spark):
+    rnd = random.Random(11)
+    rows = [(g, 5.0 if rnd.random() < 0.4 else rnd.uniform(0, 10)) for g in ["x", "y", "z"] for _ in range(200)]
+    rows += [("w", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in interpolated_quantiles(df, "v", [0.25, 0.5, 0.75], ["a", "b", "c"],
+                                                  partition_by=["g"], ranges=4).collect()}
+    for g in ["x", "y", "z", "w"]:
+        arr = np.array([v for k, v in rows if k == g])
+        assert [got[g].a, got[g].b, got[g].c] == pytest.approx(list(np.quantile(arr, [0.25, 0.5, 0.75])))
