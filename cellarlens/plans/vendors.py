@@ -38,16 +38,16 @@ def vendor_summary(summary: DataFrame, opening: DataFrame) -> DataFrame:
         F.sum("TotalQuantityPurchased").alias("TotalQuantityPurchased"),
         F.sum("TotalQuantitySold").alias("TotalQuantitySold"),
         F.sum("_O").alias("BeginningInv"))
-    medians = interpolated_quantiles(s, "PurchasePrice", [0.5], ["MedianPurchasePrice"],
-                                     partition_by=VENDOR_KEY)
-    v = sums.join(medians, VENDOR_KEY, "left")
-    v = v.withColumns({
+    v = sums.withColumns({
         "GrossProfitMargin": r2(F.try_divide(dbl("GrossProfit") * F.lit(100.0), dbl("TotalSalesDollars"))),
         "SellThroughRatio": r2(F.try_divide(dbl("TotalQuantitySold"),
                                             dbl(F.col("TotalQuantityPurchased") + F.col("BeginningInv")))),
     })
     v = with_shares(v, {"SalesSharePct": "TotalSalesDollars", "PurchaseSharePct": "TotalPurchaseDollars",
                         "ProfitSharePct": "GrossProfit"}, rounded=True)
+    medians = interpolated_quantiles(s, "PurchasePrice", [0.5], ["MedianPurchasePrice"],
+                                     partition_by=VENDOR_KEY)
+    v = v.join(medians, VENDOR_KEY, "left")
     return v.select(*VENDOR_KEY, "MedianPurchasePrice", "TotalPurchaseDollars", "TotalSalesDollars",
                     "GrossProfit", "TotalQuantityPurchased", "TotalQuantitySold", "BeginningInv",
                     "GrossProfitMargin", "SellThroughRatio", "SalesSharePct", "PurchaseSharePct",
