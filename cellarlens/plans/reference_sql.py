@@ -248,6 +248,204 @@ DUPLICATE_ROWS_SQL = " UNION ALL ".join(
     f"AS duplicate_rows"
     for t in ("begin_inventory", "end_inventory", "purchase_prices", "vendor_invoice", "purchases", "store_sales"))
 
+
+# SKU rows of the summary with their SKU-level price band, as a common table expression.
+_SKU_BAND_CTE = r"""
+sku_bands AS (
+  WITH u AS (
+    SELECT *, CASE WHEN Volume_ml = 0 THEN CAST('Infinity' AS DOUBLE)
+                   ELSE CAST(SalesPrice AS DOUBLE) / Volume_ml END AS x
+    FROM product_summary),
+  r AS (SELECT x, row_number() OVER (ORDER BY x) AS rn, count(*) OVER () AS m FROM u),
+  e AS (SELECT max(CASE WHEN rn = ((m - 1) * 40) // 100 + 1 THEN x END) AS s40,
+               max(CASE WHEN rn = ((m - 1) * 75) // 100 + 1 THEN x END) AS s75,
+               max(CASE WHEN rn = ((m - 1) * 95) // 100 + 1 THEN x END) AS s95 FROM r)
+  SELECT u.*, CASE WHEN x <= s40 THEN 'Budget' WHEN x <= s75 THEN 'Mid-range'
+                   WHEN x <= s95 THEN 'Premium' ELSE 'Luxury' END AS PriceSegment
+  FROM u, e)"""
+
+_BENCHMARK_CTE = r"""
+benchmarks AS (
+  SELECT PriceSegment,
+         sum(CAST(PurchasePrice AS DOUBLE)) / nullif(sum(CAST(Volume_ml AS DOUBLE)), 0) AS BandCostPerml,
+         sum(CAST(GrossProfit AS DOUBLE)) * 100 / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)), 0) AS BandMargin
+  FROM sku_bands GROUP BY PriceSegment)"""
+
+_GAPS_CTE = r"""
+gaps AS (
+  SELECT b.*, CAST(b.PurchasePrice AS DOUBLE) / nullif(CAST(b.Volume_ml AS DOUBLE), 0) AS PurchasePrice_perml,
+         (CAST(b.PurchasePrice AS DOUBLE) / nullif(CAST(b.Volume_ml AS DOUBLE), 0) - k.BandCostPerml)
+           / nullif(k.BandCostPerml, 0) AS CostGapPerc,
+         b.GrossProfitMargin - k.BandMargin AS MarginGap
+  FROM sku_bands b LEFT JOIN benchmarks k USING (PriceSegment))"""
+
+_WEIGHTED_CTE = r"""
+weighted AS (
+  WITH w AS (
+    SELECT VendorName,
+           sum(CASE WHEN CostGapPerc IS NOT NULL
+                    THEN CostGapPerc * CAST(TotalQuantityPurchased AS DOUBLE) * CAST(Volume_ml AS DOUBLE) END)
+             / nullif(sum(CAST(TotalQuantityPurchased AS DOUBLE) * CAST(Volume_ml AS DOUBLE)), 0)
+             AS Weighted_CostGap,
+           sum(CASE WHEN MarginGap IS NOT NULL THEN MarginGap * CAST(TotalSalesDollars AS DOUBLE) END)
+             / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)), 0) AS Weighted_MarginGap,
+           CAST(sum(TotalSalesDollars) AS DECIMAL(20,2)) AS TotalSales
+    FROM gaps WHERE VendorName IS NOT NULL GROUP BY VendorName)
+  SELECT *, CAST(TotalSales AS DOUBLE) * 100 / nullif(sum(CAST(TotalSales AS DOUBLE)) OVER (), 0)
+              AS SalesContribution
+  FROM w)"""
+
+MONTHLY_INVENTORY_VALUATION_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE) + r"""
+SELECT ProductId, month_startdate, CAST(OpeningStock AS BIGINT) AS OpeningStock, PurchaseQuantity, SalesQuantity,
+       CAST(ClosingStock AS BIGINT) AS ClosingStock, PurchasePrice, SalesPrice, COGS, AvgInventoryValue, Revenue,
+       CASE WHEN AvgInventoryValue <> 0 THEN COGS / AvgInventoryValue ELSE 0 END AS Turnover,
+       Revenue - COGS AS GrossProfit
+FROM valuation"""
+
+INVENTORY_KPIS_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE) + r""",
+streak AS (
+  SELECT ProductId, 12 - coalesce(max(CASE WHEN NOT (OpeningStock > 5 AND SalesQuantity <= 5)
+                                      THEN month(month_startdate) END), 0) AS UnsoldMonths
+  FROM valuation GROUP BY ProductId),
+k AS (
+  SELECT sum(COGS) AS COGS,
+         sum(SalesQuantity) AS sold, sum(PurchaseQuantity) AS bought,
+         sum(CASE WHEN month(month_startdate) = 1 THEN OpeningStock END) AS jan,
+         (sum(CASE WHEN month(month_startdate) = 1 THEN OpeningStock * CAST(PurchasePrice AS DOUBLE) END)
+          + sum(CASE WHEN month(month_startdate) = 12 THEN ClosingStock * CAST(PurchasePrice AS DOUBLE) END)) / 2
+           AS B,
+         sum(CASE WHEN month(month_startdate) = 12 AND UnsoldMonths > 3 THEN AvgInventoryValue END) AS dead,
+         sum(AvgInventoryValue) AS aiv
+  FROM valuation JOIN streak USING (ProductId))
+SELECT (SELECT sum(CAST(TotalSalesDollars AS DOUBLE)) FROM product_summary) AS Revenue,
+       COGS,
+       CAST(sold AS DOUBLE) * 100 / nullif(CAST(jan + bought AS DOUBLE), 0) AS SellThroughPct,
+       B AS TwoPointAvgInventoryValue,
+       round_even(COGS / nullif(B, 0) * 10, 0) / 10 AS InventoryTurnover,
+       CAST(trunc(B * 365 / nullif(COGS, 0)) AS BIGINT) AS DaysOfInventory,
+       coalesce(dead, 0) * 100 / nullif(B, 0) AS DeadStockPct,
+       aiv / 12 AS MeanInventoryValue
+FROM k"""
+
+NAME_VOLUME_RANK_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r""",
+names AS (
+  SELECT Description, sum(TotalQuantitySold) AS q, sum(SalesContribution) AS sc,
+         sum(PurchaseContribution) AS pc, sum(ProfitContribution) AS prc
+  FROM pack_summary GROUP BY Description)
+SELECT Description, CAST(q AS BIGINT) AS TotalQuantitySold, sc AS SalesContribution,
+       pc AS PurchaseContribution, prc AS ProfitContribution,
+       CAST(row_number() OVER w AS BIGINT) AS Position,
+       sum(sc) OVER (ORDER BY q DESC, Description ROWS UNBOUNDED PRECEDING) AS SalesContributionCum,
+       CAST(row_number() OVER w AS DOUBLE) * 100 / count(*) OVER () AS PercRank
+FROM names WINDOW w AS (ORDER BY q DESC, Description)"""
+
+_LORENZ = r"""
+lorenz AS (
+  WITH per AS (
+    SELECT ProductId, sum(AvgInventoryValue) AS v FROM valuation WHERE SalesQuantity > 0
+    GROUP BY ProductId HAVING sum(AvgInventoryValue) > 0)
+  SELECT ProductId, v AS InventoryValue, CAST(row_number() OVER w AS BIGINT) AS Rank,
+         CAST(row_number() OVER w AS DOUBLE) / count(*) OVER () AS RankShare,
+         sum(v) OVER (ORDER BY v, ProductId ROWS UNBOUNDED PRECEDING) / sum(v) OVER () AS CumValueShare
+  FROM per WINDOW w AS (ORDER BY v, ProductId))"""
+
+INVENTORY_LORENZ_CURVE_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE, _LORENZ) + "SELECT * FROM lorenz"
+
+INVENTORY_GINI_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE, _LORENZ) + r"""
+SELECT round_even((2 * sum(Rank * InventoryValue) / (count(*) * sum(InventoryValue))
+                   - (count(*) + 1.0) / count(*)) * 1000, 0) / 1000 AS Gini,
+       CAST(count(*) AS BIGINT) AS SkuCount
+FROM lorenz"""
+
+PACK_PRICE_BANDS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r""",
+u AS (
+  SELECT Description, Volume_ml, AvgSalesPrice / nullif(CAST(Volume_ml AS DOUBLE), 0) AS SalesPrice_perml,
+         CASE WHEN Volume_ml = 0 THEN CAST('Infinity' AS DOUBLE) ELSE AvgSalesPrice / Volume_ml END AS x
+  FROM pack_summary),
+r AS (SELECT x, row_number() OVER (ORDER BY x) AS rn, count(*) OVER () AS m FROM u),
+e AS (SELECT max(CASE WHEN rn = ((m - 1) * 40) // 100 + 1 THEN x END) AS s40,
+             max(CASE WHEN rn = ((m - 1) * 75) // 100 + 1 THEN x END) AS s75,
+             max(CASE WHEN rn = ((m - 1) * 95) // 100 + 1 THEN x END) AS s95 FROM r)
+SELECT Description, Volume_ml, SalesPrice_perml,
+       CASE WHEN x <= s40 THEN 'Budget' WHEN x <= s75 THEN 'Mid-range' WHEN x <= s95 THEN 'Premium'
+            ELSE 'Luxury' END AS PriceSegment
+FROM u, e"""
+
+VENDOR_PRIORITY_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE) + r""",
+v AS (
+  SELECT VendorNumber, VendorName, CAST(TotalSalesDollars AS DOUBLE) AS s, GrossProfitMargin AS g,
+         SellThroughRatio AS t,
+         CAST(TotalQuantityPurchased + BeginningInv - TotalQuantitySold AS DOUBLE) * MedianPurchasePrice AS u
+  FROM vendor_summary),
+mm AS (SELECT min(s) AS s0, max(s) AS s1, min(g) AS g0, max(g) AS g1, min(t) AS t0, max(t) AS t1,
+              min(u) AS u0, max(u) AS u1 FROM v),
+scored AS (
+  SELECT VendorNumber, VendorName, u AS UnsoldValue,
+         0.3 * (s - s0) / nullif(s1 - s0, 0) + 0.3 * (g - g0) / nullif(g1 - g0, 0)
+         + 0.2 * (t - t0) / nullif(t1 - t0, 0) + 0.2 * (1 - (u - u0) / nullif(u1 - u0, 0)) AS VEI
+  FROM v, mm),
+e AS (SELECT quantile_cont(VEI, 0.3) AS e30, quantile_cont(VEI, 0.7) AS e70 FROM scored)
+SELECT VendorNumber, VendorName, UnsoldValue, VEI,
+       CASE WHEN VEI IS NULL THEN NULL WHEN VEI <= e30 THEN 'At-Risk' WHEN VEI <= e70 THEN 'Optimize'
+            ELSE 'Strategic' END AS PrioritySegment
+FROM scored, e"""
+
+PROCUREMENT_ALLOCATION_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r""",
+p AS (
+  SELECT Description, Volume_ml, SellThroughRatio AS t, GrossProfitMargin AS g,
+         CAST(GrossProfit AS DOUBLE) / nullif(CAST(TotalPurchaseDollars AS DOUBLE), 0) AS c
+  FROM pack_summary),
+mm AS (SELECT min(t) AS t0, max(t) AS t1, min(g) AS g0, max(g) AS g1, min(c) AS c0, max(c) AS c1 FROM p),
+scored AS (
+  SELECT Description, Volume_ml, c AS CapitalEfficiency,
+         0.4 * (t - t0) / nullif(t1 - t0, 0) + 0.3 * (g - g0) / nullif(g1 - g0, 0)
+         + 0.3 * (c - c0) / nullif(c1 - c0, 0) AS AllocationScore
+  FROM p, mm),
+e AS (SELECT quantile_cont(AllocationScore, 0.3) AS e30, quantile_cont(AllocationScore, 0.8) AS e80 FROM scored)
+SELECT Description, Volume_ml, CapitalEfficiency, AllocationScore,
+       CASE WHEN AllocationScore IS NULL THEN NULL WHEN AllocationScore <= e30 THEN 'Deprioritize'
+            WHEN AllocationScore <= e80 THEN 'Maintain' ELSE 'Increase' END AS AllocationSegment
+FROM scored, e"""
+
+PRICE_BAND_BENCHMARKS_SQL = _with(_SUMMARY_CTE, _SKU_BAND_CTE, _BENCHMARK_CTE) + r"""
+SELECT l.PriceSegment, CAST(l.BandOrder AS INTEGER) AS BandOrder, b.BandCostPerml, b.BandMargin
+FROM (VALUES ('Budget', 1), ('Mid-range', 2), ('Premium', 3), ('Luxury', 4)) l(PriceSegment, BandOrder)
+LEFT JOIN benchmarks b USING (PriceSegment)"""
+
+SKU_BENCHMARK_GAPS_SQL = _with(_SUMMARY_CTE, _SKU_BAND_CTE, _BENCHMARK_CTE, _GAPS_CTE) + r"""
+SELECT ProductId, VendorName, PriceSegment, PurchasePrice_perml, CostGapPerc, MarginGap FROM gaps"""
+
+VENDOR_WEIGHTED_GAPS_SQL = _with(_SUMMARY_CTE, _SKU_BAND_CTE, _BENCHMARK_CTE, _GAPS_CTE, _WEIGHTED_CTE) + r"""
+SELECT VendorName, Weighted_CostGap, Weighted_MarginGap, TotalSales, SalesContribution FROM weighted"""
+
+NEGOTIATION_ACTIONS_SQL = _with(_SUMMARY_CTE, _SKU_BAND_CTE, _BENCHMARK_CTE, _GAPS_CTE, _WEIGHTED_CTE) + r"""
+SELECT VendorName, Weighted_CostGap, Weighted_MarginGap,
+       CASE WHEN Weighted_CostGap IS NULL OR Weighted_MarginGap IS NULL THEN 'Unknown'
+            WHEN Weighted_CostGap > 0 AND Weighted_MarginGap < 0 THEN 'Immediate Negotiation'
+            WHEN Weighted_CostGap > 0 THEN 'Negotiation Opportunity'
+            WHEN Weighted_MarginGap < 0 THEN 'No Negotiation (Fix Pricing)'
+            ELSE 'No Negotiation (Strategic Vendor)' END AS NegotiationAction
+FROM weighted"""
+
+ORDER_SIZE_UNIT_COST_SQL = r"""
+WITH o AS (
+  SELECT PONumber, sum(Quantity) AS q, CAST(sum(Dollars) AS DOUBLE) AS d,
+         CAST(sum(Dollars) AS DOUBLE) / nullif(CAST(sum(Quantity) AS DOUBLE), 0) AS uc
+  FROM purchases GROUP BY PONumber),
+b AS (
+  SELECT *, CASE WHEN q > 0 AND q <= 50 THEN 'Very Small' WHEN q > 50 AND q <= 500 THEN 'Small'
+                 WHEN q > 500 AND q <= 5000 THEN 'Medium' WHEN q > 5000 AND q <= 20000 THEN 'Large'
+                 WHEN q > 20000 THEN 'Bulk' END AS OrderSize
+  FROM o),
+a AS (
+  SELECT OrderSize, count(*) AS n, sum(d) / nullif(CAST(sum(q) AS DOUBLE), 0) AS WeightedAvg,
+         quantile_cont(uc, 0.5) AS Median, quantile_cont(uc, 0.25) AS P25, quantile_cont(uc, 0.75) AS P75
+  FROM b WHERE OrderSize IS NOT NULL GROUP BY OrderSize)
+SELECT l.OrderSize, CAST(l.SizeOrder AS INTEGER) AS SizeOrder, CAST(coalesce(a.n, 0) AS BIGINT) AS OrderCount,
+       a.WeightedAvg, a.Median, a.P25, a.P75
+FROM (VALUES ('Very Small', 1), ('Small', 2), ('Medium', 3), ('Large', 4), ('Bulk', 5)) l(OrderSize, SizeOrder)
+LEFT JOIN a USING (OrderSize)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
@@ -265,4 +463,17 @@ REFERENCE_SQL = {
     "streaming_sales_totals": STREAMING_SALES_TOTALS_SQL,
     "streaming_monthly_movements": STREAMING_MONTHLY_MOVEMENTS_SQL,
     "duplicate_rows": DUPLICATE_ROWS_SQL,
+    "monthly_inventory_valuation": MONTHLY_INVENTORY_VALUATION_SQL,
+    "inventory_kpis": INVENTORY_KPIS_SQL,
+    "name_volume_rank": NAME_VOLUME_RANK_SQL,
+    "inventory_lorenz_curve": INVENTORY_LORENZ_CURVE_SQL,
+    "inventory_gini": INVENTORY_GINI_SQL,
+    "pack_price_bands": PACK_PRICE_BANDS_SQL,
+    "vendor_priority": VENDOR_PRIORITY_SQL,
+    "procurement_allocation": PROCUREMENT_ALLOCATION_SQL,
+    "price_band_benchmarks": PRICE_BAND_BENCHMARKS_SQL,
+    "sku_benchmark_gaps": SKU_BENCHMARK_GAPS_SQL,
+    "vendor_weighted_gaps": VENDOR_WEIGHTED_GAPS_SQL,
+    "negotiation_actions": NEGOTIATION_ACTIONS_SQL,
+    "order_size_unit_cost": ORDER_SIZE_UNIT_COST_SQL,
 }
