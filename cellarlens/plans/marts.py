@@ -90,6 +90,14 @@ def product_summary(master: DataFrame, purchases: DataFrame, sales: DataFrame) -
     return with_gp.withColumn("GrossProfitMargin", r2(margin)).select(*SUMMARY_COLUMNS)
 
 
+def month_calendar(spark, start: dt.date = DEFAULT_PERIOD_START,
+                   months: int = DEFAULT_PERIOD_MONTHS) -> DataFrame:
+    """First day of each month of the period, one row per month."""
+    first = F.lit(start)
+    return spark.range(1).select(F.explode(F.sequence(
+        first, F.add_months(first, months - 1), F.expr("INTERVAL 1 MONTH"))).alias("month_startdate"))
+
+
 def _period_index(date_col: str, start: dt.date, months: int):
     first = F.lit(start)
     in_period = (F.col(date_col) >= first) & (F.col(date_col) < F.add_months(first, months))

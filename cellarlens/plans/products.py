@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import dbl, r2, right_closed_bins
 from ..operators.ranking import interpolated_quantiles, ordered_positions, top_k
+from ..operators.segments import quantile_segments
 from ..operators.shares import complete_labels, min_max_scaled, with_shares
 from .vendors import with_opening
 
@@ -123,12 +124,7 @@ def allocation_frame(packs: DataFrame) -> DataFrame:
     wt, wm, we = ALLOCATION_WEIGHTS
     p = p.withColumn("AllocationScore", F.lit(wt) * F.col("_nt") + F.lit(wm) * F.col("_nm")
                      + F.lit(we) * F.col("_ne")).drop("_nt", "_nm", "_ne")
-    e = interpolated_quantiles(p, "AllocationScore", [0.3, 0.8], ["e30", "e80"]).select(
-        F.struct("e30", "e80")).scalar()
-    s = F.col("AllocationScore")
-    seg = (F.when(s.isNull(), F.lit(None).cast("string")).when(s <= e["e30"], "Deprioritize")
-           .when(s <= e["e80"], "Maintain").otherwise("Increase"))
-    return p.withColumn("AllocationSegment", seg)
+    return quantile_segments(p, "AllocationScore", [0.3, 0.8], ALLOCATION_LABELS, "AllocationSegment")
 
 
 def procurement_allocation(allocation: DataFrame) -> DataFrame:

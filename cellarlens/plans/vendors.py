@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import dbl, r2
 from ..operators.ranking import interpolated_quantiles, null_safe_join, ordered_positions, top_k
+from ..operators.segments import quantile_segments
 from ..operators.shares import complete_labels, min_max_scaled, with_shares
 from ..operators.stats import welch_t_test
 
@@ -158,12 +159,8 @@ def vendor_priority(vendors: DataFrame) -> DataFrame:
     vei = (F.lit(ws) * F.col("_ns") + F.lit(wm) * F.col("_nm") + F.lit(wt) * F.col("_nt")
            + F.lit(wu) * (F.lit(1.0) - F.col("_nu")))
     v = v.withColumn("VEI", vei)
-    edges = interpolated_quantiles(v, "VEI", [0.3, 0.7], ["e30", "e70"]).select(
-        F.struct("e30", "e70")).scalar()
-    seg = F.when(F.col("VEI").isNull(), F.lit(None).cast("string")).when(
-        F.col("VEI") <= edges["e30"], "At-Risk").when(
-        F.col("VEI") <= edges["e70"], "Optimize").otherwise("Strategic")
-    return v.select(*VENDOR_KEY, "UnsoldValue", "VEI", seg.alias("PrioritySegment"))
+    v = quantile_segments(v, "VEI", [0.3, 0.7], PRIORITY_LABELS, "PrioritySegment")
+    return v.select(*VENDOR_KEY, "UnsoldValue", "VEI", "PrioritySegment")
 
 
 def vendor_segment_shares(vendors: DataFrame, priority: DataFrame) -> DataFrame:

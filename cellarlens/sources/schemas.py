@@ -55,6 +55,7 @@ _DERIVED = {
 }
 
 RAW_TABLES = tuple(_COLUMNS)
+DERIVED_TABLES = tuple(_DERIVED)
 
 # Delivered CSV file name for each raw table (the sales file loads into store_sales).
 LANDING_FILES = {
