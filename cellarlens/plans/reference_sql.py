@@ -446,6 +446,249 @@ SELECT l.OrderSize, CAST(l.SizeOrder AS INTEGER) AS SizeOrder, CAST(coalesce(a.n
 FROM (VALUES ('Very Small', 1), ('Small', 2), ('Medium', 3), ('Large', 4), ('Bulk', 5)) l(OrderSize, SizeOrder)
 LEFT JOIN a USING (OrderSize)"""
 
+
+_SKU_STATS_CTE = r"""
+sku_stats AS (
+  SELECT ProductId,
+         12 - coalesce(max(CASE WHEN NOT (OpeningStock > 5 AND SalesQuantity <= 5)
+                                THEN month(month_startdate) END), 0) AS UnsoldMonths,
+         max(CASE WHEN month(month_startdate) = 12 THEN ClosingStock END) AS DecClosingStock,
+         max(CASE WHEN month(month_startdate) = 12 THEN PurchasePrice END) AS DecPurchasePrice,
+         sum(CASE WHEN month(month_startdate) = 12 THEN AvgInventoryValue END) AS DecAvgInventoryValue,
+         sum(SalesQuantity) AS TotalSalesQty, sum(Revenue) AS TotalRevenue, sum(Revenue - COGS) AS GrossProfit,
+         avg(AvgInventoryValue) AS AvgInventoryValue
+  FROM valuation GROUP BY ProductId)"""
+
+_INV = (_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE, _SKU_STATS_CTE)
+
+_GMROI_CTE = r"""
+gmroi AS (
+  SELECT ProductId, GrossProfit, AvgInventoryValue,
+         CASE WHEN AvgInventoryValue <> 0 THEN GrossProfit / AvgInventoryValue ELSE 0 END AS GMROI
+  FROM sku_stats)"""
+
+_CLASS_CASE = r"""CASE WHEN GMROI >= 3 THEN 'High Return' WHEN GMROI >= 1 THEN 'Moderate Return'
+                  WHEN GMROI >= 0 THEN 'Low Return' ELSE 'Negative Return' END"""
+
+_VELOCITY_CASE = r"""CASE WHEN TotalSalesQty / 12.0 > 500 THEN 'Fast Movers'
+                     WHEN TotalSalesQty / 12.0 > 30 THEN 'Medium Movers'
+                     WHEN TotalSalesQty / 12.0 > 0 THEN 'Slow Movers' END"""
+
+DEAD_STOCK_SKUS_SQL = _with(*_INV) + r"""
+SELECT ProductId, CAST(UnsoldMonths AS INTEGER) AS UnsoldMonths, CAST(DecClosingStock AS BIGINT) AS ClosingStock,
+       DecPurchasePrice AS PurchasePrice, DecAvgInventoryValue AS AvgInventoryValue
+FROM sku_stats WHERE UnsoldMonths > 3"""
+
+GMROI_CAPITAL_ALLOCATION_SQL = _with(*_INV, _GMROI_CTE) + r"""
+SELECT l.c AS ROI_Category, CAST(l.o AS INTEGER) AS LabelOrder, a.v AS InventoryValue,
+       a.v * 100 / nullif((SELECT sum(AvgInventoryValue) FROM gmroi), 0) AS CapitalPct
+FROM (VALUES ('High Return', 1), ('Moderate Return', 2), ('Low Return', 3), ('Negative Return', 4)) l(c, o)
+LEFT JOIN (SELECT """ + _CLASS_CASE + r""" AS c, sum(AvgInventoryValue) AS v FROM gmroi GROUP BY 1) a USING (c)"""
+
+PRODUCT_VELOCITY_SQL = _with(*_INV) + r"""
+SELECT ProductId, CAST(TotalSalesQty AS BIGINT) AS TotalSalesQty, TotalRevenue, AvgInventoryValue,
+       TotalSalesQty / 12.0 AS SalesVelocity, """ + _VELOCITY_CASE + r""" AS VelocitySegment
+FROM sku_stats"""
+
+VELOCITY_CLASS_SHARES_SQL = _with(*_INV) + r""",
+a AS (
+  SELECT """ + _VELOCITY_CASE + r""" AS VelocitySegment, count(*) AS ProductCount, sum(TotalRevenue) AS Revenue,
+         sum(AvgInventoryValue) AS InventoryValue
+  FROM sku_stats GROUP BY 1 HAVING VelocitySegment IS NOT NULL)
+SELECT VelocitySegment, CAST(ProductCount AS BIGINT) AS ProductCount, Revenue, InventoryValue,
+       ProductCount * 100.0 / nullif(sum(ProductCount) OVER (), 0) AS ProductShare,
+       Revenue * 100 / nullif(sum(Revenue) OVER (), 0) AS RevenueShare,
+       InventoryValue * 100 / nullif(sum(InventoryValue) OVER (), 0) AS InventoryShare,
+       CAST(row_number() OVER (ORDER BY Revenue DESC, VelocitySegment) AS INTEGER) AS RevenueRank
+FROM a"""
+
+SKU_HEALTH_SCORECARD_SQL = _with(*_INV, _GMROI_CTE) + r"""
+SELECT s.ProductId, CAST(s.UnsoldMonths AS INTEGER) AS UnsoldMonths, s.UnsoldMonths > 3 AS DeadStock, g.GMROI,
+       """ + _CLASS_CASE + r""" AS ROI_Category, s.TotalSalesQty / 12.0 AS SalesVelocity,
+       """ + _VELOCITY_CASE.replace("TotalSalesQty", "s.TotalSalesQty") + r""" AS VelocitySegment,
+       s.AvgInventoryValue
+FROM sku_stats s JOIN gmroi g USING (ProductId)"""
+
+INVENTORY_TOP_SHARE_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE, _LORENZ) + r"""
+SELECT (1 - min(CASE WHEN RankShare >= 0.8 THEN CumValueShare END)) * 100 AS TopSharePct FROM lorenz"""
+
+INVENTORY_VOLATILITY_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE) + r""",
+t AS (SELECT month_startdate, sum(AvgInventoryValue) AS v FROM valuation GROUP BY month_startdate),
+w AS (SELECT month_startdate, v, stddev_samp(v) OVER k AS sd, count(*) OVER k AS c
+      FROM t WINDOW k AS (ORDER BY month_startdate ROWS 2 PRECEDING))
+SELECT month_startdate, v AS AvgInventoryValue, sd AS RollingStd, sd / nullif(v, 0) AS CV FROM w WHERE c = 3"""
+
+_VENDOR_RANKED = r"""
+n AS (SELECT count(DISTINCT VendorName) // 5 AS n FROM product_summary)"""
+
+VENDOR_SALES_CONCENTRATION_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE, _VENDOR_RANKED) + r"""
+SELECT CAST((SELECT n FROM n) AS BIGINT) AS TopVendorCount,
+       coalesce(round_even(sum(SalesSharePct) * 100, 0) / 100, 0.0) AS TopSharePct
+FROM (SELECT SalesSharePct, row_number() OVER (ORDER BY SalesSharePct DESC NULLS LAST, VendorNumber, VendorName)
+      AS r FROM vendor_summary) WHERE r <= (SELECT n FROM n)"""
+
+VENDOR_PROFIT_PARETO_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE, _VENDOR_RANKED) + r"""
+SELECT CAST(r AS INTEGER) AS Rank, VendorNumber, VendorName, ProfitSharePct, c AS CumProfitSharePct
+FROM (SELECT *, row_number() OVER w AS r, sum(ProfitSharePct) OVER (w ROWS UNBOUNDED PRECEDING) AS c
+      FROM vendor_summary WINDOW w AS (ORDER BY ProfitSharePct DESC NULLS LAST, VendorNumber, VendorName))
+WHERE r <= (SELECT n FROM n)"""
+
+PROCUREMENT_DEPENDENCY_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE) + r""",
+top AS (
+  SELECT CAST(r AS INTEGER) AS Rank, VendorNumber, VendorName, PurchaseSharePct
+  FROM (SELECT *, row_number() OVER (ORDER BY PurchaseSharePct DESC NULLS LAST, VendorNumber, VendorName) AS r
+        FROM vendor_summary) WHERE r <= 10)
+SELECT * FROM top
+UNION ALL
+SELECT CAST(count(*) + 1 AS INTEGER), CAST(NULL AS BIGINT), 'Other Vendors', 100 - sum(PurchaseSharePct) FROM top"""
+
+VENDOR_EXPANSION_TARGETS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE) + r"""
+SELECT VendorNumber, VendorName, TotalPurchaseDollars, GrossProfitMargin, SellThroughRatio
+FROM vendor_summary
+WHERE CAST(TotalPurchaseDollars AS DOUBLE)
+        <= (SELECT quantile_cont(CAST(TotalPurchaseDollars AS DOUBLE), 0.5) FROM vendor_summary)
+  AND GrossProfitMargin >= 30 AND SellThroughRatio >= 0.75"""
+
+_COHORTS = r"""
+q AS (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.25) AS p25,
+             quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.75) AS p75 FROM vendor_summary),
+members AS (
+  SELECT VendorNumber, VendorName, GrossProfitMargin, 'High' AS Cohort FROM vendor_summary, q
+  WHERE CAST(TotalSalesDollars AS DOUBLE) >= p75
+  UNION ALL
+  SELECT VendorNumber, VendorName, GrossProfitMargin, 'Low' FROM vendor_summary, q
+  WHERE CAST(TotalSalesDollars AS DOUBLE) <= p25)"""
+
+VENDOR_SALES_COHORTS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE, _COHORTS) + r"""
+SELECT l.Cohort, CAST(coalesce(a.c, 0) AS BIGINT) AS VendorCount, a.m AS MedianMargin
+FROM (VALUES ('High'), ('Low')) l(Cohort)
+LEFT JOIN (SELECT Cohort, count(*) AS c, quantile_cont(GrossProfitMargin, 0.5) AS m FROM members GROUP BY Cohort) a
+USING (Cohort)"""
+
+TOP_PRODUCTS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r"""
+SELECT CAST(r AS INTEGER) AS Rank, Description, TotalSalesDollars
+FROM (SELECT Description, CAST(sum(TotalSalesDollars) AS DECIMAL(20,2)) AS TotalSalesDollars,
+             row_number() OVER (ORDER BY sum(TotalSalesDollars) DESC, Description) AS r
+      FROM pack_summary GROUP BY Description) WHERE r <= 20"""
+
+_SIZE_CASE = r"""CASE WHEN Volume_ml > 2000 THEN 'Bulk' WHEN Volume_ml > 750 THEN 'Large'
+                 WHEN Volume_ml > 375 THEN 'Standard' WHEN Volume_ml > 0 THEN 'Small' END"""
+
+PACK_SIZE_PERFORMANCE_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r"""
+SELECT l.s AS SizeSegment, CAST(l.o AS INTEGER) AS SegmentOrder, CAST(coalesce(a.c, 0) AS BIGINT) AS PackCount,
+       coalesce(a.ss, 0.0) AS SalesShare, coalesce(a.ps, 0.0) AS PurchaseShare, coalesce(a.pr, 0.0) AS ProfitShare,
+       a.m AS SegmentMargin, (SELECT avg(GrossProfitMargin) FROM pack_summary) AS MeanPackMargin
+FROM (VALUES ('Small', 1), ('Standard', 2), ('Large', 3), ('Bulk', 4)) l(s, o)
+LEFT JOIN (SELECT """ + _SIZE_CASE + r""" AS s, count(*) AS c,
+                  round_even(sum(SalesContribution) * 100, 0) / 100 AS ss,
+                  round_even(sum(PurchaseContribution) * 100, 0) / 100 AS ps,
+                  round_even(sum(ProfitContribution) * 100, 0) / 100 AS pr,
+                  sum(CAST(GrossProfit AS DOUBLE)) * 100 / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)), 0) AS m
+           FROM pack_summary GROUP BY 1) a USING (s)"""
+
+PACK_UNIT_PRICES_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r"""
+SELECT Description, Volume_ml, AvgSalesPrice / nullif(CAST(Volume_ml AS DOUBLE), 0) AS SalesPrice_perml,
+       (AvgSalesPrice - AvgPurchasePrice) * 100 / nullif(AvgPurchasePrice, 0) AS Markup_perc
+FROM pack_summary"""
+
+PRICING_ACTIONS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r""",
+u AS (SELECT Description, Volume_ml, SellThroughRatio,
+             (AvgSalesPrice - AvgPurchasePrice) * 100 / nullif(AvgPurchasePrice, 0) AS Markup_perc,
+             SalesContribution FROM pack_summary),
+a AS (SELECT *, CASE WHEN SellThroughRatio IS NULL OR Markup_perc IS NULL THEN 'Unknown'
+                     WHEN SellThroughRatio >= 0.8 AND Markup_perc < 50 THEN 'Increase Price'
+                     WHEN SellThroughRatio >= 0.8 THEN 'Maintain Price'
+                     WHEN Markup_perc >= 50 THEN 'Reduce Price' ELSE 'Investigate' END AS PricingAction FROM u)
+SELECT Description, Volume_ml, SellThroughRatio, Markup_perc, PricingAction FROM a"""
+
+PRICING_ACTION_SUMMARY_SQL = PRICING_ACTIONS_SQL.replace(
+    "SELECT Description, Volume_ml, SellThroughRatio, Markup_perc, PricingAction FROM a",
+    "SELECT PricingAction, CAST(count(*) AS BIGINT) AS PackCount, sum(SalesContribution) AS RevenueShare "
+    "FROM a GROUP BY PricingAction")
+
+REGULAR_PRICE_PACKS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r"""
+SELECT Description, Volume_ml, AvgPurchasePrice, AvgSalesPrice FROM pack_summary
+WHERE AvgPurchasePrice < (SELECT quantile_cont(CAST(PurchasePrice AS DOUBLE), 0.95) FROM product_summary)"""
+
+NEGOTIATION_SUMMARY_SQL = NEGOTIATION_ACTIONS_SQL.replace(
+    "SELECT VendorName, Weighted_CostGap, Weighted_MarginGap,\n       CASE",
+    "SELECT NegotiationAction, CAST(count(*) AS BIGINT) AS VendorCount, sum(SalesContribution) AS RevenueShare "
+    "FROM (SELECT SalesContribution,\n       CASE").replace(
+    "END AS NegotiationAction\nFROM weighted", "END AS NegotiationAction\nFROM weighted) GROUP BY NegotiationAction")
+
+PRICE_BY_SIZE_CLASS_SQL = _with(_SUMMARY_CTE) + r"""
+SELECT l.s AS SizeSegment, a.ap AS AvgActualPrice, a.pp AS AvgPurchasePrice, a.sp AS AvgSalesPrice
+FROM (VALUES ('Regular (<5L)', 1), ('Bulk (>5L)', 2)) l(s, o)
+LEFT JOIN (SELECT CASE WHEN Volume_ml > 5000 THEN 'Bulk (>5L)' WHEN Volume_ml > 0 THEN 'Regular (<5L)' END AS s,
+                  round_even(avg(CAST(ActualPrice AS DOUBLE)) * 100, 0) / 100 AS ap,
+                  round_even(avg(CAST(PurchasePrice AS DOUBLE)) * 100, 0) / 100 AS pp,
+                  round_even(avg(CAST(SalesPrice AS DOUBLE)) * 100, 0) / 100 AS sp
+           FROM product_summary GROUP BY 1) a USING (s)"""
+
+PREMIUM_PRODUCT_SQL = _with(_SUMMARY_CTE) + r"""
+SELECT ProductId, Description, VendorName, Volume_ml, ActualPrice, PurchasePrice, SalesPrice, TotalQuantitySold,
+       TotalSalesDollars
+FROM product_summary ORDER BY PurchasePrice DESC, ProductId, ActualPrice LIMIT 1"""
+
+VENDOR_ASSORTMENT_SHARE_SQL = _with(_SUMMARY_CTE) + r"""
+SELECT VendorName, SkuRows, SharePct, CAST(r AS INTEGER) AS Rank
+FROM (SELECT VendorName, CAST(count(*) AS BIGINT) AS SkuRows,
+             count(*) * 100.0 / sum(count(*)) OVER () AS SharePct,
+             row_number() OVER (ORDER BY count(*) DESC, VendorName) AS r
+      FROM product_summary WHERE VendorName IS NOT NULL GROUP BY VendorName)
+WHERE r <= (SELECT count(DISTINCT VendorName) // 5 FROM product_summary)"""
+
+
+_PRIORITY_CTE = r"""
+priority AS (
+  WITH v AS (
+    SELECT VendorNumber, VendorName, CAST(TotalSalesDollars AS DOUBLE) AS s, GrossProfitMargin AS g,
+           SellThroughRatio AS t,
+           CAST(TotalQuantityPurchased + BeginningInv - TotalQuantitySold AS DOUBLE) * MedianPurchasePrice AS u
+    FROM vendor_summary),
+  mm AS (SELECT min(s) AS s0, max(s) AS s1, min(g) AS g0, max(g) AS g1, min(t) AS t0, max(t) AS t1,
+                min(u) AS u0, max(u) AS u1 FROM v),
+  scored AS (
+    SELECT VendorNumber, VendorName,
+           0.3 * (s - s0) / nullif(s1 - s0, 0) + 0.3 * (g - g0) / nullif(g1 - g0, 0)
+           + 0.2 * (t - t0) / nullif(t1 - t0, 0) + 0.2 * (1 - (u - u0) / nullif(u1 - u0, 0)) AS VEI
+    FROM v, mm),
+  e AS (SELECT quantile_cont(VEI, 0.3) AS e30, quantile_cont(VEI, 0.7) AS e70 FROM scored)
+  SELECT VendorNumber, VendorName,
+         CASE WHEN VEI IS NULL THEN NULL WHEN VEI <= e30 THEN 'At-Risk' WHEN VEI <= e70 THEN 'Optimize'
+              ELSE 'Strategic' END AS PrioritySegment
+  FROM scored, e)"""
+
+VENDOR_SEGMENT_SHARES_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE, _PRIORITY_CTE) + r"""
+SELECT l.p AS PrioritySegment, CAST(l.o AS INTEGER) AS SegmentOrder, CAST(coalesce(a.c, 0) AS BIGINT) AS VendorCount,
+       coalesce(a.ss, 0.0) AS SalesShare, coalesce(a.ps, 0.0) AS PurchaseShare, coalesce(a.pr, 0.0) AS ProfitShare
+FROM (VALUES ('At-Risk', 1), ('Optimize', 2), ('Strategic', 3)) l(p, o)
+LEFT JOIN (SELECT PrioritySegment AS p, count(*) AS c, sum(SalesSharePct) AS ss, sum(PurchaseSharePct) AS ps,
+                  sum(ProfitSharePct) AS pr
+           FROM priority JOIN vendor_summary USING (VendorNumber, VendorName) GROUP BY 1) a USING (p)"""
+
+_RANKED_NAMES_CTE = r"""
+ranked_names AS (
+  WITH names AS (
+    SELECT Description, sum(TotalQuantitySold) AS q, sum(SalesContribution) AS sc,
+           sum(PurchaseContribution) AS pc, sum(ProfitContribution) AS prc
+    FROM pack_summary GROUP BY Description)
+  SELECT *, CAST(row_number() OVER (ORDER BY q DESC, Description) AS DOUBLE) * 100 / count(*) OVER () AS PercRank
+  FROM names)"""
+
+VOLUME_BUCKET_SHARES_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE, _RANKED_NAMES_CTE) + r"""
+SELECT l.b AS ProductBucket, CAST(l.o AS INTEGER) AS BucketOrder, CAST(coalesce(a.c, 0) AS BIGINT) AS NameCount,
+       coalesce(a.rs, 0.0) AS RevenueShare, coalesce(a.ps, 0.0) AS ProcurementShare,
+       coalesce(a.pr, 0.0) AS ProfitShare
+FROM (VALUES ('Top 5%', 1), ('5-10%', 2), ('10-20%', 3), ('20-50%', 4), ('Bottom 50%', 5)) l(b, o)
+LEFT JOIN (SELECT CASE WHEN PercRank > 0 AND PercRank <= 5 THEN 'Top 5%' WHEN PercRank > 5 AND PercRank <= 10
+                       THEN '5-10%' WHEN PercRank > 10 AND PercRank <= 20 THEN '10-20%'
+                       WHEN PercRank > 20 AND PercRank <= 50 THEN '20-50%'
+                       WHEN PercRank > 50 AND PercRank <= 100 THEN 'Bottom 50%' END AS b,
+                  count(*) AS c, round_even(sum(sc) * 100, 0) / 100 AS rs, round_even(sum(pc) * 100, 0) / 100 AS ps,
+                  round_even(sum(prc) * 100, 0) / 100 AS pr
+           FROM ranked_names GROUP BY 1) a USING (b)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
@@ -476,4 +719,28 @@ REFERENCE_SQL = {
     "vendor_weighted_gaps": VENDOR_WEIGHTED_GAPS_SQL,
     "negotiation_actions": NEGOTIATION_ACTIONS_SQL,
     "order_size_unit_cost": ORDER_SIZE_UNIT_COST_SQL,
+    "dead_stock_skus": DEAD_STOCK_SKUS_SQL,
+    "gmroi_capital_allocation": GMROI_CAPITAL_ALLOCATION_SQL,
+    "product_velocity": PRODUCT_VELOCITY_SQL,
+    "velocity_class_shares": VELOCITY_CLASS_SHARES_SQL,
+    "sku_health_scorecard": SKU_HEALTH_SCORECARD_SQL,
+    "inventory_top_share": INVENTORY_TOP_SHARE_SQL,
+    "inventory_volatility": INVENTORY_VOLATILITY_SQL,
+    "vendor_sales_concentration": VENDOR_SALES_CONCENTRATION_SQL,
+    "vendor_profit_pareto": VENDOR_PROFIT_PARETO_SQL,
+    "procurement_dependency": PROCUREMENT_DEPENDENCY_SQL,
+    "vendor_expansion_targets": VENDOR_EXPANSION_TARGETS_SQL,
+    "vendor_sales_cohorts": VENDOR_SALES_COHORTS_SQL,
+    "vendor_segment_shares": VENDOR_SEGMENT_SHARES_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "pack_size_performance": PACK_SIZE_PERFORMANCE_SQL,
+    "volume_bucket_shares": VOLUME_BUCKET_SHARES_SQL,
+    "pack_unit_prices": PACK_UNIT_PRICES_SQL,
+    "pricing_actions": PRICING_ACTIONS_SQL,
+    "pricing_action_summary": PRICING_ACTION_SUMMARY_SQL,
+    "regular_price_packs": REGULAR_PRICE_PACKS_SQL,
+    "negotiation_summary": NEGOTIATION_SUMMARY_SQL,
+    "price_by_size_class": PRICE_BY_SIZE_CLASS_SQL,
+    "premium_product": PREMIUM_PRODUCT_SQL,
+    "vendor_assortment_share": VENDOR_ASSORTMENT_SHARE_SQL,
 }
