@@ -689,6 +689,87 @@ LEFT JOIN (SELECT CASE WHEN PercRank > 0 AND PercRank <= 5 THEN 'Top 5%' WHEN Pe
                   round_even(sum(prc) * 100, 0) / 100 AS pr
            FROM ranked_names GROUP BY 1) a USING (b)"""
 
+
+_TREND_CTE = "trend AS (" + MONTHLY_INVENTORY_TREND_SQL.split(_VALUATION_CTE + "\n", 1)[1] + ")"
+
+MONTHLY_TREND_LONG_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE, _TREND_CTE) + "\nUNION ALL\n".join(
+    f"SELECT month_startdate, MonthName, '{m}' AS Metric, CAST({m} AS DOUBLE) AS Value FROM trend"
+    for m in ["TotalPurchaseQty", "TotalSalesQty", "TotalRevenue", "AvgInventoryValue", "InventoryTurnover",
+              "DOI", "StockToSales", "InactiveInvPct"])
+
+_ALLOCATION_CTE = "allocation AS (WITH " + PROCUREMENT_ALLOCATION_SQL.split(_PACK_CTE + "\n,", 1)[1] + ")"
+
+ALLOCATION_CLASS_SHARES_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE, _ALLOCATION_CTE) + r"""
+SELECT l.s AS AllocationSegment, CAST(l.o AS INTEGER) AS SegmentOrder, CAST(coalesce(a.c, 0) AS BIGINT) AS PackCount,
+       coalesce(a.ps, 0.0) AS ProcurementShare
+FROM (VALUES ('Deprioritize', 1), ('Maintain', 2), ('Increase', 3)) l(s, o)
+LEFT JOIN (SELECT AllocationSegment AS s, count(*) AS c, round_even(sum(PurchaseContribution) * 100, 0) / 100 AS ps
+           FROM allocation JOIN pack_summary USING (Description, Volume_ml) GROUP BY 1) a USING (s)"""
+
+TOP_ALLOCATION_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE, _ALLOCATION_CTE) + r"""
+SELECT CAST(row_number() OVER (ORDER BY AllocationScore DESC, Description, Volume_ml) AS INTEGER) AS Rank,
+       Description, Volume_ml, AllocationScore
+FROM allocation WHERE AllocationScore IS NOT NULL
+ORDER BY AllocationScore DESC, Description, Volume_ml LIMIT 5"""
+
+_PACK_BANDS_CTE = "pack_bands AS (WITH " + PACK_PRICE_BANDS_SQL.split(_PACK_CTE + "\n,", 1)[1] + ")"
+
+PRICE_BAND_PERFORMANCE_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE, _PACK_BANDS_CTE) + r"""
+SELECT l.s AS PriceSegment, CAST(l.o AS INTEGER) AS BandOrder, CAST(coalesce(a.c, 0) AS BIGINT) AS PackCount,
+       coalesce(a.rs, 0.0) AS RevenueShare, coalesce(a.ps, 0.0) AS ProcurementShare,
+       coalesce(a.pr, 0.0) AS ProfitShare, a.m AS BandMargin
+FROM (VALUES ('Budget', 1), ('Mid-range', 2), ('Premium', 3), ('Luxury', 4)) l(s, o)
+LEFT JOIN (SELECT PriceSegment AS s, count(*) AS c, round_even(sum(SalesContribution) * 100, 0) / 100 AS rs,
+                  round_even(sum(PurchaseContribution) * 100, 0) / 100 AS ps,
+                  round_even(sum(ProfitContribution) * 100, 0) / 100 AS pr,
+                  sum(CAST(GrossProfit AS DOUBLE)) * 100 / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)), 0) AS m
+           FROM pack_bands JOIN pack_summary USING (Description, Volume_ml) GROUP BY 1) a USING (s)"""
+
+MARKUP_BY_PACK_SIZE_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r"""
+SELECT l.s AS SizeSegment, CAST(l.o AS INTEGER) AS SegmentOrder, a.m AS MarkupPct
+FROM (VALUES ('Small', 1), ('Standard', 2), ('Large', 3), ('Bulk', 4)) l(s, o)
+LEFT JOIN (SELECT """ + _SIZE_CASE + r""" AS s,
+                  round_even((sum(AvgSalesPrice) - sum(AvgPurchasePrice)) / nullif(sum(AvgPurchasePrice), 0)
+                             * 100 * 10, 0) / 10 AS m
+           FROM pack_summary GROUP BY 1) a USING (s)
+UNION ALL
+SELECT 'All', 5, round_even(avg((AvgSalesPrice - AvgPurchasePrice) * 100 / nullif(AvgPurchasePrice, 0)) * 10, 0) / 10
+FROM pack_summary"""
+
+DERIVED_TABLES_REFRESH_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE) + r"""
+SELECT 'product_summary' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM product_summary
+UNION ALL
+SELECT 'product_monthly_inventory', CAST(count(*) AS BIGINT) FROM ledger"""
+
+_MEASURE_CTE = r"""
+measures AS (
+  SELECT s.*, o.OpeningStock,
+         round_even(CAST(s.TotalQuantitySold AS DOUBLE)
+           / nullif(CAST(s.TotalQuantityPurchased + o.OpeningStock AS DOUBLE), 0) * 100, 0) / 100 AS SellThroughRatio
+  FROM product_summary s LEFT JOIN opening o USING (ProductId))"""
+
+_MEASURE_NAMES = ["Volume_ml", "ActualPrice", "PurchasePrice", "TotalQuantityPurchased", "TotalPurchaseDollars",
+                  "SalesPrice", "TotalQuantitySold", "TotalSalesDollars", "GrossProfit", "GrossProfitMargin",
+                  "OpeningStock", "SellThroughRatio"]
+
+MEASURE_SUMMARY_STATS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _MEASURE_CTE) + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS measure, CAST(count(x) AS BIGINT) AS n, avg(x) AS mean, "
+    f"CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, min(x) AS min, quantile_cont(x, 0.25) AS p25, "
+    f"quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max "
+    f"FROM (SELECT CAST({m} AS DOUBLE) AS x FROM measures)" for m in _MEASURE_NAMES)
+
+CORRELATION_PAIRS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE) + "\nUNION ALL\n".join(
+    f"SELECT '{g}' AS grain, '{x}' AS x, '{y}' AS y, "
+    f"CAST(count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) AS BIGINT) AS n, "
+    f"CASE WHEN regr_sxx(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) > 0 "
+    f"AND regr_syy(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) > 0 "
+    f"THEN greatest(least(corr(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)), 1.0), -1.0) END AS corr FROM {t}"
+    for g, t, x, y in [("sku", "product_summary", "TotalQuantitySold", "GrossProfit"),
+                       ("sku", "product_summary", "TotalQuantitySold", "SalesPrice"),
+                       ("sku", "product_summary", "TotalQuantitySold", "TotalQuantityPurchased"),
+                       ("sku", "product_summary", "PurchasePrice", "GrossProfitMargin"),
+                       ("vendor", "vendor_summary", "TotalSalesDollars", "GrossProfitMargin")])
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
@@ -743,4 +824,12 @@ REFERENCE_SQL = {
     "price_by_size_class": PRICE_BY_SIZE_CLASS_SQL,
     "premium_product": PREMIUM_PRODUCT_SQL,
     "vendor_assortment_share": VENDOR_ASSORTMENT_SHARE_SQL,
+    "monthly_trend_long": MONTHLY_TREND_LONG_SQL,
+    "allocation_class_shares": ALLOCATION_CLASS_SHARES_SQL,
+    "top_allocation": TOP_ALLOCATION_SQL,
+    "price_band_performance": PRICE_BAND_PERFORMANCE_SQL,
+    "markup_by_pack_size": MARKUP_BY_PACK_SIZE_SQL,
+    "derived_tables_refresh": DERIVED_TABLES_REFRESH_SQL,
+    "measure_summary_stats": MEASURE_SUMMARY_STATS_SQL,
+    "correlation_pairs": CORRELATION_PAIRS_SQL,
 }
