@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import dbl
 
-_SKETCH_ACCURACY = 10000
+_SKETCH_ACCURACY = 200
 
 
 def _range_count(df: DataFrame, requested: int | None) -> int:
@@ -60,7 +60,8 @@ def ordered_positions(df: DataFrame, key: str, *, descending: bool = False,
     fractions = [i / n_ranges for i in range(1, n_ranges)]
     work = df.withColumn("_sk", sk)
     if fractions:
-        sketch = F.percentile_approx("_sk", fractions, _SKETCH_ACCURACY)
+        # The sketch only balances the ranges, so its accuracy follows the range count.
+        sketch = F.percentile_approx("_sk", fractions, max(_SKETCH_ACCURACY, 20 * n_ranges))
         if part:
             bounds = work.groupBy(*part).agg(sketch.alias("_bounds"))
             work = null_safe_join(work, bounds, part, "left")

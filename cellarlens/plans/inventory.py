@@ -164,13 +164,14 @@ def velocity_class_shares(velocity: DataFrame) -> DataFrame:
     agg = v.groupBy("VelocitySegment").agg(
         F.count(F.lit(1)).alias("ProductCount"), F.sum("TotalRevenue").alias("Revenue"),
         F.sum("AvgInventoryValue").alias("InventoryValue"))
-    all_rows = Window.partitionBy(F.lit(1))
+    tot = agg.agg(F.struct(F.sum(dbl("ProductCount")).alias("n"), F.sum("Revenue").alias("r"),
+                           F.sum("InventoryValue").alias("v")).alias("t")).scalar()
     out = agg.select(
         "VelocitySegment", F.col("ProductCount").cast("bigint"), "Revenue", "InventoryValue",
-        F.try_divide(dbl("ProductCount") * 100, F.sum(dbl("ProductCount")).over(all_rows)).alias("ProductShare"),
-        F.try_divide(F.col("Revenue") * 100, F.sum("Revenue").over(all_rows)).alias("RevenueShare"),
-        F.try_divide(F.col("InventoryValue") * 100,
-                     F.sum("InventoryValue").over(all_rows)).alias("InventoryShare"))
+        F.try_divide(dbl("ProductCount") * 100, tot["n"]).alias("ProductShare"),
+        F.try_divide(F.col("Revenue") * 100, tot["r"]).alias("RevenueShare"),
+        F.try_divide(F.col("InventoryValue") * 100, tot["v"]).alias("InventoryShare"))
+    # At most one row per mover class, so this ranking window is tiny.
     rank_w = Window.partitionBy(F.lit(1)).orderBy(F.col("Revenue").desc_nulls_last(),
                                                   F.col("VelocitySegment").asc())
     return out.withColumn("RevenueRank", F.row_number().over(rank_w).cast("int"))
