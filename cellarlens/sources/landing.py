@@ -85,6 +85,18 @@ def parse_file(landing: DataFrame, file_name: str) -> DataFrame:
     return parse_lines(data_lines(landing, file_name), LANDING_FILES[file_name])
 
 
+def target_schema(file_name: str) -> T.StructType:
+    """Schema of a loaded target: ``line_no``, the raw table's columns, and the ``batch`` partition."""
+    fields = [T.StructField("line_no", T.LongType(), True), *raw_schema(LANDING_FILES[file_name]).fields,
+              T.StructField("batch", T.StringType(), True)]
+    return T.StructType(fields)
+
+
+def read_landed(spark, target_dir: str, file_name: str) -> DataFrame:
+    """Read a loaded target table with its typed schema (empty when no batch loaded rows)."""
+    return spark.read.schema(target_schema(file_name)).parquet(f"{target_dir.rstrip('/')}/{target_name(file_name)}")
+
+
 def load_landing(landing: DataFrame, target_dir: str) -> DataFrame:
     """Load every batch's configured files into typed tables and report each load.
 
@@ -93,8 +105,10 @@ def load_landing(landing: DataFrame, target_dir: str) -> DataFrame:
     and written with dynamic partition overwrite: a batch's partition is
     replaced, never appended to, so reloading a batch (also after an
     interrupted run) leaves the same rows. A missing or header-only file is
-    reported as failed with 0 rows and does not stop the other files.
-    Returns one row per batch and configured file.
+    reported as failed with 0 rows and does not stop the other files. Every
+    target folder is written, so all six typed tables exist after a run even
+    when no batch delivered rows for one of them (read them with
+    ``read_landed``). Returns one row per batch and configured file.
     """
     for file_name in LANDING_FILES:
         parsed = parse_file(landing, file_name)

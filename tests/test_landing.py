@@ -68,3 +68,70 @@ def test_load_report_and_rerun(spark, scratch):
     assert again == first
     assert spark.read.parquet(f"{target}/sales").count() == 3
     assert spark.read.parquet(f"{target}/vendor_invoice").count() == 1
+
+
+def _python_field_rules(raw_line, dtype):
+    """Straightforward restatement of the field rules with the csv module, for comparison."""
+    import csv
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    line = raw_line[:-1] if raw_line.endswith("\r") else raw_line
+    fields = next(csv.reader([line], quotechar='"', doublequote=True, skipinitialspace=False))
+    quoted = [f.strip(" ").startswith('"') for f in re.findall(r'(?:^|,)( *"(?:[^"]|"")*" *|[^,]*)', line)]
+    out = []
+    for i, field in enumerate(dtype):
+        if i >= len(fields):
+            out.append(None)
+            continue
+        text = fields[i].strip(" ")
+        if text == "" or (not quoted[i] and text in ("NULL", "\\N")):
+            out.append(None)
+            continue
+        kind = field
+        if kind == "str":
+            out.append(text)
+        elif kind in ("int", "dec"):
+            try:
+                num = Decimal(text)
+                if not num.is_finite():
+                    raise InvalidOperation
+                q = Decimal(1) if kind == "int" else Decimal("0.01")
+                out.append(int(num.quantize(q, ROUND_HALF_UP)) if kind == "int" else num.quantize(q, ROUND_HALF_UP))
+            except InvalidOperation:
+                out.append(None)
+        else:
+            m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})", text)
+            try:
+                out.append(dt.date(int(m[1]), int(m[2]), int(m[3])) if m else None)
+            except ValueError:
+                out.append(None)
+    return out
+
+
+def _kinds(table):
+    from pyspark.sql import types as T
+
+    from cellarlens.sources.schemas import raw_schema
+    kinds = []
+    for f in raw_schema(table).fields:
+        if isinstance(f.dataType, T.StringType):
+            kinds.append("str")
+        elif isinstance(f.dataType, T.DecimalType):
+            kinds.append("dec")
+        elif isinstance(f.dataType, T.DateType):
+            kinds.append("date")
+        else:
+            kinds.append("int")
+    return kinds
+
+
+def test_parse_matches_python_rules_on_landed_files(spark, data_dir):
+    lines = spark.read.parquet(str(data_dir / "sf0.01" / "csv_landing.parquet"))
+    for file_name, table in (("sales.csv", "store_sales"), ("purchases.csv", "purchases")):
+        parsed = {(r.batch, r.line_no): list(r)[2:] for r in landing.parse_file(lines, file_name).collect()}
+        raw = lines.filter((lines.file_name == file_name) & (lines.line_no > 1)).collect()
+        assert len(parsed) == len({(r.batch, r.line_no) for r in raw})
+        kinds = _kinds(table)
+        for r in raw:
+            assert parsed[(r.batch, r.line_no)] == _python_field_rules(r.line, kinds), r.line
