@@ -770,6 +770,62 @@ CORRELATION_PAIRS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE) + "\nUNIO
                        ("sku", "product_summary", "PurchasePrice", "GrossProfitMargin"),
                        ("vendor", "vendor_summary", "TotalSalesDollars", "GrossProfitMargin")])
 
+
+PRODUCT_SCALING_TARGETS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r""",
+q AS (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.25) AS s25,
+             quantile_cont(GrossProfitMargin, 0.75) AS m75, quantile_cont(SellThroughRatio, 0.75) AS t75
+      FROM pack_summary),
+hits AS (SELECT Description, Volume_ml, TotalSalesDollars, GrossProfitMargin, SellThroughRatio
+         FROM pack_summary, q
+         WHERE CAST(TotalSalesDollars AS DOUBLE) <= s25 AND GrossProfitMargin >= m75 AND SellThroughRatio >= t75)
+SELECT *, CAST(count(*) OVER () AS BIGINT) AS TargetCount FROM hits"""
+
+VENDOR_SCORECARD_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE, _COHORTS, _SKU_BAND_CTE, _BENCHMARK_CTE,
+                             _GAPS_CTE, _WEIGHTED_CTE) + r""",
+scored AS (WITH """ + VENDOR_PRIORITY_SQL.split(_VENDOR_CTE + "\n,", 1)[1].replace("\nSELECT VendorNumber, VendorName, UnsoldValue, VEI,", "\nSELECT VendorNumber, VendorName, VEI,", 1) + r"""),
+neg AS (
+  SELECT VendorName,
+         CASE WHEN Weighted_CostGap IS NULL OR Weighted_MarginGap IS NULL THEN 'Unknown'
+              WHEN Weighted_CostGap > 0 AND Weighted_MarginGap < 0 THEN 'Immediate Negotiation'
+              WHEN Weighted_CostGap > 0 THEN 'Negotiation Opportunity'
+              WHEN Weighted_MarginGap < 0 THEN 'No Negotiation (Fix Pricing)'
+              ELSE 'No Negotiation (Strategic Vendor)' END AS NegotiationAction
+  FROM weighted),
+coh AS (SELECT VendorNumber, VendorName, CASE WHEN count(*) > 1 THEN 'Both' ELSE min(Cohort) END AS SalesCohort
+        FROM members GROUP BY VendorNumber, VendorName),
+med AS (SELECT quantile_cont(CAST(TotalPurchaseDollars AS DOUBLE), 0.5) AS m FROM vendor_summary)
+SELECT v.VendorNumber, v.VendorName, v.TotalSalesDollars, v.GrossProfitMargin, v.SellThroughRatio, v.SalesSharePct,
+       p.VEI, p.PrioritySegment, n.NegotiationAction,
+       coalesce(CAST(v.TotalPurchaseDollars AS DOUBLE) <= med.m AND v.GrossProfitMargin >= 30
+                AND v.SellThroughRatio >= 0.75, false) AS ExpansionTarget,
+       c.SalesCohort
+FROM vendor_summary v CROSS JOIN med
+LEFT JOIN scored p ON p.VendorNumber = v.VendorNumber AND p.VendorName = v.VendorName
+LEFT JOIN neg n ON n.VendorName = v.VendorName
+LEFT JOIN coh c ON c.VendorNumber = v.VendorNumber AND c.VendorName = v.VendorName"""
+
+CORRELATION_MATRIX_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _MEASURE_CTE) + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS measure_a, '{b}' AS measure_b, "
+    f"CAST(count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS BIGINT) AS n, "
+    f"CASE WHEN regr_sxx(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) > 0 "
+    f"AND regr_syy(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) > 0 "
+    f"THEN greatest(least(corr(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)), 1.0), -1.0) END AS corr FROM measures"
+    for i, a in enumerate(_MEASURE_NAMES) for b in _MEASURE_NAMES[i + 1:])
+
+MEASURE_HISTOGRAMS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _MEASURE_CTE) + r""",
+long AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS measure, {k} AS k, CAST({m} AS DOUBLE) AS x FROM measures WHERE {m} IS NOT NULL"
+    for m, k in [("Volume_ml", 30), ("SellThroughRatio", 30), ("TotalSalesDollars", 50),
+                 ("TotalPurchaseDollars", 50)]) + r"""),
+st AS (SELECT measure, k, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / k AS w FROM long GROUP BY measure, k),
+binned AS (SELECT l.measure, CASE WHEN w = 0 THEN 1 ELSE least(CAST(floor((x - lo) / w) AS BIGINT) + 1, st.k) END AS bin
+           FROM long l JOIN st USING (measure)),
+c AS (SELECT measure, bin, count(*) AS cnt FROM binned GROUP BY measure, bin),
+grid AS (SELECT measure, lo, w, CAST(b AS BIGINT) AS bin FROM st, range(1, k + 1) t(b))
+SELECT g.measure, CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * g.w AS bin_lo, g.lo + g.bin * g.w AS bin_hi,
+       CAST(coalesce(c.cnt, 0) AS BIGINT) AS count
+FROM grid g LEFT JOIN c USING (measure, bin)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
@@ -832,4 +888,8 @@ REFERENCE_SQL = {
     "derived_tables_refresh": DERIVED_TABLES_REFRESH_SQL,
     "measure_summary_stats": MEASURE_SUMMARY_STATS_SQL,
     "correlation_pairs": CORRELATION_PAIRS_SQL,
+    "product_scaling_targets": PRODUCT_SCALING_TARGETS_SQL,
+    "vendor_scorecard": VENDOR_SCORECARD_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "measure_histograms": MEASURE_HISTOGRAMS_SQL,
 }
