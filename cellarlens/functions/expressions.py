@@ -34,6 +34,36 @@ def r2(c: ColumnOrName) -> Column:
     return round_even(c, 2)
 
 
+# Fixed-point type in which double sums are accumulated (nine decimal places).
+EXACT_SUM_TYPE = "decimal(38,9)"
+
+
+def stable_sum(c: ColumnOrName) -> Column:
+    """Sum of a double column that does not depend on row or partition order.
+
+    Each value is rounded to nine decimal places and the values are added
+    exactly as decimals; the total is returned as a double. Plain double sums
+    change in their last bits with the order partitions are merged in.
+    """
+    return F.sum(dbl(c).cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def stable_mean(c: ColumnOrName) -> Column:
+    """Mean of the non-NULL values of a double column, order-independent like ``stable_sum``."""
+    x = dbl(c).cast(EXACT_SUM_TYPE)
+    return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double"))
+
+
+def decimal_mean(c: ColumnOrName) -> Column:
+    """Mean of a decimal (money) column: exact decimal sum, divided once as doubles."""
+    return F.try_divide(dbl(F.sum(col(c))), F.count(col(c)).cast("double"))
+
+
+def decimal_total(c: ColumnOrName) -> Column:
+    """Exact sum of a decimal or integer column, as a double."""
+    return dbl(F.sum(col(c)))
+
+
 def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     """``num / den`` in doubles; NULL when the denominator is 0 or either side is NULL."""
     return F.try_divide(dbl(num), dbl(den))

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.expressions import dbl
+from ..functions.expressions import EXACT_SUM_TYPE, dbl
 
 _SKETCH_ACCURACY = 200
 
@@ -74,6 +75,11 @@ def ordered_positions(df: DataFrame, key: str, *, descending: bool = False,
     if fractions:
         work = work.drop("_bounds")
 
+    floating = {c for c in running
+                if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))}
+    # Running sums of doubles are accumulated exactly (fixed point), so they do not depend on the
+    # range boundaries or on the order in which partial sums are combined.
+    work = work.withColumns({c: F.col(c).cast(EXACT_SUM_TYPE) for c in floating})
     sums = [F.coalesce(F.sum(c), F.lit(0)).alias(f"_rs_{c}") for c in running]
     per_range = work.groupBy(*part, "_rng").agg(F.count(F.lit(1)).alias("_rc"), *sums)
     before = (Window.partitionBy(*part).orderBy("_rng")
@@ -92,7 +98,14 @@ def ordered_positions(df: DataFrame, key: str, *, descending: bool = False,
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumn("_pos", F.col("_off") + F.row_number().over(w))
     for c in running:
-        out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.sum(c).over(upto))
+        cum = F.col(f"_off_{c}") + F.sum(c).over(upto)
+        if c in floating:
+            # One digit of headroom so the fixed-point addition keeps all nine decimal places.
+            cum = F.col(f"_off_{c}").cast("decimal(37,9)") + F.sum(c).over(upto).cast("decimal(37,9)")
+        out = out.withColumn(f"cum_{c}", cum)
+    for c in floating:
+        out = out.withColumns({c: F.col(c).cast("double"), f"cum_{c}": F.col(f"cum_{c}").cast("double"),
+                               f"tot_{c}": F.col(f"tot_{c}").cast("double")})
     drop = ["_sk", "_rng", "_off"] + [f"_off_{c}" for c in running]
     return out.drop(*drop)
 

@@ -11,13 +11,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.expressions import dbl, r2
+from ..functions.expressions import dbl, decimal_total, r2, stable_sum
 
 
 def totals(df: DataFrame, columns: Sequence[str]) -> Column:
     """A scalar struct column ``{c: sum(c)}`` over all rows of ``df``."""
-    return df.agg(F.struct(*[F.sum(dbl(c)).alias(c) for c in columns]).alias("_t")).scalar()
+    def total(c: str):
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            return stable_sum(c)
+        return decimal_total(c)
+    return df.agg(F.struct(*[total(c).alias(c) for c in columns]).alias("_t")).scalar()
 
 
 def with_shares(df: DataFrame, shares: Mapping[str, str], rounded: bool = False) -> DataFrame:

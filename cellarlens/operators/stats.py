@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import dbl
+from ..functions.expressions import dbl, stable_mean
 from .ranking import interpolated_quantiles, null_safe_join
 from .shares import label_table
 
@@ -64,7 +64,7 @@ def describe(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each measure (non-NULL values)."""
     long = long_measures(df, measures).filter(F.col("value").isNotNull())
     moments = long.groupBy("measure").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
+        F.count("value").alias("n"), stable_mean("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
     quarts = interpolated_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"],
                                     partition_by=["measure"])

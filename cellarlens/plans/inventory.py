@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import dbl, right_closed_bins, round_even
+from ..functions.expressions import (dbl, decimal_total, right_closed_bins, round_even, stable_mean,
+                                     stable_sum)
 from ..operators.ranking import ordered_positions
 from ..operators.shares import complete_labels, metrics_long
 
@@ -41,18 +42,18 @@ def sku_year_stats(valuation: DataFrame, start: dt.date, months: int) -> DataFra
     agg = valuation.groupBy("ProductId").agg(
         F.max(F.when(~unsold, m)).alias("_last_active"),
         F.sum(F.when(m == first, F.col("OpeningStock"))).alias("JanOpening"),
-        F.sum(F.when(m == first, dbl("OpeningStock") * pp)).alias("JanOpeningValue"),
-        F.sum(F.when(m == last, dbl("ClosingStock") * pp)).alias("DecClosingValue"),
+        stable_sum(F.when(m == first, dbl("OpeningStock") * pp)).alias("JanOpeningValue"),
+        stable_sum(F.when(m == last, dbl("ClosingStock") * pp)).alias("DecClosingValue"),
         F.max(F.when(m == last, F.col("ClosingStock"))).alias("DecClosingStock"),
         F.max(F.when(m == last, F.col("PurchasePrice"))).alias("DecPurchasePrice"),
-        F.sum(F.when(m == last, F.col("AvgInventoryValue"))).alias("DecAvgInventoryValue"),
+        stable_sum(F.when(m == last, F.col("AvgInventoryValue"))).alias("DecAvgInventoryValue"),
         F.sum("SalesQuantity").alias("TotalSalesQty"),
         F.sum("PurchaseQuantity").alias("TotalPurchaseQty"),
-        F.sum("COGS").alias("COGS"),
-        F.sum("Revenue").alias("TotalRevenue"),
-        F.sum("GrossProfit").alias("GrossProfit"),
-        F.sum("AvgInventoryValue").alias("SumAvgInventoryValue"),
-        F.avg("AvgInventoryValue").alias("AvgInventoryValue"))
+        stable_sum("COGS").alias("COGS"),
+        stable_sum("Revenue").alias("TotalRevenue"),
+        stable_sum("GrossProfit").alias("GrossProfit"),
+        stable_sum("AvgInventoryValue").alias("SumAvgInventoryValue"),
+        stable_mean("AvgInventoryValue").alias("AvgInventoryValue"))
     streak = F.months_between(last, F.coalesce(F.col("_last_active"), _month(start, -1))).cast("int")
     return agg.withColumn("UnsoldMonths", streak).drop("_last_active")
 
@@ -76,14 +77,14 @@ def inventory_kpis(stats: DataFrame, summary: DataFrame, months: int,
     Turnover, days and dead stock use the two-point average of opening and
     closing stock value; the mean inventory value is the mean of the monthly totals.
     """
-    revenue = summary.agg(F.sum(dbl("TotalSalesDollars"))).scalar()
+    revenue = summary.agg(decimal_total("TotalSalesDollars")).scalar()
     g = stats.agg(
-        F.sum("COGS").alias("COGS"),
+        stable_sum("COGS").alias("COGS"),
         F.sum("TotalSalesQty").alias("_sold"), F.sum("TotalPurchaseQty").alias("_bought"),
         F.sum("JanOpening").alias("_jan"),
-        ((F.sum("JanOpeningValue") + F.sum("DecClosingValue")) / 2).alias("B"),
-        F.sum(F.when(F.col("UnsoldMonths") >= min_dead_months, F.col("DecAvgInventoryValue"))).alias("_dead"),
-        F.sum("SumAvgInventoryValue").alias("_aiv"))
+        ((stable_sum("JanOpeningValue") + stable_sum("DecClosingValue")) / 2).alias("B"),
+        stable_sum(F.when(F.col("UnsoldMonths") >= min_dead_months, F.col("DecAvgInventoryValue"))).alias("_dead"),
+        stable_sum("SumAvgInventoryValue").alias("_aiv"))
     return g.select(
         revenue.alias("Revenue"),
         "COGS",
@@ -101,10 +102,10 @@ def monthly_inventory_trend(valuation: DataFrame) -> DataFrame:
     t = valuation.groupBy("month_startdate").agg(
         F.sum("PurchaseQuantity").alias("TotalPurchaseQty"),
         F.sum("SalesQuantity").alias("TotalSalesQty"),
-        F.sum("Revenue").alias("TotalRevenue"),
-        F.sum("AvgInventoryValue").alias("AvgInventoryValue"),
-        F.sum("COGS").alias("_cogs"),
-        F.sum(dbl("SalesQuantity") * dbl("SalesPrice")).alias("_sales_value"),
+        stable_sum("Revenue").alias("TotalRevenue"),
+        stable_sum("AvgInventoryValue").alias("AvgInventoryValue"),
+        stable_sum("COGS").alias("_cogs"),
+        stable_sum(dbl("SalesQuantity") * dbl("SalesPrice")).alias("_sales_value"),
         F.countDistinct(F.when(stocked & (F.col("SalesQuantity") == 0), F.col("ProductId"))).alias("_idle"),
         F.countDistinct(F.when(stocked, F.col("ProductId"))).alias("_stocked"))
     return t.select(
@@ -142,8 +143,8 @@ def product_gmroi(stats: DataFrame) -> DataFrame:
 
 def gmroi_capital_allocation(gmroi: DataFrame) -> DataFrame:
     """Inventory value and its percent share per GMROI class, all four classes in order."""
-    total = gmroi.agg(F.sum("AvgInventoryValue")).scalar()
-    agg = gmroi.groupBy("ROI_Category").agg(F.sum("AvgInventoryValue").alias("InventoryValue"))
+    total = gmroi.agg(stable_sum("AvgInventoryValue")).scalar()
+    agg = gmroi.groupBy("ROI_Category").agg(stable_sum("AvgInventoryValue").alias("InventoryValue"))
     out = complete_labels(agg, ROI_LABELS, "ROI_Category", "LabelOrder")
     return out.select("ROI_Category", "LabelOrder", "InventoryValue",
                       F.try_divide(F.col("InventoryValue") * 100, total).alias("CapitalPct"))
@@ -162,10 +163,10 @@ def velocity_class_shares(velocity: DataFrame) -> DataFrame:
     """SKU count, revenue and inventory value per mover class with percent shares, by revenue."""
     v = velocity.filter(F.col("VelocitySegment").isNotNull())
     agg = v.groupBy("VelocitySegment").agg(
-        F.count(F.lit(1)).alias("ProductCount"), F.sum("TotalRevenue").alias("Revenue"),
-        F.sum("AvgInventoryValue").alias("InventoryValue"))
-    tot = agg.agg(F.struct(F.sum(dbl("ProductCount")).alias("n"), F.sum("Revenue").alias("r"),
-                           F.sum("InventoryValue").alias("v")).alias("t")).scalar()
+        F.count(F.lit(1)).alias("ProductCount"), stable_sum("TotalRevenue").alias("Revenue"),
+        stable_sum("AvgInventoryValue").alias("InventoryValue"))
+    tot = agg.agg(F.struct(decimal_total("ProductCount").alias("n"), stable_sum("Revenue").alias("r"),
+                           stable_sum("InventoryValue").alias("v")).alias("t")).scalar()
     out = agg.select(
         "VelocitySegment", F.col("ProductCount").cast("bigint"), "Revenue", "InventoryValue",
         F.try_divide(dbl("ProductCount") * 100, tot["n"]).alias("ProductShare"),
@@ -194,9 +195,9 @@ def inventory_volatility(trend: DataFrame) -> DataFrame:
 def inventory_lorenz_curve(valuation: DataFrame) -> DataFrame:
     """Lorenz curve of inventory value across SKUs that sold, ascending, ties by SKU."""
     per_sku = (valuation.filter(F.col("SalesQuantity") > 0)
-               .groupBy("ProductId").agg(F.sum("AvgInventoryValue").alias("InventoryValue"))
+               .groupBy("ProductId").agg(stable_sum("AvgInventoryValue").alias("InventoryValue"))
                .filter(F.col("InventoryValue") > 0))
-    total = per_sku.agg(F.sum("InventoryValue")).scalar()
+    total = per_sku.agg(stable_sum("InventoryValue")).scalar()
     ranked = ordered_positions(per_sku, "InventoryValue", tiebreak=["ProductId"],
                                running=["InventoryValue"])
     return ranked.select(
@@ -208,8 +209,8 @@ def inventory_lorenz_curve(valuation: DataFrame) -> DataFrame:
 def inventory_gini(lorenz: DataFrame) -> DataFrame:
     """Gini coefficient of the Lorenz curve, rounded half to even to three places."""
     g = lorenz.agg(F.count(F.lit(1)).alias("n"),
-                   F.sum(dbl("Rank") * F.col("InventoryValue")).alias("_rx"),
-                   F.sum("InventoryValue").alias("_x"))
+                   stable_sum(dbl("Rank") * F.col("InventoryValue")).alias("_rx"),
+                   stable_sum("InventoryValue").alias("_x"))
     n = dbl("n")
     gini = F.when(F.col("n") > 0, F.lit(2.0) * F.col("_rx") / (n * F.col("_x")) - (n + 1) / n)
     return g.select(round_even(gini, 3).alias("Gini"), F.col("n").cast("bigint").alias("SkuCount"))

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import dbl, r2, right_closed_bins
+from ..functions.expressions import dbl, decimal_mean, r2, right_closed_bins
 from ..functions.formatting import count_label, magnitude_label, percent_label
 from ..operators import stats
 from ..operators.ranking import ordered_positions
@@ -75,9 +75,9 @@ def kpi_report_labels(kpis: DataFrame) -> DataFrame:
 def price_by_size_class(summary: DataFrame) -> DataFrame:
     """Rounded mean list, purchase and selling price of regular bottles and bulk containers."""
     agg = summary.withColumn("SizeSegment", right_closed_bins("Volume_ml", SIZE_CLASS_EDGES, SIZE_CLASS_LABELS)) \
-        .groupBy("SizeSegment").agg(r2(F.avg(dbl("ActualPrice"))).alias("AvgActualPrice"),
-                                    r2(F.avg(dbl("PurchasePrice"))).alias("AvgPurchasePrice"),
-                                    r2(F.avg(dbl("SalesPrice"))).alias("AvgSalesPrice"))
+        .groupBy("SizeSegment").agg(r2(decimal_mean("ActualPrice")).alias("AvgActualPrice"),
+                                    r2(decimal_mean("PurchasePrice")).alias("AvgPurchasePrice"),
+                                    r2(decimal_mean("SalesPrice")).alias("AvgSalesPrice"))
     out = complete_labels(agg, SIZE_CLASS_LABELS, "SizeSegment", "_ord")
     return out.select("SizeSegment", "AvgActualPrice", "AvgPurchasePrice", "AvgSalesPrice")
 

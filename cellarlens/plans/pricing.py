@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import dbl, r2, right_closed_bins, round_even
+from ..functions.expressions import (dbl, decimal_total, r2, right_closed_bins, round_even, stable_mean,
+                                     stable_sum)
 from ..operators.ranking import interpolated_quantiles, order_statistics
 from ..operators.shares import complete_labels, with_shares
 from .products import PACK_KEY, SIZE_LABELS, size_segment
@@ -60,10 +61,10 @@ def price_band_performance(bands: DataFrame) -> DataFrame:
     """Pack count, rounded share sums and margin per pack price band (four rows)."""
     agg = bands.groupBy("PriceSegment").agg(
         F.count(F.lit(1)).alias("PackCount"),
-        r2(F.sum("SalesContribution")).alias("RevenueShare"),
-        r2(F.sum("PurchaseContribution")).alias("ProcurementShare"),
-        r2(F.sum("ProfitContribution")).alias("ProfitShare"),
-        F.try_divide(F.sum(dbl("GrossProfit")) * 100, F.sum(dbl("TotalSalesDollars"))).alias("BandMargin"))
+        r2(stable_sum("SalesContribution")).alias("RevenueShare"),
+        r2(stable_sum("PurchaseContribution")).alias("ProcurementShare"),
+        r2(stable_sum("ProfitContribution")).alias("ProfitShare"),
+        F.try_divide(decimal_total("GrossProfit") * 100, decimal_total("TotalSalesDollars")).alias("BandMargin"))
     out = complete_labels(agg, BAND_LABELS, "PriceSegment", "BandOrder",
                           zero_fill=["PackCount", "RevenueShare", "ProcurementShare", "ProfitShare"])
     return out.select("PriceSegment", "BandOrder", F.col("PackCount").cast("bigint"), "RevenueShare",
@@ -81,11 +82,11 @@ def markup_by_pack_size(packs: DataFrame) -> DataFrame:
     """Markup from summed prices per size class, plus the plain mean pack markup ('All')."""
     p = with_unit_prices(packs).withColumn("SizeSegment", size_segment())
     agg = p.groupBy("SizeSegment").agg(
-        round_even(F.try_divide(F.sum("AvgSalesPrice") - F.sum("AvgPurchasePrice"),
-                                F.sum("AvgPurchasePrice")) * 100, 1).alias("MarkupPct"))
+        round_even(F.try_divide(stable_sum("AvgSalesPrice") - stable_sum("AvgPurchasePrice"),
+                                stable_sum("AvgPurchasePrice")) * 100, 1).alias("MarkupPct"))
     sizes = complete_labels(agg, SIZE_LABELS, "SizeSegment", "SegmentOrder").select(
         "SizeSegment", "SegmentOrder", "MarkupPct")
-    overall = p.agg(round_even(F.avg("Markup_perc"), 1).alias("MarkupPct")).select(
+    overall = p.agg(round_even(stable_mean("Markup_perc"), 1).alias("MarkupPct")).select(
         F.lit("All").alias("SizeSegment"), F.lit(len(SIZE_LABELS) + 1).alias("SegmentOrder"), "MarkupPct")
     return sizes.unionByName(overall)
 
@@ -108,7 +109,7 @@ def order_size_unit_cost(orders: DataFrame) -> DataFrame:
     o = order_size(orders).filter(F.col("OrderSize").isNotNull())
     sums = o.groupBy("OrderSize").agg(
         F.count(F.lit(1)).alias("OrderCount"),
-        F.try_divide(F.sum(dbl("PurchaseDollars")), F.sum(dbl("PurchaseQuantity"))).alias("WeightedAvg"))
+        F.try_divide(decimal_total("PurchaseDollars"), decimal_total("PurchaseQuantity")).alias("WeightedAvg"))
     qs = interpolated_quantiles(o, "UnitCost", [0.5, 0.25, 0.75], ["Median", "P25", "P75"],
                                 partition_by=["OrderSize"])
     out = complete_labels(sums.join(qs, "OrderSize", "left"), ORDER_LABELS, "OrderSize", "SizeOrder",
@@ -137,7 +138,7 @@ def pricing_actions(actions: DataFrame) -> DataFrame:
 def pricing_action_summary(actions: DataFrame) -> DataFrame:
     """Pack count and unrounded revenue share per pricing action."""
     return actions.groupBy("PricingAction").agg(
-        F.count(F.lit(1)).cast("bigint").alias("PackCount"), F.sum("SalesContribution").alias("RevenueShare"))
+        F.count(F.lit(1)).cast("bigint").alias("PackCount"), stable_sum("SalesContribution").alias("RevenueShare"))
 
 
 def sku_band_frame(summary: DataFrame) -> DataFrame:
@@ -148,8 +149,8 @@ def sku_band_frame(summary: DataFrame) -> DataFrame:
 def price_band_benchmarks(sku_bands: DataFrame) -> DataFrame:
     """Cost per ml and gross margin of each SKU-level price band (four rows)."""
     agg = sku_bands.groupBy("PriceSegment").agg(
-        F.try_divide(F.sum(dbl("PurchasePrice")), F.sum(dbl("Volume_ml"))).alias("BandCostPerml"),
-        F.try_divide(F.sum(dbl("GrossProfit")) * 100, F.sum(dbl("TotalSalesDollars"))).alias("BandMargin"))
+        F.try_divide(decimal_total("PurchasePrice"), decimal_total("Volume_ml")).alias("BandCostPerml"),
+        F.try_divide(decimal_total("GrossProfit") * 100, decimal_total("TotalSalesDollars")).alias("BandMargin"))
     out = complete_labels(agg, BAND_LABELS, "PriceSegment", "BandOrder")
     return out.select("PriceSegment", "BandOrder", "BandCostPerml", "BandMargin")
 
@@ -177,13 +178,13 @@ def sku_benchmark_gaps(gaps: DataFrame) -> DataFrame:
 def vendor_weighted_gaps(gaps: DataFrame) -> DataFrame:
     """Per vendor name: volume-weighted cost gap, sales-weighted margin gap, sales and sales share."""
     g = gaps.filter(F.col("VendorName").isNotNull())
-    vol_w = dbl("TotalQuantityPurchased") * dbl("Volume_ml")
+    vol_w = F.col("TotalQuantityPurchased") * F.col("Volume_ml")
     sales_w = dbl("TotalSalesDollars")
     agg = g.groupBy("VendorName").agg(
-        F.try_divide(F.sum(F.when(F.col("CostGapPerc").isNotNull(), F.col("CostGapPerc") * vol_w)),
-                     F.sum(vol_w)).alias("Weighted_CostGap"),
-        F.try_divide(F.sum(F.when(F.col("MarginGap").isNotNull(), F.col("MarginGap") * sales_w)),
-                     F.sum(sales_w)).alias("Weighted_MarginGap"),
+        F.try_divide(stable_sum(F.when(F.col("CostGapPerc").isNotNull(), F.col("CostGapPerc") * dbl(vol_w))),
+                     decimal_total(vol_w)).alias("Weighted_CostGap"),
+        F.try_divide(stable_sum(F.when(F.col("MarginGap").isNotNull(), F.col("MarginGap") * sales_w)),
+                     decimal_total("TotalSalesDollars")).alias("Weighted_MarginGap"),
         F.sum("TotalSalesDollars").cast("decimal(20,2)").alias("TotalSales"))
     return with_shares(agg, {"SalesContribution": "TotalSales"})
 
@@ -207,4 +208,4 @@ def negotiation_actions(frame: DataFrame) -> DataFrame:
 
 def negotiation_summary(frame: DataFrame) -> DataFrame:
     return frame.groupBy("NegotiationAction").agg(
-        F.count(F.lit(1)).cast("bigint").alias("VendorCount"), F.sum("SalesContribution").alias("RevenueShare"))
+        F.count(F.lit(1)).cast("bigint").alias("VendorCount"), stable_sum("SalesContribution").alias("RevenueShare"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import dbl, r2, right_closed_bins
+from ..functions.expressions import dbl, decimal_mean, decimal_total, r2, right_closed_bins, stable_mean, stable_sum
 from ..operators.ranking import interpolated_quantiles, ordered_positions, top_k
 from ..operators.segments import quantile_segments
 from ..operators.shares import complete_labels, min_max_scaled, with_shares
@@ -25,9 +25,9 @@ def pack_summary(summary: DataFrame, opening: DataFrame) -> DataFrame:
     """Per pack: plain mean prices, yearly totals, rounded margin and sell-through, unrounded shares."""
     s = with_opening(summary, opening).filter(F.col("Description").isNotNull())
     p = s.groupBy(*PACK_KEY).agg(
-        F.avg(dbl("ActualPrice")).alias("AvgActualPrice"),
-        F.avg(dbl("PurchasePrice")).alias("AvgPurchasePrice"),
-        F.avg(dbl("SalesPrice")).alias("AvgSalesPrice"),
+        decimal_mean("ActualPrice").alias("AvgActualPrice"),
+        decimal_mean("PurchasePrice").alias("AvgPurchasePrice"),
+        decimal_mean("SalesPrice").alias("AvgSalesPrice"),
         F.sum("TotalQuantityPurchased").alias("TotalQuantityPurchased"),
         F.sum("TotalQuantitySold").alias("TotalQuantitySold"),
         F.sum("TotalPurchaseDollars").alias("TotalPurchaseDollars"),
@@ -62,13 +62,13 @@ def size_segment(volume_col: str = "Volume_ml") -> F.Column:
 
 def pack_size_performance(packs: DataFrame) -> DataFrame:
     """Per size class: pack count, rounded summed shares, class margin and the mean pack margin."""
-    mean_margin = packs.agg(F.avg("GrossProfitMargin")).scalar()
+    mean_margin = packs.agg(stable_mean("GrossProfitMargin")).scalar()
     agg = packs.withColumn("SizeSegment", size_segment()).groupBy("SizeSegment").agg(
         F.count(F.lit(1)).alias("PackCount"),
-        r2(F.sum("SalesContribution")).alias("SalesShare"),
-        r2(F.sum("PurchaseContribution")).alias("PurchaseShare"),
-        r2(F.sum("ProfitContribution")).alias("ProfitShare"),
-        F.try_divide(F.sum(dbl("GrossProfit")) * 100, F.sum(dbl("TotalSalesDollars"))).alias("SegmentMargin"))
+        r2(stable_sum("SalesContribution")).alias("SalesShare"),
+        r2(stable_sum("PurchaseContribution")).alias("PurchaseShare"),
+        r2(stable_sum("ProfitContribution")).alias("ProfitShare"),
+        F.try_divide(decimal_total("GrossProfit") * 100, decimal_total("TotalSalesDollars")).alias("SegmentMargin"))
     out = complete_labels(agg, SIZE_LABELS, "SizeSegment", "SegmentOrder",
                           zero_fill=["PackCount", "SalesShare", "PurchaseShare", "ProfitShare"])
     return out.select("SizeSegment", "SegmentOrder", F.col("PackCount").cast("bigint"), "SalesShare",
@@ -79,9 +79,9 @@ def name_volume_rank(packs: DataFrame) -> DataFrame:
     """Names ranked by units sold with summed shares, running sales share and percentile position."""
     names = packs.groupBy("Description").agg(
         F.sum("TotalQuantitySold").alias("TotalQuantitySold"),
-        F.sum("SalesContribution").alias("SalesContribution"),
-        F.sum("PurchaseContribution").alias("PurchaseContribution"),
-        F.sum("ProfitContribution").alias("ProfitContribution"))
+        stable_sum("SalesContribution").alias("SalesContribution"),
+        stable_sum("PurchaseContribution").alias("PurchaseContribution"),
+        stable_sum("ProfitContribution").alias("ProfitContribution"))
     ranked = ordered_positions(names, "TotalQuantitySold", descending=True, tiebreak=["Description"],
                                running=["SalesContribution"])
     return ranked.select(
@@ -96,9 +96,9 @@ def volume_bucket_shares(ranked: DataFrame) -> DataFrame:
     agg = ranked.withColumn("ProductBucket", right_closed_bins("PercRank", BUCKET_EDGES, BUCKET_LABELS)) \
         .groupBy("ProductBucket").agg(
             F.count(F.lit(1)).alias("NameCount"),
-            r2(F.sum("SalesContribution")).alias("RevenueShare"),
-            r2(F.sum("PurchaseContribution")).alias("ProcurementShare"),
-            r2(F.sum("ProfitContribution")).alias("ProfitShare"))
+            r2(stable_sum("SalesContribution")).alias("RevenueShare"),
+            r2(stable_sum("PurchaseContribution")).alias("ProcurementShare"),
+            r2(stable_sum("ProfitContribution")).alias("ProfitShare"))
     out = complete_labels(agg, BUCKET_LABELS, "ProductBucket", "BucketOrder",
                           zero_fill=["NameCount", "RevenueShare", "ProcurementShare", "ProfitShare"])
     return out.select("ProductBucket", "BucketOrder", F.col("NameCount").cast("bigint"), "RevenueShare",
@@ -134,7 +134,7 @@ def procurement_allocation(allocation: DataFrame) -> DataFrame:
 def allocation_class_shares(allocation: DataFrame) -> DataFrame:
     """Pack count and rounded purchase share per allocation segment (three rows)."""
     agg = allocation.groupBy("AllocationSegment").agg(
-        F.count(F.lit(1)).alias("PackCount"), r2(F.sum("PurchaseContribution")).alias("ProcurementShare"))
+        F.count(F.lit(1)).alias("PackCount"), r2(stable_sum("PurchaseContribution")).alias("ProcurementShare"))
     out = complete_labels(agg, ALLOCATION_LABELS, "AllocationSegment", "SegmentOrder",
                           zero_fill=["PackCount", "ProcurementShare"])
     return out.select("AllocationSegment", "SegmentOrder", F.col("PackCount").cast("bigint"),

@@ -105,11 +105,11 @@ vendor_summary AS (
     round_even(CAST(TotalQuantitySold AS DOUBLE)
       / nullif(CAST(TotalQuantityPurchased + BeginningInv AS DOUBLE), 0) * 100, 0) / 100 AS SellThroughRatio,
     round_even(CAST(TotalSalesDollars AS DOUBLE) * 100
-      / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)) OVER (), 0) * 100, 0) / 100 AS SalesSharePct,
+      / nullif(CAST(sum(TotalSalesDollars) OVER () AS DOUBLE), 0) * 100, 0) / 100 AS SalesSharePct,
     round_even(CAST(TotalPurchaseDollars AS DOUBLE) * 100
-      / nullif(sum(CAST(TotalPurchaseDollars AS DOUBLE)) OVER (), 0) * 100, 0) / 100 AS PurchaseSharePct,
+      / nullif(CAST(sum(TotalPurchaseDollars) OVER () AS DOUBLE), 0) * 100, 0) / 100 AS PurchaseSharePct,
     round_even(CAST(GrossProfit AS DOUBLE) * 100
-      / nullif(sum(CAST(GrossProfit AS DOUBLE)) OVER (), 0) * 100, 0) / 100 AS ProfitSharePct
+      / nullif(CAST(sum(GrossProfit) OVER () AS DOUBLE), 0) * 100, 0) / 100 AS ProfitSharePct
   FROM v)"""
 
 _PACK_CTE = r"""
@@ -119,9 +119,9 @@ pack_summary AS (
     FROM product_summary ps LEFT JOIN opening o USING (ProductId) WHERE ps.Description IS NOT NULL),
   p AS (
     SELECT Description, Volume_ml,
-           avg(CAST(ActualPrice AS DOUBLE)) AS AvgActualPrice,
-           avg(CAST(PurchasePrice AS DOUBLE)) AS AvgPurchasePrice,
-           avg(CAST(SalesPrice AS DOUBLE)) AS AvgSalesPrice,
+           (CAST(sum(ActualPrice) AS DOUBLE) / count(ActualPrice)) AS AvgActualPrice,
+           (CAST(sum(PurchasePrice) AS DOUBLE) / count(PurchasePrice)) AS AvgPurchasePrice,
+           (CAST(sum(SalesPrice) AS DOUBLE) / count(SalesPrice)) AS AvgSalesPrice,
            CAST(sum(TotalQuantityPurchased) AS BIGINT) AS TotalQuantityPurchased,
            CAST(sum(TotalQuantitySold) AS BIGINT) AS TotalQuantitySold,
            CAST(sum(TotalPurchaseDollars) AS DECIMAL(20,2)) AS TotalPurchaseDollars,
@@ -134,11 +134,11 @@ pack_summary AS (
       AS GrossProfitMargin,
     round_even(CAST(TotalQuantitySold AS DOUBLE)
       / nullif(CAST(TotalQuantityPurchased + BeginningInv AS DOUBLE), 0) * 100, 0) / 100 AS SellThroughRatio,
-    CAST(TotalSalesDollars AS DOUBLE) * 100 / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)) OVER (), 0)
+    CAST(TotalSalesDollars AS DOUBLE) * 100 / nullif(CAST(sum(TotalSalesDollars) OVER () AS DOUBLE), 0)
       AS SalesContribution,
-    CAST(TotalPurchaseDollars AS DOUBLE) * 100 / nullif(sum(CAST(TotalPurchaseDollars AS DOUBLE)) OVER (), 0)
+    CAST(TotalPurchaseDollars AS DOUBLE) * 100 / nullif(CAST(sum(TotalPurchaseDollars) OVER () AS DOUBLE), 0)
       AS PurchaseContribution,
-    CAST(GrossProfit AS DOUBLE) * 100 / nullif(sum(CAST(GrossProfit AS DOUBLE)) OVER (), 0) AS ProfitContribution
+    CAST(GrossProfit AS DOUBLE) * 100 / nullif(CAST(sum(GrossProfit) OVER () AS DOUBLE), 0) AS ProfitContribution
   FROM p)"""
 
 
@@ -174,11 +174,11 @@ MONTHLY_INVENTORY_TREND_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE) +
 SELECT month_startdate,
        CAST(sum(PurchaseQuantity) AS BIGINT) AS TotalPurchaseQty,
        CAST(sum(SalesQuantity) AS BIGINT) AS TotalSalesQty,
-       sum(Revenue) AS TotalRevenue,
-       sum(AvgInventoryValue) AS AvgInventoryValue,
-       sum(COGS) / nullif(sum(AvgInventoryValue), 0) AS InventoryTurnover,
-       sum(AvgInventoryValue) * 30 / nullif(sum(COGS), 0) AS DOI,
-       sum(AvgInventoryValue) / nullif(sum(SalesQuantity * CAST(SalesPrice AS DOUBLE)), 0) AS StockToSales,
+       CAST(sum(CAST(Revenue AS DECIMAL(38,9))) AS DOUBLE) AS TotalRevenue,
+       CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) AS AvgInventoryValue,
+       CAST(sum(CAST(COGS AS DECIMAL(38,9))) AS DOUBLE) / nullif(CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE), 0) AS InventoryTurnover,
+       CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) * 30 / nullif(CAST(sum(CAST(COGS AS DECIMAL(38,9))) AS DOUBLE), 0) AS DOI,
+       CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) / nullif(CAST(sum(CAST(SalesQuantity * CAST(SalesPrice AS DOUBLE) AS DECIMAL(38,9))) AS DOUBLE), 0) AS StockToSales,
        CAST(count(DISTINCT CASE WHEN OpeningStock > 0 AND SalesQuantity = 0 THEN ProductId END) AS DOUBLE) * 100
          / nullif(count(DISTINCT CASE WHEN OpeningStock > 0 THEN ProductId END), 0) AS InactiveInvPct,
        strftime(month_startdate, '%b') AS MonthName
@@ -194,8 +194,8 @@ PRODUCT_GMROI_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE) + r"""
 SELECT ProductId, GrossProfit, AvgInventoryValue, GMROI,
        CASE WHEN GMROI >= 3 THEN 'High Return' WHEN GMROI >= 1 THEN 'Moderate Return'
             WHEN GMROI >= 0 THEN 'Low Return' ELSE 'Negative Return' END AS ROI_Category
-FROM (SELECT ProductId, sum(Revenue - COGS) AS GrossProfit, avg(AvgInventoryValue) AS AvgInventoryValue,
-             CASE WHEN avg(AvgInventoryValue) <> 0 THEN sum(Revenue - COGS) / avg(AvgInventoryValue) ELSE 0 END
+FROM (SELECT ProductId, CAST(sum(CAST(Revenue - COGS AS DECIMAL(38,9))) AS DOUBLE) AS GrossProfit, (CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) / count(AvgInventoryValue)) AS AvgInventoryValue,
+             CASE WHEN (CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) / count(AvgInventoryValue)) <> 0 THEN CAST(sum(CAST(Revenue - COGS AS DECIMAL(38,9))) AS DOUBLE) / (CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) / count(AvgInventoryValue)) ELSE 0 END
                AS GMROI
       FROM valuation GROUP BY ProductId)"""
 
@@ -267,8 +267,8 @@ sku_bands AS (
 _BENCHMARK_CTE = r"""
 benchmarks AS (
   SELECT PriceSegment,
-         sum(CAST(PurchasePrice AS DOUBLE)) / nullif(sum(CAST(Volume_ml AS DOUBLE)), 0) AS BandCostPerml,
-         sum(CAST(GrossProfit AS DOUBLE)) * 100 / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)), 0) AS BandMargin
+         CAST(sum(PurchasePrice) AS DOUBLE) / nullif(CAST(sum(Volume_ml) AS DOUBLE), 0) AS BandCostPerml,
+         CAST(sum(GrossProfit) AS DOUBLE) * 100 / nullif(CAST(sum(TotalSalesDollars) AS DOUBLE), 0) AS BandMargin
   FROM sku_bands GROUP BY PriceSegment)"""
 
 _GAPS_CTE = r"""
@@ -283,15 +283,14 @@ _WEIGHTED_CTE = r"""
 weighted AS (
   WITH w AS (
     SELECT VendorName,
-           sum(CASE WHEN CostGapPerc IS NOT NULL
-                    THEN CostGapPerc * CAST(TotalQuantityPurchased AS DOUBLE) * CAST(Volume_ml AS DOUBLE) END)
-             / nullif(sum(CAST(TotalQuantityPurchased AS DOUBLE) * CAST(Volume_ml AS DOUBLE)), 0)
+           CAST(sum(CAST(CASE WHEN CostGapPerc IS NOT NULL THEN CostGapPerc * CAST(TotalQuantityPurchased * Volume_ml AS DOUBLE) END AS DECIMAL(38,9))) AS DOUBLE)
+             / nullif(CAST(sum(TotalQuantityPurchased * Volume_ml) AS DOUBLE), 0)
              AS Weighted_CostGap,
-           sum(CASE WHEN MarginGap IS NOT NULL THEN MarginGap * CAST(TotalSalesDollars AS DOUBLE) END)
-             / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)), 0) AS Weighted_MarginGap,
+           CAST(sum(CAST(CASE WHEN MarginGap IS NOT NULL THEN MarginGap * CAST(TotalSalesDollars AS DOUBLE) END AS DECIMAL(38,9))) AS DOUBLE)
+             / nullif(CAST(sum(TotalSalesDollars) AS DOUBLE), 0) AS Weighted_MarginGap,
            CAST(sum(TotalSalesDollars) AS DECIMAL(20,2)) AS TotalSales
     FROM gaps WHERE VendorName IS NOT NULL GROUP BY VendorName)
-  SELECT *, CAST(TotalSales AS DOUBLE) * 100 / nullif(sum(CAST(TotalSales AS DOUBLE)) OVER (), 0)
+  SELECT *, CAST(TotalSales AS DOUBLE) * 100 / nullif(CAST(sum(TotalSales) OVER () AS DOUBLE), 0)
               AS SalesContribution
   FROM w)"""
 
@@ -303,21 +302,21 @@ SELECT ProductId, month_startdate, CAST(OpeningStock AS BIGINT) AS OpeningStock,
 FROM valuation"""
 
 INVENTORY_KPIS_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE) + r""",
-streak AS (
-  SELECT ProductId, 12 - coalesce(max(CASE WHEN NOT (OpeningStock > 5 AND SalesQuantity <= 5)
-                                      THEN month(month_startdate) END), 0) AS UnsoldMonths
-  FROM valuation GROUP BY ProductId),
-k AS (
-  SELECT sum(COGS) AS COGS,
-         sum(SalesQuantity) AS sold, sum(PurchaseQuantity) AS bought,
+per AS (
+  SELECT ProductId,
+         12 - coalesce(max(CASE WHEN NOT (OpeningStock > 5 AND SalesQuantity <= 5)
+                                THEN month(month_startdate) END), 0) AS UnsoldMonths,
          sum(CASE WHEN month(month_startdate) = 1 THEN OpeningStock END) AS jan,
-         (sum(CASE WHEN month(month_startdate) = 1 THEN OpeningStock * CAST(PurchasePrice AS DOUBLE) END)
-          + sum(CASE WHEN month(month_startdate) = 12 THEN ClosingStock * CAST(PurchasePrice AS DOUBLE) END)) / 2
-           AS B,
-         sum(CASE WHEN month(month_startdate) = 12 AND UnsoldMonths > 3 THEN AvgInventoryValue END) AS dead,
-         sum(AvgInventoryValue) AS aiv
-  FROM valuation JOIN streak USING (ProductId))
-SELECT (SELECT sum(CAST(TotalSalesDollars AS DOUBLE)) FROM product_summary) AS Revenue,
+         CAST(sum(CAST(CASE WHEN month(month_startdate) = 1 THEN OpeningStock * CAST(PurchasePrice AS DOUBLE) END AS DECIMAL(38,9))) AS DOUBLE) AS jv,
+         CAST(sum(CAST(CASE WHEN month(month_startdate) = 12 THEN ClosingStock * CAST(PurchasePrice AS DOUBLE) END AS DECIMAL(38,9))) AS DOUBLE) AS dv,
+         CAST(sum(CAST(CASE WHEN month(month_startdate) = 12 THEN AvgInventoryValue END AS DECIMAL(38,9))) AS DOUBLE) AS dec_aiv,
+         sum(SalesQuantity) AS sold, sum(PurchaseQuantity) AS bought, CAST(sum(CAST(COGS AS DECIMAL(38,9))) AS DOUBLE) AS cogs,
+         CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) AS aiv
+  FROM valuation GROUP BY ProductId),
+k AS (SELECT CAST(sum(CAST(cogs AS DECIMAL(38,9))) AS DOUBLE) AS COGS, sum(sold) AS sold, sum(bought) AS bought, sum(jan) AS jan,
+             (CAST(sum(CAST(jv AS DECIMAL(38,9))) AS DOUBLE) + CAST(sum(CAST(dv AS DECIMAL(38,9))) AS DOUBLE)) / 2 AS B,
+             CAST(sum(CAST(CASE WHEN UnsoldMonths > 3 THEN dec_aiv END AS DECIMAL(38,9))) AS DOUBLE) AS dead, CAST(sum(CAST(aiv AS DECIMAL(38,9))) AS DOUBLE) AS aiv FROM per)
+SELECT (SELECT CAST(sum(TotalSalesDollars) AS DOUBLE) FROM product_summary) AS Revenue,
        COGS,
        CAST(sold AS DOUBLE) * 100 / nullif(CAST(jan + bought AS DOUBLE), 0) AS SellThroughPct,
        B AS TwoPointAvgInventoryValue,
@@ -329,30 +328,30 @@ FROM k"""
 
 NAME_VOLUME_RANK_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r""",
 names AS (
-  SELECT Description, sum(TotalQuantitySold) AS q, sum(SalesContribution) AS sc,
-         sum(PurchaseContribution) AS pc, sum(ProfitContribution) AS prc
+  SELECT Description, sum(TotalQuantitySold) AS q, CAST(sum(CAST(SalesContribution AS DECIMAL(38,9))) AS DOUBLE) AS sc,
+         CAST(sum(CAST(PurchaseContribution AS DECIMAL(38,9))) AS DOUBLE) AS pc, CAST(sum(CAST(ProfitContribution AS DECIMAL(38,9))) AS DOUBLE) AS prc
   FROM pack_summary GROUP BY Description)
 SELECT Description, CAST(q AS BIGINT) AS TotalQuantitySold, sc AS SalesContribution,
        pc AS PurchaseContribution, prc AS ProfitContribution,
        CAST(row_number() OVER w AS BIGINT) AS Position,
-       sum(sc) OVER (ORDER BY q DESC, Description ROWS UNBOUNDED PRECEDING) AS SalesContributionCum,
+       CAST(sum(CAST(sc AS DECIMAL(38,9))) OVER (ORDER BY q DESC, Description ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS SalesContributionCum,
        CAST(row_number() OVER w AS DOUBLE) * 100 / count(*) OVER () AS PercRank
 FROM names WINDOW w AS (ORDER BY q DESC, Description)"""
 
 _LORENZ = r"""
 lorenz AS (
   WITH per AS (
-    SELECT ProductId, sum(AvgInventoryValue) AS v FROM valuation WHERE SalesQuantity > 0
-    GROUP BY ProductId HAVING sum(AvgInventoryValue) > 0)
+    SELECT ProductId, CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) AS v FROM valuation WHERE SalesQuantity > 0
+    GROUP BY ProductId HAVING CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) > 0)
   SELECT ProductId, v AS InventoryValue, CAST(row_number() OVER w AS BIGINT) AS Rank,
          CAST(row_number() OVER w AS DOUBLE) / count(*) OVER () AS RankShare,
-         sum(v) OVER (ORDER BY v, ProductId ROWS UNBOUNDED PRECEDING) / sum(v) OVER () AS CumValueShare
+         CAST(sum(CAST(v AS DECIMAL(38,9))) OVER (ORDER BY v, ProductId ROWS UNBOUNDED PRECEDING) AS DOUBLE) / CAST(sum(CAST(v AS DECIMAL(38,9))) OVER () AS DOUBLE) AS CumValueShare
   FROM per WINDOW w AS (ORDER BY v, ProductId))"""
 
 INVENTORY_LORENZ_CURVE_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE, _LORENZ) + "SELECT * FROM lorenz"
 
 INVENTORY_GINI_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE, _LORENZ) + r"""
-SELECT round_even((2 * sum(Rank * InventoryValue) / (count(*) * sum(InventoryValue))
+SELECT round_even((2 * CAST(sum(CAST(Rank * InventoryValue AS DECIMAL(38,9))) AS DOUBLE) / (count(*) * CAST(sum(CAST(InventoryValue AS DECIMAL(38,9))) AS DOUBLE))
                    - (count(*) + 1.0) / count(*)) * 1000, 0) / 1000 AS Gini,
        CAST(count(*) AS BIGINT) AS SkuCount
 FROM lorenz"""
@@ -381,8 +380,8 @@ mm AS (SELECT min(s) AS s0, max(s) AS s1, min(g) AS g0, max(g) AS g1, min(t) AS
               min(u) AS u0, max(u) AS u1 FROM v),
 scored AS (
   SELECT VendorNumber, VendorName, u AS UnsoldValue,
-         0.3 * (s - s0) / nullif(s1 - s0, 0) + 0.3 * (g - g0) / nullif(g1 - g0, 0)
-         + 0.2 * (t - t0) / nullif(t1 - t0, 0) + 0.2 * (1 - (u - u0) / nullif(u1 - u0, 0)) AS VEI
+         0.3 * ((s - s0) / nullif(s1 - s0, 0)) + 0.3 * ((g - g0) / nullif(g1 - g0, 0))
+         + 0.2 * ((t - t0) / nullif(t1 - t0, 0)) + 0.2 * (1 - (u - u0) / nullif(u1 - u0, 0)) AS VEI
   FROM v, mm),
 e AS (SELECT quantile_cont(VEI, 0.3) AS e30, quantile_cont(VEI, 0.7) AS e70 FROM scored)
 SELECT VendorNumber, VendorName, UnsoldValue, VEI,
@@ -398,8 +397,8 @@ p AS (
 mm AS (SELECT min(t) AS t0, max(t) AS t1, min(g) AS g0, max(g) AS g1, min(c) AS c0, max(c) AS c1 FROM p),
 scored AS (
   SELECT Description, Volume_ml, c AS CapitalEfficiency,
-         0.4 * (t - t0) / nullif(t1 - t0, 0) + 0.3 * (g - g0) / nullif(g1 - g0, 0)
-         + 0.3 * (c - c0) / nullif(c1 - c0, 0) AS AllocationScore
+         0.4 * ((t - t0) / nullif(t1 - t0, 0)) + 0.3 * ((g - g0) / nullif(g1 - g0, 0))
+         + 0.3 * ((c - c0) / nullif(c1 - c0, 0)) AS AllocationScore
   FROM p, mm),
 e AS (SELECT quantile_cont(AllocationScore, 0.3) AS e30, quantile_cont(AllocationScore, 0.8) AS e80 FROM scored)
 SELECT Description, Volume_ml, CapitalEfficiency, AllocationScore,
@@ -429,7 +428,7 @@ FROM weighted"""
 
 ORDER_SIZE_UNIT_COST_SQL = r"""
 WITH o AS (
-  SELECT PONumber, sum(Quantity) AS q, CAST(sum(Dollars) AS DOUBLE) AS d,
+  SELECT PONumber, sum(Quantity) AS q, sum(Dollars) AS d,
          CAST(sum(Dollars) AS DOUBLE) / nullif(CAST(sum(Quantity) AS DOUBLE), 0) AS uc
   FROM purchases GROUP BY PONumber),
 b AS (
@@ -438,7 +437,7 @@ b AS (
                  WHEN q > 20000 THEN 'Bulk' END AS OrderSize
   FROM o),
 a AS (
-  SELECT OrderSize, count(*) AS n, sum(d) / nullif(CAST(sum(q) AS DOUBLE), 0) AS WeightedAvg,
+  SELECT OrderSize, count(*) AS n, CAST(sum(d) AS DOUBLE) / nullif(CAST(sum(q) AS DOUBLE), 0) AS WeightedAvg,
          quantile_cont(uc, 0.5) AS Median, quantile_cont(uc, 0.25) AS P25, quantile_cont(uc, 0.75) AS P75
   FROM b WHERE OrderSize IS NOT NULL GROUP BY OrderSize)
 SELECT l.OrderSize, CAST(l.SizeOrder AS INTEGER) AS SizeOrder, CAST(coalesce(a.n, 0) AS BIGINT) AS OrderCount,
@@ -454,9 +453,9 @@ sku_stats AS (
                                 THEN month(month_startdate) END), 0) AS UnsoldMonths,
          max(CASE WHEN month(month_startdate) = 12 THEN ClosingStock END) AS DecClosingStock,
          max(CASE WHEN month(month_startdate) = 12 THEN PurchasePrice END) AS DecPurchasePrice,
-         sum(CASE WHEN month(month_startdate) = 12 THEN AvgInventoryValue END) AS DecAvgInventoryValue,
-         sum(SalesQuantity) AS TotalSalesQty, sum(Revenue) AS TotalRevenue, sum(Revenue - COGS) AS GrossProfit,
-         avg(AvgInventoryValue) AS AvgInventoryValue
+         CAST(sum(CAST(CASE WHEN month(month_startdate) = 12 THEN AvgInventoryValue END AS DECIMAL(38,9))) AS DOUBLE) AS DecAvgInventoryValue,
+         sum(SalesQuantity) AS TotalSalesQty, CAST(sum(CAST(Revenue AS DECIMAL(38,9))) AS DOUBLE) AS TotalRevenue, CAST(sum(CAST(Revenue - COGS AS DECIMAL(38,9))) AS DOUBLE) AS GrossProfit,
+         (CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) / count(AvgInventoryValue)) AS AvgInventoryValue
   FROM valuation GROUP BY ProductId)"""
 
 _INV = (_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE, _SKU_STATS_CTE)
@@ -481,9 +480,9 @@ FROM sku_stats WHERE UnsoldMonths > 3"""
 
 GMROI_CAPITAL_ALLOCATION_SQL = _with(*_INV, _GMROI_CTE) + r"""
 SELECT l.c AS ROI_Category, CAST(l.o AS INTEGER) AS LabelOrder, a.v AS InventoryValue,
-       a.v * 100 / nullif((SELECT sum(AvgInventoryValue) FROM gmroi), 0) AS CapitalPct
+       a.v * 100 / nullif((SELECT CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) FROM gmroi), 0) AS CapitalPct
 FROM (VALUES ('High Return', 1), ('Moderate Return', 2), ('Low Return', 3), ('Negative Return', 4)) l(c, o)
-LEFT JOIN (SELECT """ + _CLASS_CASE + r""" AS c, sum(AvgInventoryValue) AS v FROM gmroi GROUP BY 1) a USING (c)"""
+LEFT JOIN (SELECT """ + _CLASS_CASE + r""" AS c, CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) AS v FROM gmroi GROUP BY 1) a USING (c)"""
 
 PRODUCT_VELOCITY_SQL = _with(*_INV) + r"""
 SELECT ProductId, CAST(TotalSalesQty AS BIGINT) AS TotalSalesQty, TotalRevenue, AvgInventoryValue,
@@ -492,13 +491,13 @@ FROM sku_stats"""
 
 VELOCITY_CLASS_SHARES_SQL = _with(*_INV) + r""",
 a AS (
-  SELECT """ + _VELOCITY_CASE + r""" AS VelocitySegment, count(*) AS ProductCount, sum(TotalRevenue) AS Revenue,
-         sum(AvgInventoryValue) AS InventoryValue
+  SELECT """ + _VELOCITY_CASE + r""" AS VelocitySegment, count(*) AS ProductCount, CAST(sum(CAST(TotalRevenue AS DECIMAL(38,9))) AS DOUBLE) AS Revenue,
+         CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) AS InventoryValue
   FROM sku_stats GROUP BY 1 HAVING VelocitySegment IS NOT NULL)
 SELECT VelocitySegment, CAST(ProductCount AS BIGINT) AS ProductCount, Revenue, InventoryValue,
        ProductCount * 100.0 / nullif(sum(ProductCount) OVER (), 0) AS ProductShare,
-       Revenue * 100 / nullif(sum(Revenue) OVER (), 0) AS RevenueShare,
-       InventoryValue * 100 / nullif(sum(InventoryValue) OVER (), 0) AS InventoryShare,
+       Revenue * 100 / nullif(CAST(sum(CAST(Revenue AS DECIMAL(38,9))) OVER () AS DOUBLE), 0) AS RevenueShare,
+       InventoryValue * 100 / nullif(CAST(sum(CAST(InventoryValue AS DECIMAL(38,9))) OVER () AS DOUBLE), 0) AS InventoryShare,
        CAST(row_number() OVER (ORDER BY Revenue DESC, VelocitySegment) AS INTEGER) AS RevenueRank
 FROM a"""
 
@@ -513,7 +512,7 @@ INVENTORY_TOP_SHARE_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE, _LORE
 SELECT (1 - min(CASE WHEN RankShare >= 0.8 THEN CumValueShare END)) * 100 AS TopSharePct FROM lorenz"""
 
 INVENTORY_VOLATILITY_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE, _VALUATION_CTE) + r""",
-t AS (SELECT month_startdate, sum(AvgInventoryValue) AS v FROM valuation GROUP BY month_startdate),
+t AS (SELECT month_startdate, CAST(sum(CAST(AvgInventoryValue AS DECIMAL(38,9))) AS DOUBLE) AS v FROM valuation GROUP BY month_startdate),
 w AS (SELECT month_startdate, v, stddev_samp(v) OVER k AS sd, count(*) OVER k AS c
       FROM t WINDOW k AS (ORDER BY month_startdate ROWS 2 PRECEDING))
 SELECT month_startdate, v AS AvgInventoryValue, sd AS RollingStd, sd / nullif(v, 0) AS CV FROM w WHERE c = 3"""
@@ -523,13 +522,13 @@ n AS (SELECT count(DISTINCT VendorName) // 5 AS n FROM product_summary)"""
 
 VENDOR_SALES_CONCENTRATION_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE, _VENDOR_RANKED) + r"""
 SELECT CAST((SELECT n FROM n) AS BIGINT) AS TopVendorCount,
-       coalesce(round_even(sum(SalesSharePct) * 100, 0) / 100, 0.0) AS TopSharePct
+       coalesce(round_even(CAST(sum(CAST(SalesSharePct AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100, 0.0) AS TopSharePct
 FROM (SELECT SalesSharePct, row_number() OVER (ORDER BY SalesSharePct DESC NULLS LAST, VendorNumber, VendorName)
       AS r FROM vendor_summary) WHERE r <= (SELECT n FROM n)"""
 
 VENDOR_PROFIT_PARETO_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE, _VENDOR_RANKED) + r"""
 SELECT CAST(r AS INTEGER) AS Rank, VendorNumber, VendorName, ProfitSharePct, c AS CumProfitSharePct
-FROM (SELECT *, row_number() OVER w AS r, sum(ProfitSharePct) OVER (w ROWS UNBOUNDED PRECEDING) AS c
+FROM (SELECT *, row_number() OVER w AS r, CAST(sum(CAST(ProfitSharePct AS DECIMAL(38,9))) OVER (w ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS c
       FROM vendor_summary WINDOW w AS (ORDER BY ProfitSharePct DESC NULLS LAST, VendorNumber, VendorName))
 WHERE r <= (SELECT n FROM n)"""
 
@@ -540,7 +539,7 @@ top AS (
         FROM vendor_summary) WHERE r <= 10)
 SELECT * FROM top
 UNION ALL
-SELECT CAST(count(*) + 1 AS INTEGER), CAST(NULL AS BIGINT), 'Other Vendors', 100 - sum(PurchaseSharePct) FROM top"""
+SELECT CAST(count(*) + 1 AS INTEGER), CAST(NULL AS BIGINT), 'Other Vendors', 100 - CAST(sum(CAST(PurchaseSharePct AS DECIMAL(38,9))) AS DOUBLE) FROM top"""
 
 VENDOR_EXPANSION_TARGETS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE) + r"""
 SELECT VendorNumber, VendorName, TotalPurchaseDollars, GrossProfitMargin, SellThroughRatio
@@ -577,13 +576,13 @@ _SIZE_CASE = r"""CASE WHEN Volume_ml > 2000 THEN 'Bulk' WHEN Volume_ml > 750 THE
 PACK_SIZE_PERFORMANCE_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r"""
 SELECT l.s AS SizeSegment, CAST(l.o AS INTEGER) AS SegmentOrder, CAST(coalesce(a.c, 0) AS BIGINT) AS PackCount,
        coalesce(a.ss, 0.0) AS SalesShare, coalesce(a.ps, 0.0) AS PurchaseShare, coalesce(a.pr, 0.0) AS ProfitShare,
-       a.m AS SegmentMargin, (SELECT avg(GrossProfitMargin) FROM pack_summary) AS MeanPackMargin
+       a.m AS SegmentMargin, (SELECT (CAST(sum(CAST(GrossProfitMargin AS DECIMAL(38,9))) AS DOUBLE) / count(GrossProfitMargin)) FROM pack_summary) AS MeanPackMargin
 FROM (VALUES ('Small', 1), ('Standard', 2), ('Large', 3), ('Bulk', 4)) l(s, o)
 LEFT JOIN (SELECT """ + _SIZE_CASE + r""" AS s, count(*) AS c,
-                  round_even(sum(SalesContribution) * 100, 0) / 100 AS ss,
-                  round_even(sum(PurchaseContribution) * 100, 0) / 100 AS ps,
-                  round_even(sum(ProfitContribution) * 100, 0) / 100 AS pr,
-                  sum(CAST(GrossProfit AS DOUBLE)) * 100 / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)), 0) AS m
+                  round_even(CAST(sum(CAST(SalesContribution AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS ss,
+                  round_even(CAST(sum(CAST(PurchaseContribution AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS ps,
+                  round_even(CAST(sum(CAST(ProfitContribution AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS pr,
+                  CAST(sum(GrossProfit) AS DOUBLE) * 100 / nullif(CAST(sum(TotalSalesDollars) AS DOUBLE), 0) AS m
            FROM pack_summary GROUP BY 1) a USING (s)"""
 
 PACK_UNIT_PRICES_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r"""
@@ -603,7 +602,7 @@ SELECT Description, Volume_ml, SellThroughRatio, Markup_perc, PricingAction FROM
 
 PRICING_ACTION_SUMMARY_SQL = PRICING_ACTIONS_SQL.replace(
     "SELECT Description, Volume_ml, SellThroughRatio, Markup_perc, PricingAction FROM a",
-    "SELECT PricingAction, CAST(count(*) AS BIGINT) AS PackCount, sum(SalesContribution) AS RevenueShare "
+    "SELECT PricingAction, CAST(count(*) AS BIGINT) AS PackCount, CAST(sum(CAST(SalesContribution AS DECIMAL(38,9))) AS DOUBLE) AS RevenueShare "
     "FROM a GROUP BY PricingAction")
 
 REGULAR_PRICE_PACKS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r"""
@@ -612,7 +611,7 @@ WHERE AvgPurchasePrice < (SELECT quantile_cont(CAST(PurchasePrice AS DOUBLE), 0.
 
 NEGOTIATION_SUMMARY_SQL = NEGOTIATION_ACTIONS_SQL.replace(
     "SELECT VendorName, Weighted_CostGap, Weighted_MarginGap,\n       CASE",
-    "SELECT NegotiationAction, CAST(count(*) AS BIGINT) AS VendorCount, sum(SalesContribution) AS RevenueShare "
+    "SELECT NegotiationAction, CAST(count(*) AS BIGINT) AS VendorCount, CAST(sum(CAST(SalesContribution AS DECIMAL(38,9))) AS DOUBLE) AS RevenueShare "
     "FROM (SELECT SalesContribution,\n       CASE").replace(
     "END AS NegotiationAction\nFROM weighted", "END AS NegotiationAction\nFROM weighted) GROUP BY NegotiationAction")
 
@@ -620,9 +619,9 @@ PRICE_BY_SIZE_CLASS_SQL = _with(_SUMMARY_CTE) + r"""
 SELECT l.s AS SizeSegment, a.ap AS AvgActualPrice, a.pp AS AvgPurchasePrice, a.sp AS AvgSalesPrice
 FROM (VALUES ('Regular (<5L)', 1), ('Bulk (>5L)', 2)) l(s, o)
 LEFT JOIN (SELECT CASE WHEN Volume_ml > 5000 THEN 'Bulk (>5L)' WHEN Volume_ml > 0 THEN 'Regular (<5L)' END AS s,
-                  round_even(avg(CAST(ActualPrice AS DOUBLE)) * 100, 0) / 100 AS ap,
-                  round_even(avg(CAST(PurchasePrice AS DOUBLE)) * 100, 0) / 100 AS pp,
-                  round_even(avg(CAST(SalesPrice AS DOUBLE)) * 100, 0) / 100 AS sp
+                  round_even((CAST(sum(ActualPrice) AS DOUBLE) / count(ActualPrice)) * 100, 0) / 100 AS ap,
+                  round_even((CAST(sum(PurchasePrice) AS DOUBLE) / count(PurchasePrice)) * 100, 0) / 100 AS pp,
+                  round_even((CAST(sum(SalesPrice) AS DOUBLE) / count(SalesPrice)) * 100, 0) / 100 AS sp
            FROM product_summary GROUP BY 1) a USING (s)"""
 
 PREMIUM_PRODUCT_SQL = _with(_SUMMARY_CTE) + r"""
@@ -650,8 +649,8 @@ priority AS (
                 min(u) AS u0, max(u) AS u1 FROM v),
   scored AS (
     SELECT VendorNumber, VendorName,
-           0.3 * (s - s0) / nullif(s1 - s0, 0) + 0.3 * (g - g0) / nullif(g1 - g0, 0)
-           + 0.2 * (t - t0) / nullif(t1 - t0, 0) + 0.2 * (1 - (u - u0) / nullif(u1 - u0, 0)) AS VEI
+           0.3 * ((s - s0) / nullif(s1 - s0, 0)) + 0.3 * ((g - g0) / nullif(g1 - g0, 0))
+           + 0.2 * ((t - t0) / nullif(t1 - t0, 0)) + 0.2 * (1 - (u - u0) / nullif(u1 - u0, 0)) AS VEI
     FROM v, mm),
   e AS (SELECT quantile_cont(VEI, 0.3) AS e30, quantile_cont(VEI, 0.7) AS e70 FROM scored)
   SELECT VendorNumber, VendorName,
@@ -663,15 +662,15 @@ VENDOR_SEGMENT_SHARES_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _VENDOR_CTE, _PRIO
 SELECT l.p AS PrioritySegment, CAST(l.o AS INTEGER) AS SegmentOrder, CAST(coalesce(a.c, 0) AS BIGINT) AS VendorCount,
        coalesce(a.ss, 0.0) AS SalesShare, coalesce(a.ps, 0.0) AS PurchaseShare, coalesce(a.pr, 0.0) AS ProfitShare
 FROM (VALUES ('At-Risk', 1), ('Optimize', 2), ('Strategic', 3)) l(p, o)
-LEFT JOIN (SELECT PrioritySegment AS p, count(*) AS c, sum(SalesSharePct) AS ss, sum(PurchaseSharePct) AS ps,
-                  sum(ProfitSharePct) AS pr
+LEFT JOIN (SELECT PrioritySegment AS p, count(*) AS c, CAST(sum(CAST(SalesSharePct AS DECIMAL(38,9))) AS DOUBLE) AS ss, CAST(sum(CAST(PurchaseSharePct AS DECIMAL(38,9))) AS DOUBLE) AS ps,
+                  CAST(sum(CAST(ProfitSharePct AS DECIMAL(38,9))) AS DOUBLE) AS pr
            FROM priority JOIN vendor_summary USING (VendorNumber, VendorName) GROUP BY 1) a USING (p)"""
 
 _RANKED_NAMES_CTE = r"""
 ranked_names AS (
   WITH names AS (
-    SELECT Description, sum(TotalQuantitySold) AS q, sum(SalesContribution) AS sc,
-           sum(PurchaseContribution) AS pc, sum(ProfitContribution) AS prc
+    SELECT Description, sum(TotalQuantitySold) AS q, CAST(sum(CAST(SalesContribution AS DECIMAL(38,9))) AS DOUBLE) AS sc,
+           CAST(sum(CAST(PurchaseContribution AS DECIMAL(38,9))) AS DOUBLE) AS pc, CAST(sum(CAST(ProfitContribution AS DECIMAL(38,9))) AS DOUBLE) AS prc
     FROM pack_summary GROUP BY Description)
   SELECT *, CAST(row_number() OVER (ORDER BY q DESC, Description) AS DOUBLE) * 100 / count(*) OVER () AS PercRank
   FROM names)"""
@@ -685,8 +684,8 @@ LEFT JOIN (SELECT CASE WHEN PercRank > 0 AND PercRank <= 5 THEN 'Top 5%' WHEN Pe
                        THEN '5-10%' WHEN PercRank > 10 AND PercRank <= 20 THEN '10-20%'
                        WHEN PercRank > 20 AND PercRank <= 50 THEN '20-50%'
                        WHEN PercRank > 50 AND PercRank <= 100 THEN 'Bottom 50%' END AS b,
-                  count(*) AS c, round_even(sum(sc) * 100, 0) / 100 AS rs, round_even(sum(pc) * 100, 0) / 100 AS ps,
-                  round_even(sum(prc) * 100, 0) / 100 AS pr
+                  count(*) AS c, round_even(CAST(sum(CAST(sc AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS rs, round_even(CAST(sum(CAST(pc AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS ps,
+                  round_even(CAST(sum(CAST(prc AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS pr
            FROM ranked_names GROUP BY 1) a USING (b)"""
 
 
@@ -703,7 +702,7 @@ ALLOCATION_CLASS_SHARES_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE, _ALLO
 SELECT l.s AS AllocationSegment, CAST(l.o AS INTEGER) AS SegmentOrder, CAST(coalesce(a.c, 0) AS BIGINT) AS PackCount,
        coalesce(a.ps, 0.0) AS ProcurementShare
 FROM (VALUES ('Deprioritize', 1), ('Maintain', 2), ('Increase', 3)) l(s, o)
-LEFT JOIN (SELECT AllocationSegment AS s, count(*) AS c, round_even(sum(PurchaseContribution) * 100, 0) / 100 AS ps
+LEFT JOIN (SELECT AllocationSegment AS s, count(*) AS c, round_even(CAST(sum(CAST(PurchaseContribution AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS ps
            FROM allocation JOIN pack_summary USING (Description, Volume_ml) GROUP BY 1) a USING (s)"""
 
 TOP_ALLOCATION_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE, _ALLOCATION_CTE) + r"""
@@ -719,21 +718,21 @@ SELECT l.s AS PriceSegment, CAST(l.o AS INTEGER) AS BandOrder, CAST(coalesce(a.c
        coalesce(a.rs, 0.0) AS RevenueShare, coalesce(a.ps, 0.0) AS ProcurementShare,
        coalesce(a.pr, 0.0) AS ProfitShare, a.m AS BandMargin
 FROM (VALUES ('Budget', 1), ('Mid-range', 2), ('Premium', 3), ('Luxury', 4)) l(s, o)
-LEFT JOIN (SELECT PriceSegment AS s, count(*) AS c, round_even(sum(SalesContribution) * 100, 0) / 100 AS rs,
-                  round_even(sum(PurchaseContribution) * 100, 0) / 100 AS ps,
-                  round_even(sum(ProfitContribution) * 100, 0) / 100 AS pr,
-                  sum(CAST(GrossProfit AS DOUBLE)) * 100 / nullif(sum(CAST(TotalSalesDollars AS DOUBLE)), 0) AS m
+LEFT JOIN (SELECT PriceSegment AS s, count(*) AS c, round_even(CAST(sum(CAST(SalesContribution AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS rs,
+                  round_even(CAST(sum(CAST(PurchaseContribution AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS ps,
+                  round_even(CAST(sum(CAST(ProfitContribution AS DECIMAL(38,9))) AS DOUBLE) * 100, 0) / 100 AS pr,
+                  CAST(sum(GrossProfit) AS DOUBLE) * 100 / nullif(CAST(sum(TotalSalesDollars) AS DOUBLE), 0) AS m
            FROM pack_bands JOIN pack_summary USING (Description, Volume_ml) GROUP BY 1) a USING (s)"""
 
 MARKUP_BY_PACK_SIZE_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE) + r"""
 SELECT l.s AS SizeSegment, CAST(l.o AS INTEGER) AS SegmentOrder, a.m AS MarkupPct
 FROM (VALUES ('Small', 1), ('Standard', 2), ('Large', 3), ('Bulk', 4)) l(s, o)
 LEFT JOIN (SELECT """ + _SIZE_CASE + r""" AS s,
-                  round_even((sum(AvgSalesPrice) - sum(AvgPurchasePrice)) / nullif(sum(AvgPurchasePrice), 0)
+                  round_even((CAST(sum(CAST(AvgSalesPrice AS DECIMAL(38,9))) AS DOUBLE) - CAST(sum(CAST(AvgPurchasePrice AS DECIMAL(38,9))) AS DOUBLE)) / nullif(CAST(sum(CAST(AvgPurchasePrice AS DECIMAL(38,9))) AS DOUBLE), 0)
                              * 100 * 10, 0) / 10 AS m
            FROM pack_summary GROUP BY 1) a USING (s)
 UNION ALL
-SELECT 'All', 5, round_even(avg((AvgSalesPrice - AvgPurchasePrice) * 100 / nullif(AvgPurchasePrice, 0)) * 10, 0) / 10
+SELECT 'All', 5, round_even((CAST(sum(CAST((AvgSalesPrice - AvgPurchasePrice) * 100 / nullif(AvgPurchasePrice, 0) AS DECIMAL(38,9))) AS DOUBLE) / count((AvgSalesPrice - AvgPurchasePrice) * 100 / nullif(AvgPurchasePrice, 0))) * 10, 0) / 10
 FROM pack_summary"""
 
 DERIVED_TABLES_REFRESH_SQL = _with(_SUMMARY_CTE, _LEDGER_CTE) + r"""
@@ -753,7 +752,7 @@ _MEASURE_NAMES = ["Volume_ml", "ActualPrice", "PurchasePrice", "TotalQuantityPur
                   "OpeningStock", "SellThroughRatio"]
 
 MEASURE_SUMMARY_STATS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _MEASURE_CTE) + "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS measure, CAST(count(x) AS BIGINT) AS n, avg(x) AS mean, "
+    f"SELECT '{m}' AS measure, CAST(count(x) AS BIGINT) AS n, (CAST(sum(CAST(x AS DECIMAL(38,9))) AS DOUBLE) / count(x)) AS mean, "
     f"CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, min(x) AS min, quantile_cont(x, 0.25) AS p25, "
     f"quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max "
     f"FROM (SELECT CAST({m} AS DOUBLE) AS x FROM measures)" for m in _MEASURE_NAMES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import dbl, r2
+from ..functions.expressions import dbl, r2, stable_sum
 from ..operators.ranking import interpolated_quantiles, null_safe_join, ordered_positions, top_k
 from ..operators.segments import quantile_segments
 from ..operators.shares import complete_labels, min_max_scaled, with_shares
@@ -78,7 +78,7 @@ def vendor_sales_concentration(vendors: DataFrame, summary: DataFrame) -> DataFr
     ranked = ordered_positions(vendors.select(*VENDOR_KEY, "SalesSharePct"), "SalesSharePct",
                                descending=True, tiebreak=VENDOR_KEY)
     top = ranked.filter(F.col("_pos") <= n)
-    return top.agg(r2(F.coalesce(F.sum("SalesSharePct"), F.lit(0.0))).alias("TopSharePct")).select(
+    return top.agg(r2(F.coalesce(stable_sum("SalesSharePct"), F.lit(0.0))).alias("TopSharePct")).select(
         n.cast("bigint").alias("TopVendorCount"), "TopSharePct")
 
 
@@ -98,7 +98,7 @@ def procurement_dependency(vendors: DataFrame, k: int = 10) -> DataFrame:
                 [F.col("PurchaseSharePct").desc_nulls_last(), F.col("VendorNumber").asc(),
                  F.col("VendorName").asc()], k)
     other = top.agg((F.count(F.lit(1)) + 1).cast("int").alias("Rank"),
-                    (F.lit(100.0) - F.sum("PurchaseSharePct")).alias("PurchaseSharePct")).select(
+                    (F.lit(100.0) - stable_sum("PurchaseSharePct")).alias("PurchaseSharePct")).select(
         "Rank", F.lit(None).cast("bigint").alias("VendorNumber"),
         F.lit("Other Vendors").alias("VendorName"), "PurchaseSharePct")
     return top.select("Rank", *VENDOR_KEY, "PurchaseSharePct").unionByName(other)
@@ -168,9 +168,9 @@ def vendor_segment_shares(vendors: DataFrame, priority: DataFrame) -> DataFrame:
     j = null_safe_join(priority.select(*VENDOR_KEY, "PrioritySegment"), vendors, VENDOR_KEY)
     agg = j.groupBy("PrioritySegment").agg(
         F.count(F.lit(1)).alias("VendorCount"),
-        F.sum("SalesSharePct").alias("SalesShare"),
-        F.sum("PurchaseSharePct").alias("PurchaseShare"),
-        F.sum("ProfitSharePct").alias("ProfitShare"))
+        stable_sum("SalesSharePct").alias("SalesShare"),
+        stable_sum("PurchaseSharePct").alias("PurchaseShare"),
+        stable_sum("ProfitSharePct").alias("ProfitShare"))
     out = complete_labels(agg, PRIORITY_LABELS, "PrioritySegment", "SegmentOrder",
                           zero_fill=["VendorCount", "SalesShare", "PurchaseShare", "ProfitShare"])
     return out.select("PrioritySegment", "SegmentOrder", F.col("VendorCount").cast("bigint"),
