@@ -64,17 +64,6 @@ def decimal_total(c: ColumnOrName) -> Column:
     return dbl(F.sum(col(c)))
 
 
-def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
-    """``num / den`` in doubles; NULL when the denominator is 0 or either side is NULL."""
-    return F.try_divide(dbl(num), dbl(den))
-
-
-def ratio_or_zero(num: ColumnOrName, den: ColumnOrName) -> Column:
-    """``num / den`` in doubles, 0 when the denominator is 0."""
-    d = dbl(den)
-    return F.when(d != 0, dbl(num) / d).otherwise(F.lit(0.0))
-
-
 def strip_ws(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space, tabs and Unicode spaces included."""
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
@@ -96,19 +85,3 @@ def right_closed_bins(c: ColumnOrName, edges: Sequence[float], labels: Sequence[
             cond = cond & (x <= F.lit(float(hi)))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
-
-
-def label_order(c: ColumnOrName, labels: Sequence[str]) -> Column:
-    """1-based position of a label in ``labels`` (NULL when absent)."""
-    expr = None
-    for i, label in enumerate(labels, start=1):
-        cond = col(c) == F.lit(label)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
-
-
-def first_match(conditions: Sequence[tuple[Column, str]], default: str | None = None) -> Column:
-    expr = None
-    for cond, label in conditions:
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(default)) if default is not None else expr

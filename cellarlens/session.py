@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,10 +74,6 @@ def state_root(spark: SparkSession, override: str | None = None) -> str:
     return output_root(spark) + "/_state"
 
 
-def unique_suffix() -> str:
-    return uuid.uuid4().hex[:12]
-
-
 def path_tag(path: str) -> str:
     """A short stable tag for a source folder, used to key per-source state."""
     import hashlib
