@@ -825,6 +825,55 @@ SELECT g.measure, CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * g.w AS bin
        CAST(coalesce(c.cnt, 0) AS BIGINT) AS count
 FROM grid g LEFT JOIN c USING (measure, bin)"""
 
+
+BOX_PLOT_STATS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE, _PACK_BANDS_CTE) + r""",
+orders AS (
+  SELECT CAST(sum(Dollars) AS DOUBLE) / nullif(CAST(sum(Quantity) AS DOUBLE), 0) AS uc,
+         CASE WHEN sum(Quantity) > 20000 THEN 'Bulk' WHEN sum(Quantity) > 5000 THEN 'Large'
+              WHEN sum(Quantity) > 500 THEN 'Medium' WHEN sum(Quantity) > 50 THEN 'Small'
+              WHEN sum(Quantity) > 0 THEN 'Very Small' END AS OrderSize
+  FROM purchases GROUP BY PONumber),
+series AS (
+  SELECT 'Volume_ml' AS measure, 'all' AS group_name, CAST(Volume_ml AS DOUBLE) AS value FROM product_summary
+  UNION ALL SELECT 'GrossProfit', 'all', CAST(GrossProfit AS DOUBLE) FROM product_summary
+  UNION ALL SELECT 'GrossProfitMargin', 'all', GrossProfitMargin FROM product_summary
+  UNION ALL SELECT 'Markup_perc', b.PriceSegment,
+                   (p.AvgSalesPrice - p.AvgPurchasePrice) * 100 / nullif(p.AvgPurchasePrice, 0)
+            FROM pack_bands b JOIN pack_summary p USING (Description, Volume_ml)
+  UNION ALL SELECT 'UnitCost', OrderSize, uc FROM orders WHERE OrderSize IS NOT NULL),
+vals AS (SELECT * FROM series WHERE value IS NOT NULL AND group_name IS NOT NULL),
+q AS (SELECT measure, group_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM vals GROUP BY measure, group_name),
+lim AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT measure, group_name, CAST(count(*) AS BIGINT) AS n, any_value(q1) AS q1, any_value(median) AS median,
+       any_value(q3) AS q3, min(CASE WHEN value >= lo THEN value END) AS lower_whisker,
+       max(CASE WHEN value <= hi THEN value END) AS upper_whisker,
+       CAST(count(*) FILTER (WHERE value < lo OR value > hi) AS BIGINT) AS outliers
+FROM vals JOIN lim USING (measure, group_name) GROUP BY measure, group_name"""
+
+_PROFILED = {
+    "begin_inventory": ["InventoryId", "Store", "City", "ProductId", "Description", "Size", "onHand", "Price",
+                        "startDate"],
+    "end_inventory": ["InventoryId", "Store", "City", "ProductId", "Description", "Size", "onHand", "Price",
+                      "endDate"],
+    "purchase_prices": ["ProductId", "Description", "Price", "Size", "Volume", "Classification", "PurchasePrice",
+                        "VendorNumber", "VendorName"],
+    "vendor_invoice": ["VendorNumber", "VendorName", "InvoiceDate", "PONumber", "PODate", "PayDate", "Quantity",
+                       "Dollars", "Freight", "Approval"],
+    "purchases": ["InventoryId", "Store", "ProductId", "Description", "Size", "VendorNumber", "VendorName",
+                  "PONumber", "PODate", "ReceivingDate", "InvoiceDate", "PayDate", "PurchasePrice", "Quantity",
+                  "Dollars", "Classification"],
+    "store_sales": ["InventoryId", "Store", "ProductId", "Description", "Size", "SalesQuantity", "SalesDollars",
+                    "SalesPrice", "SalesDate", "Volume", "Classification", "ExciseTax", "VendorNo", "VendorName"],
+}
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"replace(replace(lower(any_value(typeof({c}))), 'varchar', 'string'), 'integer', 'int') AS data_type, "
+    f"CAST(count(*) AS BIGINT) AS row_count, CAST(count({c}) AS BIGINT) AS non_null_count, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM {t}"
+    for t, cols in _PROFILED.items() for c in cols)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
@@ -891,4 +940,6 @@ REFERENCE_SQL = {
     "vendor_scorecard": VENDOR_SCORECARD_SQL,
     "correlation_matrix": CORRELATION_MATRIX_SQL,
     "measure_histograms": MEASURE_HISTOGRAMS_SQL,
+    "box_plot_stats": BOX_PLOT_STATS_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
 }
