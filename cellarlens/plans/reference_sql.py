@@ -874,6 +874,45 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM {t}"
     for t, cols in _PROFILED.items() for c in cols)
 
+
+_LANDING_TYPES = {
+    "store_sales": [("InventoryId", "s"), ("Store", "BIGINT"), ("ProductId", "BIGINT"), ("Description", "s"),
+                    ("Size", "s"), ("SalesQuantity", "INTEGER"), ("SalesDollars", "d"), ("SalesPrice", "d"),
+                    ("SalesDate", "date"), ("Volume", "INTEGER"), ("Classification", "INTEGER"),
+                    ("ExciseTax", "d"), ("VendorNo", "BIGINT"), ("VendorName", "s")],
+    "purchases": [("InventoryId", "s"), ("Store", "BIGINT"), ("ProductId", "BIGINT"), ("Description", "s"),
+                  ("Size", "s"), ("VendorNumber", "BIGINT"), ("VendorName", "s"), ("PONumber", "BIGINT"),
+                  ("PODate", "date"), ("ReceivingDate", "date"), ("InvoiceDate", "date"), ("PayDate", "date"),
+                  ("PurchasePrice", "d"), ("Quantity", "INTEGER"), ("Dollars", "d"), ("Classification", "INTEGER")],
+}
+
+
+def _landing_parse_sql(file_name: str, table: str) -> str:
+    fields = []
+    for i, (name, kind) in enumerate(_LANDING_TYPES[table], start=1):
+        raw = f"trim(f[{i}], ' ')"
+        quoted = f"(starts_with({raw}, '\"') AND ends_with({raw}, '\"') AND length({raw}) >= 2)"
+        text = f"trim(CASE WHEN {quoted} THEN replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') ELSE {raw} END, ' ')"
+        clean = f"(CASE WHEN {text} = '' OR (NOT {quoted} AND {text} IN ('NULL', '\\N')) THEN NULL ELSE {text} END)"
+        if kind == "s":
+            expr = clean
+        elif kind == "d":
+            expr = f"TRY_CAST(round(TRY_CAST({clean} AS DECIMAL(38,10)), 2) AS DECIMAL(10,2))"
+        elif kind == "date":
+            expr = (f"CASE WHEN regexp_full_match({clean}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+                    f"THEN CAST(try_strptime({clean}, '%Y-%m-%d') AS DATE) END")
+        else:
+            expr = f"TRY_CAST(round(TRY_CAST({clean} AS DECIMAL(38,10)), 0) AS {kind})"
+        fields.append(f"{expr} AS {name}")
+    return (f"SELECT batch, line_no, {', '.join(fields)} FROM ("
+            f"SELECT DISTINCT batch, line_no, regexp_extract_all(regexp_replace(line, '\\r$', ''), "
+            f"'(?:^|,)( *\"(?:[^\"]|\"\")*\" *|[^,]*)', 1) AS f "
+            f"FROM csv_landing WHERE file_name = '{file_name}' AND line_no > 1)")
+
+
+LANDING_SALES_PARSE_SQL = _landing_parse_sql("sales.csv", "store_sales")
+LANDING_PURCHASES_PARSE_SQL = _landing_parse_sql("purchases.csv", "purchases")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
@@ -942,4 +981,6 @@ REFERENCE_SQL = {
     "measure_histograms": MEASURE_HISTOGRAMS_SQL,
     "box_plot_stats": BOX_PLOT_STATS_SQL,
     "column_profile": COLUMN_PROFILE_SQL,
+    "landing_sales_parse": LANDING_SALES_PARSE_SQL,
+    "landing_purchases_parse": LANDING_PURCHASES_PARSE_SQL,
 }
