@@ -913,6 +913,52 @@ def _landing_parse_sql(file_name: str, table: str) -> str:
 LANDING_SALES_PARSE_SQL = _landing_parse_sql("sales.csv", "store_sales")
 LANDING_PURCHASES_PARSE_SQL = _landing_parse_sql("purchases.csv", "purchases")
 
+
+_KPIS_CTE = "kpis AS (" + PORTFOLIO_KPIS_SQL.split(_OPENING_CTE + "\n", 1)[1] + ")"
+
+
+def _magnitude(v: str, currency: str) -> str:
+    scaled = (f"CASE WHEN abs({v}) >= 1e6 THEN round_even({v} / 1e6 * 100, 0) / 100 "
+              f"WHEN abs({v}) >= 1e3 THEN round_even({v} / 1e3 * 100, 0) / 100 ELSE round_even({v} * 100, 0) / 100 END")
+    suffix = f"CASE WHEN abs({v}) >= 1e6 THEN 'M' WHEN abs({v}) >= 1e3 THEN 'K' ELSE '' END"
+    return f"'{currency}' || CAST({scaled} AS VARCHAR) || {suffix}"
+
+
+def _percent(v: str, places: int) -> str:
+    return f"printf('% .{places}f', round_even({v} * {10 ** places}, 0) / {10 ** places}) || ' %'"
+
+
+_KPI_ROWS = [
+    ("Total Vendors", "TotalVendors", "count"), ("Total Products", "TotalProducts", "count"),
+    ("Total Revenue", "TotalRevenue", "money"), ("Total Purchase Cost", "TotalPurchaseCost", "money"),
+    ("Total Gross Profit", "TotalGrossProfit", "money"), ("Average Profit Margin", "AvgProfitMarginPct", "pct2"),
+    ("Total Units Sold", "TotalUnitsSold", "units"), ("Total Units Purchased", "TotalUnitsPurchased", "units"),
+    ("Sell Through Rate", "SellThroughPct", "pct1"),
+]
+
+
+def _kpi_label(column: str, kind: str) -> str:
+    v = f"CAST({column} AS DOUBLE)"
+    return {"count": f"CAST({column} AS VARCHAR)", "money": _magnitude(v, "$"), "units": _magnitude(v, ""),
+            "pct2": _percent(v, 2), "pct1": _percent(v, 1)}[kind]
+
+
+KPI_REPORT_LABELS_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _KPIS_CTE) + "\nUNION ALL\n".join(
+    f"SELECT '{metric}' AS Metric, CAST({i} AS INTEGER) AS MetricOrder, CAST({column} AS DOUBLE) AS Value, "
+    f"{_kpi_label(column, kind)} AS Label FROM kpis"
+    for i, (metric, column, kind) in enumerate(_KPI_ROWS, start=1))
+
+LANDING_CSV_LOAD_SQL = r"""
+SELECT b.batch, f.table_name, CAST(coalesce(c.n, 0) AS BIGINT) AS rows_loaded,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN 'loaded' ELSE 'failed' END AS status
+FROM (SELECT DISTINCT batch FROM csv_landing) b
+CROSS JOIN (VALUES ('sales.csv', 'sales'), ('purchases.csv', 'purchases'), ('begin_inventory.csv', 'begin_inventory'),
+                   ('end_inventory.csv', 'end_inventory'), ('purchase_prices.csv', 'purchase_prices'),
+                   ('vendor_invoice.csv', 'vendor_invoice')) f(file_name, table_name)
+LEFT JOIN (SELECT batch, file_name, count(DISTINCT line_no) AS n FROM csv_landing WHERE line_no > 1
+           GROUP BY batch, file_name) c
+  ON c.batch = b.batch AND c.file_name = f.file_name"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
@@ -983,4 +1029,6 @@ REFERENCE_SQL = {
     "column_profile": COLUMN_PROFILE_SQL,
     "landing_sales_parse": LANDING_SALES_PARSE_SQL,
     "landing_purchases_parse": LANDING_PURCHASES_PARSE_SQL,
+    "kpi_report_labels": KPI_REPORT_LABELS_SQL,
+    "landing_csv_load": LANDING_CSV_LOAD_SQL,
 }
