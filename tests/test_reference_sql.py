@@ -37,7 +37,7 @@ def _same(x, y):
 def tables(request, data_dir):
     folder = data_dir / request.param
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "csv_landing"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return str(folder), con
 
