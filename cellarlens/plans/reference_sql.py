@@ -959,6 +959,30 @@ LEFT JOIN (SELECT batch, file_name, count(DISTINCT line_no) AS n FROM csv_landin
            GROUP BY batch, file_name) c
   ON c.batch = b.batch AND c.file_name = f.file_name"""
 
+
+KERNEL_DENSITY_SQL = _with(_SUMMARY_CTE, _OPENING_CTE, _PACK_CTE, _VENDOR_CTE, _COHORTS) + r""",
+regular AS (
+  SELECT AvgPurchasePrice, AvgSalesPrice FROM pack_summary
+  WHERE AvgPurchasePrice < (SELECT quantile_cont(CAST(PurchasePrice AS DOUBLE), 0.95) FROM product_summary)),
+series AS (
+  SELECT 'AvgPurchasePrice' AS measure, 'all' AS group_name, AvgPurchasePrice AS v FROM regular
+  UNION ALL SELECT 'AvgSalesPrice', 'all', AvgSalesPrice FROM regular
+  UNION ALL SELECT 'GrossProfitMargin', Cohort, GrossProfitMargin FROM members),
+vals AS (SELECT * FROM series WHERE v IS NOT NULL),
+st AS (
+  SELECT measure, group_name, count(*) AS n, stddev_samp(v) AS sd, min(v) AS mn, max(v) AS mx,
+         stddev_samp(v) * pow(CAST(count(*) AS DOUBLE), -0.2) AS h
+  FROM vals GROUP BY measure, group_name HAVING count(*) >= 2 AND stddev_samp(v) > 0),
+grid AS (
+  SELECT measure, group_name, n, h, CAST(i AS INTEGER) AS i,
+         CASE WHEN i = 199 THEN mx + 3 * h
+              ELSE (mn - 3 * h) + i * (((mx + 3 * h) - (mn - 3 * h)) / 199) END AS x
+  FROM st, range(200) t(i))
+SELECT g.measure, g.group_name, g.i, g.x,
+       sum(exp(-pow((g.x - v.v) / g.h, 2) / 2)) * (1 / sqrt(2 * pi())) / (g.n * g.h) AS density
+FROM grid g JOIN vals v USING (measure, group_name)
+GROUP BY g.measure, g.group_name, g.i, g.x, g.n, g.h"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
@@ -1031,4 +1055,5 @@ REFERENCE_SQL = {
     "landing_purchases_parse": LANDING_PURCHASES_PARSE_SQL,
     "kpi_report_labels": KPI_REPORT_LABELS_SQL,
     "landing_csv_load": LANDING_CSV_LOAD_SQL,
+    "kernel_density": KERNEL_DENSITY_SQL,
 }
