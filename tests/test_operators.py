@@ -107,3 +107,12 @@ def test_grouped_quantiles_with_a_hot_value(spark):
     for g in ["x", "y", "z", "w"]:
         arr = np.array([v for k, v in rows if k == g])
         assert [got[g].a, got[g].b, got[g].c] == pytest.approx(list(np.quantile(arr, [0.25, 0.5, 0.75])))
+
+
+def test_stable_sums_are_exact_and_order_free(spark):
+    from cellarlens.functions.expressions import decimal_mean, stable_mean, stable_sum
+    df = spark.createDataFrame([(0.1, "1.10")] * 10 + [(None, None)], "x double, m string").withColumn(
+        "m", F.col("m").cast("decimal(10,2)"))
+    a = df.repartition(7).agg(stable_sum("x"), stable_mean("x"), decimal_mean("m")).collect()[0]
+    b = df.coalesce(1).agg(stable_sum("x"), stable_mean("x"), decimal_mean("m")).collect()[0]
+    assert tuple(a) == tuple(b) == (1.0, 0.1, 1.1)
