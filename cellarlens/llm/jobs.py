@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .language import held_out, identify_languages
 from .license_scan import scan_licenses
 from .nearest import nearest_neighbours
+from .packing import pack_documents
 from .source_mix import mix_sources
 from .storage import table
 from .top_k import top_inner_products
@@ -42,3 +44,15 @@ def embedding_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors, by cosine, of every fiftieth vector among all others."""
     return nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; a third of the labelled documents is kept from training."""
+    docs = table(spark, tables_dir, "documents").withColumn("held_out", held_out(F.col("doc_id")))
+    found = identify_languages(docs, docs.filter(~F.col("held_out")), keep=("doc_id", "held_out"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence and place of every piece of every document."""
+    return pack_documents(table(spark, tables_dir, "documents"))
