@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .language import held_out, identify_languages
 from .license_scan import scan_licenses
+from .near_duplicates import near_duplicates
 from .nearest import nearest_neighbours
 from .packing import pack_documents
 from .source_mix import mix_sources
@@ -56,3 +57,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence and place of every piece of every document."""
     return pack_documents(table(spark, tables_dir, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles."""
+    return near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4)
