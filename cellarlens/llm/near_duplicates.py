@@ -10,8 +10,10 @@ the threshold is verified on the full sets.
 Equal sets are joined first, so copies cost one sketch. In a band, everyone is
 compared with the smallest id only, and links join the two at once. A second
 pass compares what is left: pairs that met in a band, but are not yet connected.
-A large group of near copies thus takes about one comparison for each member,
-and no link between groups is lost.
+A large group of near copies thus mostly takes one comparison for each member,
+and no link between groups is lost. Where many documents meet that are almost,
+but not quite, similar enough, the second pass compares them in blocks and hands
+on only the links it finds.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ _REGISTERS = 1 << BUCKET_BITS
 _EMPTY = np.uint16(0xFFFF)
 #: Registers that agree by chance in sketches of large disjoint sets.
 _CHANCE = 0.17 * 2.0 ** (BUCKET_BITS - MANTISSA_BITS)
+#: Bands with more documents are compared in blocks of this many.
+SMALL_BAND, BLOCK_DOCS = 32, 1024
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
@@ -109,6 +113,29 @@ def _verified(percent: int):
     return verify
 
 
+def _block_links(percent: int):
+    """Links between the documents of two blocks that aren't connected yet: for each left one, one link to each component."""
+    def link(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = []
+        if left.num_rows and right.num_rows:
+            sets = [[np.frombuffer(x.as_buffer(), np.uint64) for x in t["shingles"]] for t in (left, right)]
+            sizes = [np.array([len(x) for x in side]) for side in sets]
+            _, code, count = np.unique(np.concatenate(sets[0] + sets[1]), return_inverse=True, return_counts=True)
+            column = np.cumsum(count > 1) - 1  # a shingle that occurs once isn't common to two sets
+            rows = np.repeat(np.arange(len(sets[0]) + len(sets[1])), np.concatenate(sizes))
+            used = count[code] > 1
+            holds = np.zeros((len(sets[0]) + len(sets[1]), int(column[-1]) + 1), dtype=np.float32)
+            holds[rows[used], column[code[used]]] = 1
+            common = holds[:len(sets[0])] @ holds[len(sets[0]):].T
+            components = [t["component"].to_numpy() for t in (left, right)]
+            linked = (100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)) & (components[0][:, None] != components[1])
+            a, b = np.nonzero(linked)
+            _, first = np.unique(np.stack((a, components[1][b])), axis=1, return_index=True)
+            found = [left["id"].to_numpy()[a[first]], right["id"].to_numpy()[b[first]]]
+        return pa.table(dict(zip("ab", found or [np.empty(0, np.int64)] * 2)))
+    return link
+
+
 class _Matcher:
     """Finds the truly similar among candidate pairs of distinct sets."""
 
@@ -125,6 +152,18 @@ class _Matcher:
                      .join(side(self.texts, "id", "shingles", "b", "sb"), "b"))
         return stored(with_sets.mapInArrow(_verified(self.percent), "a long, b long"))
 
+    def links_within(self, crowds: DataFrame) -> DataFrame:
+        """Links between the members (``id``, ``component``) of the same ``crowd``."""
+        blocks = crowds.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
+        dealt = stored(crowds.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+        if dealt.isEmpty():
+            return dealt.select(F.col("id").alias("a"), F.col("id").alias("b"))
+        every = lambda first, last: F.explode(F.sequence(first, last))
+        left = dealt.withColumnsRenamed({"block": "low"}).withColumn("high", every(F.col("low"), F.col("blocks") - 1))
+        right = dealt.toDF(*dealt.columns).withColumnsRenamed({"block": "high"}).withColumn("low", every(F.lit(0), F.col("high")))
+        left, right = (x.join(self.texts.toDF("id", "shingles"), "id").groupBy("crowd", "low", "high") for x in (left, right))
+        return stored(left.cogroup(right).applyInArrow(_block_links(self.percent), "a long, b long"))
+
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates each document belongs to.
@@ -154,15 +193,18 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 
     # What met in a band and isn't connected yet is compared directly.
     groups = connected_components(links)
-    placed = (met.select("band", "id", "n").join(groups, "id", "left")
+    placed = (met.select("band", "id", "n", "size", F.col("pivot.id").alias("crowd")).join(groups, "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     placed = stored(placed.join(mixed_bands.select("band"), "band", "left_semi"))
-    other = placed.toDF(*[f"{c}_2" for c in placed.columns])
-    rest = (placed.join(other, (F.col("band") == F.col("band_2")) & (F.col("id") > F.col("id_2")) & (F.col("component") != F.col("component_2"))
+    small = placed.filter(F.col("size") <= SMALL_BAND)
+    other = small.toDF(*[f"{c}_2" for c in small.columns])
+    rest = (small.join(other, (F.col("band") == F.col("band_2")) & (F.col("id") > F.col("id_2")) & (F.col("component") != F.col("component_2"))
                         & near(F.col("n"), F.col("n_2")))
             .select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    groups = connected_components(links.unionByName(matcher.links(rest)))
+    # Documents that meet in a band also have its smallest id in common.
+    crowds = placed.filter(F.col("size") > SMALL_BAND).select("crowd", "id", "component").distinct()
+    groups = connected_components(links.unionByName(matcher.links(rest)).unionByName(matcher.links_within(crowds)))
 
     classes = classes.join(groups, F.col("first") == F.col("id"), "left").select(*same, F.coalesce("component", "first").alias("component_id"))
     return (signed.select("doc_id", *same).join(classes, same, "left")
