@@ -10,6 +10,7 @@ from .license_scan import scan_licenses
 from .near_duplicates import near_duplicates
 from .nearest import nearest_neighbours
 from .packing import pack_documents
+from .repeated_passages import remove_repeated_passages
 from .source_mix import mix_sources
 from .storage import table
 from .top_k import top_inner_products
@@ -62,3 +63,8 @@ def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes that earlier documents have."""
+    return remove_repeated_passages(table(spark, tables_dir, "documents"), texts=False)

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Labelled documents of each language that the trees are counted over.
 SAMPLE_DOCS = 300
@@ -139,7 +140,7 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     return LanguageModel.from_counts(list(zip(t["lang"].to_pylist(), t["gram"].to_pylist(), t["n"].to_pylist())))
 
 
-def _scored(shared):
+def _scored(shared, keep):
     def score(batches):
         model = LanguageModel(**shared.value)
         for batch in batches:
@@ -147,8 +148,8 @@ def _scored(shared):
                 bits = model.code_lengths(pc.fill_null(part["text"], ""))
                 best = bits.argmin(axis=1)
                 chance = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-                known = part["known"].to_numpy(zero_copy_only=False)
-                columns = {c: part[c] for c in part.schema.names if c not in ("text", "known")}
+                known = part["_known"].to_numpy(zero_copy_only=False)
+                columns = {c: part[c] for c in keep}
                 yield pa.RecordBatch.from_pydict(columns | {
                     "lang_pred": pa.array(np.where(known, np.array(model.languages, dtype=object)[best], UNKNOWN), pa.string()),
                     "score": pa.array(np.where(known, chance, 0.0))})
@@ -159,18 +160,19 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, *, sample_docs: int
                        keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Predict the language of every text from the languages of ``labelled``.
 
-    Returns the columns ``keep``, ``lang_pred`` and ``score``, the probability of that language if all were equally common
+    Returns the columns ``keep`` (but for old ones with these names), ``lang_pred`` and ``score``, the probability of that language if all were equally common
     and no other existed. Texts that are null or have no letter are ``und`` with score 0, and so is every text where
     ``labelled`` has no usable row. Only the text decides; a tie goes to the first language in order. An empty table
     gives no rows.
     """
+    keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
     model = train(labelled, sample_docs)
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    rows = docs.select(*keep, "text", known.alias("known"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in keep)
-    return rows.mapInArrow(_scored(docs.sparkSession.sparkContext.broadcast(vars(model))), f"{schema}, lang_pred string, score double")
+    rows = docs.select(*dict.fromkeys((*keep, "text")), known.alias("_known"))
+    schema = T.StructType([rows.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(_scored(docs.sparkSession.sparkContext.broadcast(vars(model)), keep), schema)
 
 
 def held_out(doc_id: Column) -> Column:
