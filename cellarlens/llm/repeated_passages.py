@@ -29,11 +29,13 @@ from .shingles import POWERS, joined_bytes, mixed, text_parts
 #: Bytes of the strings that hash to an anchor.
 ANCHOR = 8
 #: Text of a part that is cut at once, pieces that are sent at once, and text that a task indexes, in bytes.
-PART_BYTES, SEND_BYTES, TASK_BYTES = 1 << 22, 1 << 26, 1 << 23
-BATCH_BYTES = 1 << 23
+PART_BYTES, SEND_BYTES, TASK_BYTES = 1 << 20, 3 << 23, 1 << 22
+#: Pieces of text that get a suffix array together, in bytes.
+BATCH_BYTES = 3 << 20
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _U = np.uint64
+_LEVEL = 6
 _SPANS = "doc_id long, start int, stop int"
 
 
@@ -116,7 +118,7 @@ def _cut(window: int, tasks: int):
                 task = mixed(anchor.astype(np.uint64)) % _U(tasks)
                 covered = np.stack((doc, start, start + length))[:, ~sent]
                 order = np.flatnonzero(sent)
-                order = order[np.lexsort((anchor[order], task[order]))]
+                order = order[np.argsort(task[order], kind="stable")]
                 text = _gathered(data, first[order], length[order])
                 waiting.append((task[order].astype(np.int64), doc[order], start[order], count[order], text, covered))
                 size += len(text)
@@ -127,6 +129,15 @@ def _cut(window: int, tasks: int):
     return cut
 
 
+def _planes(values: np.ndarray) -> np.ndarray:
+    """Differences of neighbouring numbers, byte by byte, which compress well where the numbers grow slowly."""
+    return np.ascontiguousarray(np.diff(values.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8).T)
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+
+
 def _packed(waiting, window: int, tasks: int):
     """A row for each task with everything that waits for it, compressed."""
     if not waiting:
@@ -141,10 +152,10 @@ def _packed(waiting, window: int, tasks: int):
         text = np.concatenate([w[4][e[a]:e[b]] for w, a, b, e in some])
         known = covered[:, share[task]:share[task + 1]]
         if len(doc) or known.shape[1]:
-            blobs = [doc.astype(np.int64), start.astype(np.int32), count.astype(np.uint8), text, np.ascontiguousarray(known)]
+            blobs = [_planes(doc), _planes(start), count.astype(np.uint8), text, _planes(known.ravel())]
             yield pa.RecordBatch.from_pydict({
                 "task": pa.array([task], pa.int32()), "pieces": pa.array([len(doc)], pa.int32()),
-                "sizes": [[x.nbytes for x in blobs]], "blobs": [[pa.compress(x.tobytes(), "zstd", asbytes=True) for x in blobs]]})
+                "sizes": [[x.nbytes for x in blobs]], "blobs": [[pa.Codec("zstd", compression_level=_LEVEL).compress(x.tobytes(), asbytes=True) for x in blobs]]})
 
 
 class SuffixFamily:
@@ -219,8 +230,9 @@ def _indexed(window: int):
 
         for batch in batches:
             for sizes, blobs in zip(batch["sizes"].to_pylist(), batch["blobs"].to_pylist()):
-                raw = [pa.decompress(b, n, "zstd", asbytes=True) for b, n in zip(blobs, sizes)]
-                doc, start, count, text, known = (np.frombuffer(b, t) for b, t in zip(raw, (np.int64, np.int32, np.uint8, np.uint8, np.int64)))
+                doc, start, count, text, known = (pa.Codec("zstd", compression_level=_LEVEL).decompress(b, n, asbytes=True) for b, n in zip(blobs, sizes))
+                doc, start, known = map(_numbers, (doc, start, known))
+                count, text = np.frombuffer(count, np.uint8), np.frombuffer(text, np.uint8)
                 if len(known):
                     yield spans(*known.reshape(3, -1))
                 if len(doc):
