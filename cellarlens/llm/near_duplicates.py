@@ -34,7 +34,8 @@ _EMPTY = np.uint16(0xFFFF)
 #: Registers that agree by chance in sketches of large disjoint sets.
 _CHANCE = 0.17 * 2.0 ** (BUCKET_BITS - MANTISSA_BITS)
 #: Bands with more documents are compared in blocks of this many.
-SMALL_BAND, BLOCK_DOCS = 32, 1024
+SMALL_BAND, BLOCK_DOCS = 32, 512
+_COLUMNS = 8192
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
@@ -113,6 +114,22 @@ def _verified(percent: int):
     return verify
 
 
+def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each left set has in common with each right one, as matrix products over slices of the hashes."""
+    hashes = np.concatenate(left + right)
+    row = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in left + right])
+    order = np.argsort(hashes, kind="stable")
+    hashes, row = hashes[order], row[order]
+    column = np.cumsum(np.append(False, hashes[1:] != hashes[:-1]))
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        a, b = np.searchsorted(column, (start, start + _COLUMNS))
+        holds = np.zeros((len(left) + len(right), _COLUMNS), dtype=np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        common += holds[:len(left)] @ holds[len(left):].T
+    return common
+
+
 def _block_links(percent: int):
     """Links between the documents of two blocks that aren't connected yet: for each left one, one link to each component."""
     def link(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -120,13 +137,7 @@ def _block_links(percent: int):
         if left.num_rows and right.num_rows:
             sets = [[np.frombuffer(x.as_buffer(), np.uint64) for x in t["shingles"]] for t in (left, right)]
             sizes = [np.array([len(x) for x in side]) for side in sets]
-            _, code, count = np.unique(np.concatenate(sets[0] + sets[1]), return_inverse=True, return_counts=True)
-            column = np.cumsum(count > 1) - 1  # a shingle that occurs once isn't common to two sets
-            rows = np.repeat(np.arange(len(sets[0]) + len(sets[1])), np.concatenate(sizes))
-            used = count[code] > 1
-            holds = np.zeros((len(sets[0]) + len(sets[1]), int(column[-1]) + 1), dtype=np.float32)
-            holds[rows[used], column[code[used]]] = 1
-            common = holds[:len(sets[0])] @ holds[len(sets[0]):].T
+            common = _common_counts(*sets)
             components = [t["component"].to_numpy() for t in (left, right)]
             linked = (100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)) & (components[0][:, None] != components[1])
             a, b = np.nonzero(linked)
