@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import stats
-from .plans import approx, inventory, marts, overview, pricing, products, reports, vendors
+from .plans import approx, inventory, invoices, marts, overview, pricing, products, reports, vendors
 from .plans.model import RetailModel
-from .session import output_root, path_tag, state_root
+from .session import output_root, path_tag
 from .sources import landing
 from .sources.tables import RetailTables
 from .streaming import sales_stream
@@ -389,9 +389,26 @@ def landing_csv_load(spark: SparkSession, tables_dir: str, target_dir: str | Non
 # Streaming ----------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    tag = path_tag(tables_dir)
-    return (f"{refresh_dir(spark, tables_dir)}/{name}",
-            f"{state_root(spark)}/cellarlens_streams/{name}_{tag}")
+    """The output table and, beside it, the progress that later sessions go on from."""
+    root = refresh_dir(spark, tables_dir)
+    return f"{root}/{name}", f"{root}/_progress/{name}"
+
+
+def end_inventory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU, the ledger's closing stock against the year-end count, with the gap in units and value."""
+    m = model(spark, tables_dir)
+    return inventory.count_reconciliation(m.ledger_plan(), m.tables.end_inventory, m.tables.purchase_prices)
+
+
+def invoice_receipt_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per purchase order, billed against received units and dollars."""
+    t = RetailTables(spark, tables_dir)
+    return invoices.receipt_variance(t.vendor_invoice, t.purchases)
+
+
+def vendor_payment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor, days from invoice to payment and the share of unpaid invoices."""
+    return invoices.payment_terms(RetailTables(spark, tables_dir).vendor_invoice)
 
 
 def streaming_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

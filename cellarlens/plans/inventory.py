@@ -233,3 +233,17 @@ def sku_health_scorecard(stats: DataFrame, months: int,
         vel.alias("SalesVelocity"),
         right_closed_bins(vel, VELOCITY_EDGES, VELOCITY_LABELS).alias("VelocitySegment"),
         "AvgInventoryValue")
+
+
+def count_reconciliation(ledger: DataFrame, counted: DataFrame, master: DataFrame) -> DataFrame:
+    """Closing stock of the ledger's last month against the year-end count over all stores, per SKU.
+
+    A shortage is negative; a gap is NULL where either side is. SKUs of the master and of the count are listed.
+    """
+    last = ledger.groupBy("ProductId").agg(F.max_by("ClosingStock", "month_startdate").cast("bigint").alias("BookStock"))
+    shelf = counted.groupBy("ProductId").agg(F.sum("onHand").alias("CountedStock"))
+    costs = master.groupBy("ProductId").agg(F.max("PurchasePrice").cast("decimal(10,2)").alias("UnitCost"))
+    gap = F.col("CountedStock") - F.col("BookStock")
+    return (costs.join(shelf, "ProductId", "full").join(last, "ProductId", "left")
+            .select("ProductId", "BookStock", "CountedStock", gap.alias("UnitGap"), "UnitCost",
+                    (gap * F.col("UnitCost")).cast("decimal(20,2)").alias("ValueGap")))

@@ -27,7 +27,6 @@ class RetailModel:
         self.spark = tables.spark
         self.start = start
         self.months = months
-        self._overrides: dict[str, DataFrame] = {}
 
     def summary_plan(self) -> DataFrame:
         """The SKU summary as a lazy plan over the raw tables."""
@@ -42,20 +41,14 @@ class RetailModel:
 
     @cached_property
     def summary(self) -> DataFrame:
-        if "summary" in self._overrides:
-            return self._overrides["summary"]
         return materialize(self.summary_plan())
 
     @cached_property
     def opening(self) -> DataFrame:
-        if "opening" in self._overrides:
-            return self._overrides["opening"]
         return marts.opening_stock(self.tables.begin_inventory)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        if "ledger" in self._overrides:
-            return self._overrides["ledger"]
         return materialize(self.ledger_plan())
 
     @cached_property

@@ -44,7 +44,7 @@ def pack_summary(summary: DataFrame, opening: DataFrame) -> DataFrame:
                         "ProfitContribution": "GrossProfit"})
     return p.select(*PACK_KEY, "AvgActualPrice", "AvgPurchasePrice", "AvgSalesPrice",
                     F.col("TotalQuantityPurchased").cast("bigint"), F.col("TotalQuantitySold").cast("bigint"),
-                    "TotalPurchaseDollars", "TotalSalesDollars", "GrossProfit",
+                    *[F.col(c).cast("decimal(20,2)").alias(c) for c in ("TotalPurchaseDollars", "TotalSalesDollars", "GrossProfit")],
                     F.col("BeginningInv").cast("bigint"), "GrossProfitMargin", "SellThroughRatio",
                     "SalesContribution", "PurchaseContribution", "ProfitContribution")
 
@@ -53,7 +53,7 @@ def top_products(packs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` product names with the highest summed sales, ties by name."""
     names = packs.groupBy("Description").agg(F.sum("TotalSalesDollars").alias("TotalSalesDollars"))
     out = top_k(names, [F.col("TotalSalesDollars").desc_nulls_last(), F.col("Description").asc()], k)
-    return out.select("Rank", "Description", "TotalSalesDollars")
+    return out.select("Rank", "Description", F.col("TotalSalesDollars").cast("decimal(20,2)").alias("TotalSalesDollars"))
 
 
 def size_segment(volume_col: str = "Volume_ml") -> F.Column:
@@ -78,16 +78,16 @@ def pack_size_performance(packs: DataFrame) -> DataFrame:
 def name_volume_rank(packs: DataFrame) -> DataFrame:
     """Names ranked by units sold with summed shares, running sales share and percentile position."""
     names = packs.groupBy("Description").agg(
-        F.sum("TotalQuantitySold").alias("TotalQuantitySold"),
-        stable_sum("SalesContribution").alias("SalesContribution"),
-        stable_sum("PurchaseContribution").alias("PurchaseContribution"),
-        stable_sum("ProfitContribution").alias("ProfitContribution"))
+        *[F.sum(c).alias(c) for c in ("TotalQuantitySold", "TotalSalesDollars", "TotalPurchaseDollars", "GrossProfit")])
+    # Money adds up exactly, so small shares keep all their digits.
+    names = with_shares(names, {"SalesContribution": "TotalSalesDollars", "PurchaseContribution": "TotalPurchaseDollars",
+                                "ProfitContribution": "GrossProfit"})
     ranked = ordered_positions(names, "TotalQuantitySold", descending=True, tiebreak=["Description"],
-                               running=["SalesContribution"])
+                               running=["TotalSalesDollars"])
     return ranked.select(
         "Description", F.col("TotalQuantitySold").cast("bigint"), "SalesContribution",
         "PurchaseContribution", "ProfitContribution", F.col("_pos").cast("bigint").alias("Position"),
-        F.col("cum_SalesContribution").alias("SalesContributionCum"),
+        F.try_divide(dbl("cum_TotalSalesDollars") * 100, dbl("tot_TotalSalesDollars")).alias("SalesContributionCum"),
         (dbl("_pos") * 100 / dbl("_n")).alias("PercRank"))
 
 

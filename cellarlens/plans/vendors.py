@@ -49,8 +49,9 @@ def vendor_summary(summary: DataFrame, opening: DataFrame) -> DataFrame:
     medians = interpolated_quantiles(s, "PurchasePrice", [0.5], ["MedianPurchasePrice"],
                                      partition_by=VENDOR_KEY)
     v = v.join(medians, VENDOR_KEY, "left")
-    return v.select(*VENDOR_KEY, "MedianPurchasePrice", "TotalPurchaseDollars", "TotalSalesDollars",
-                    "GrossProfit", "TotalQuantityPurchased", "TotalQuantitySold", "BeginningInv",
+    return v.select(*VENDOR_KEY, "MedianPurchasePrice",
+                    *[F.col(c).cast("decimal(20,2)").alias(c) for c in ("TotalPurchaseDollars", "TotalSalesDollars", "GrossProfit")],
+                    "TotalQuantityPurchased", "TotalQuantitySold", "BeginningInv",
                     "GrossProfitMargin", "SellThroughRatio", "SalesSharePct", "PurchaseSharePct",
                     "ProfitSharePct")
 
@@ -98,7 +99,7 @@ def procurement_dependency(vendors: DataFrame, k: int = 10) -> DataFrame:
                 [F.col("PurchaseSharePct").desc_nulls_last(), F.col("VendorNumber").asc(),
                  F.col("VendorName").asc()], k)
     other = top.agg((F.count(F.lit(1)) + 1).cast("int").alias("Rank"),
-                    (F.lit(100.0) - stable_sum("PurchaseSharePct")).alias("PurchaseSharePct")).select(
+                    (F.lit(100.0) - F.coalesce(stable_sum("PurchaseSharePct"), F.lit(0.0))).alias("PurchaseSharePct")).select(
         "Rank", F.lit(None).cast("bigint").alias("VendorNumber"),
         F.lit("Other Vendors").alias("VendorName"), "PurchaseSharePct")
     return top.select("Rank", *VENDOR_KEY, "PurchaseSharePct").unionByName(other)

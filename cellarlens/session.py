@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
+    """Use the session's checkpoint folder; set ``fallback`` where a local session has none.
+
+    On a cluster, a folder must be named: a default one could lie on the disk of a single machine.
+    """
     current = checkpoint_dir(spark)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir()
 
@@ -45,8 +51,8 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows are written as a reliable checkpoint into the session's
     checkpoint folder, so the frame survives executor loss and later plans
     start from the stored rows instead of repeating (and re-analysing) the
-    whole lineage. When the session names no checkpoint folder, one is set
-    under the warehouse folder, which a cluster keeps on shared storage.
+    whole lineage. When a local session names no checkpoint folder, one is set
+    under the warehouse folder.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark, output_root(spark) + "/_checkpoints")
@@ -64,17 +70,7 @@ def output_root(spark: SparkSession, override: str | None = None) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def state_root(spark: SparkSession, override: str | None = None) -> str:
-    """Folder for streaming progress and run scratch: the checkpoint folder when set."""
-    if override:
-        return override.rstrip("/")
-    cp = checkpoint_dir(spark)
-    if cp:
-        return cp.rstrip("/")
-    return output_root(spark) + "/_state"
-
-
 def path_tag(path: str) -> str:
-    """A short stable tag for a source folder, used to key per-source state."""
-    import hashlib
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    """A short stable tag for a source folder or URI, used to key per-source state."""
+    whole = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(whole.encode()).hexdigest()[:12]

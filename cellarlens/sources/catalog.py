@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .landing import field_text, typed_value
+from .landing import field_text, split_fields, typed_value
 from .schemas import DERIVED_TABLES, RAW_TABLES, derived_schema, raw_schema
 
 
@@ -43,17 +43,16 @@ def create_tables(spark: SparkSession, database: str, location: str,
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read delivered CSV files of a raw table: header skipped, fields bound by position.
 
-    Spark's CSV reader splits the lines (comma-separated, double-quoted,
-    doubled quotes inside quotes); every field is then cleaned and typed with
-    the landing rules: trimmed, blank or ``NULL`` / ``\\N`` as NULL, numbers
-    rounded half away from zero, strict year-month-day dates. Short rows get
-    NULL trailing fields. Raises ``KeyError`` for an unknown table.
+    Lines are split and their fields cleaned and typed by the same rules as landed lines: trimmed, blank or unquoted
+    ``NULL`` / ``\\N`` as NULL, numbers rounded half away from zero, strict year-month-day dates. Short rows get NULL
+    trailing fields. Raises ``KeyError`` for an unknown table.
     """
     schema = raw_schema(table)
-    as_text = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(schema.fields))])
-    lines = (spark.read.schema(as_text)
-             .options(header=True, quote='"', escape='"', mode="PERMISSIVE", ignoreLeadingWhiteSpace=False,
-                      ignoreTrailingWhiteSpace=False, nullValue="\u0000")
+    # One column for the whole line: no separator or quote of the reader's own can occur in it.
+    lines = (spark.read.schema("line string")
+             .options(header=True, sep="\u0001", quote="\u0000", escape="\u0000", mode="PERMISSIVE", nullValue="\u0000",
+                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
              .csv(path))
-    return lines.select(*[typed_value(field_text(F.regexp_replace(F.col(f"_c{i}"), "\r$", "")), f.dataType)
-                          .alias(f.name) for i, f in enumerate(schema.fields)])
+    fields = lines.select(split_fields(F.coalesce("line", F.lit(""))).alias("_f"))
+    return fields.select(*[typed_value(field_text(F.try_element_at("_f", F.lit(i))), f.dataType).alias(f.name)
+                           for i, f in enumerate(schema.fields, start=1)])

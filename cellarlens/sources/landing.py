@@ -24,8 +24,11 @@ from pyspark.sql import types as T
 
 from .schemas import LANDING_FILES, raw_schema
 
-# One field: optionally padded double-quoted text (with "" escapes), or anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)( *"(?:[^"]|"")*" *|[^,]*)'
+# One field after its comma: optionally padded double-quoted text (with "" escapes), or anything up to the next comma.
+# The possessive parts keep long quoted text from nesting.
+FIELD_PATTERN = r',( *"[^"]*+(?:""[^"]*+)*+" *|[^,]*)'
+# Wide enough for 19 whole digits, and for fractions that a shorter type would round up to a half.
+NUMBER_TYPE = "decimal(38,19)"
 NULL_TOKENS = ("NULL", "\\N")
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
@@ -33,7 +36,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 def split_fields(line: Column) -> Column:
     """Raw field texts of one CSV line, in order."""
     no_cr = F.regexp_replace(line, "\r$", "")
-    return F.regexp_extract_all(no_cr, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), no_cr), F.lit(FIELD_PATTERN), 1)
 
 
 def field_text(raw: Column) -> Column:
@@ -51,9 +54,9 @@ def typed_value(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return F.round(text.try_cast("decimal(38,10)"), 0).try_cast(dtype)
+        return F.round(text.try_cast(NUMBER_TYPE), 0).try_cast(dtype)
     if isinstance(dtype, T.DecimalType):
-        return F.round(text.try_cast("decimal(38,10)"), dtype.scale).try_cast(dtype)
+        return F.round(text.try_cast(NUMBER_TYPE), dtype.scale).try_cast(dtype)
     if isinstance(dtype, T.DateType):
         return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-M-d"))
     raise TypeError(f"unsupported landing column type {dtype}")

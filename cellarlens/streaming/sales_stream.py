@@ -8,34 +8,28 @@ committed batch: no line is lost or counted twice.
 - ``stream_sales_totals``: per-SKU totals of priced lines, complete output
   mode; after each batch the whole totals table (one row per SKU, bounded
   by the catalogue) is rewritten.
-- ``stream_monthly_movements``: units sold per SKU and month, update output
-  mode with an event-time watermark. The watermark trails the newest month
-  by the allowed lateness plus a month, so a line arriving up to that many
-  days after later-dated lines still updates its own month, while state of
-  months that can no longer change is dropped. Each batch appends its
-  updated rows to an update log keyed by batch id (rewriting a batch is
-  idempotent); the current table is the latest row per key.
+- ``stream_monthly_movements``: units sold per SKU and month, in the same
+  way. The state has at most one row per SKU and month of the period, so it
+  needs no watermark, and a line counts however late it arrives.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.schemas import raw_schema
 
-DEFAULT_LATENESS_DAYS = 60
-
 
 def sales_line_stream(spark: SparkSession, source_dir: str, file_glob: str = "store_sales*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sales lines as a stream from Parquet files in ``source_dir`` matching ``file_glob``."""
-    reader = spark.readStream.schema(raw_schema("store_sales")).option("pathGlobFilter", file_glob)
+    """Sales lines as a stream from the Parquet files or folders of part files in ``source_dir`` that match ``file_glob``."""
+    reader = spark.readStream.schema(raw_schema("store_sales"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
 def sales_totals_aggregate(lines: DataFrame) -> DataFrame:
@@ -65,37 +59,28 @@ def stream_sales_totals(lines: DataFrame, table_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-def monthly_movements_aggregate(lines: DataFrame, start: dt.date = dt.date(2024, 1, 1), months: int = 12,
-                                lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
-    """Units sold and line count per SKU and month of the period, watermarked on the month."""
+def monthly_movements_aggregate(lines: DataFrame, start: dt.date = dt.date(2024, 1, 1), months: int = 12) -> DataFrame:
+    """Units sold and line count per SKU and month of the period."""
     first = F.lit(start)
     in_period = (F.col("SalesDate") >= first) & (F.col("SalesDate") < F.add_months(first, months))
-    month_ts = F.date_trunc("month", F.col("SalesDate").cast("timestamp"))
-    dated = lines.filter(in_period).withColumn("month_ts", month_ts)
-    dated = dated.withWatermark("month_ts", f"{lateness_days + 33} days")
-    return dated.groupBy("ProductId", "month_ts").agg(
-        F.sum("SalesQuantity").alias("SalesQuantity"), F.count(F.lit(1)).alias("LineCount"))
+    month = F.trunc("SalesDate", "month").alias("month_startdate")
+    return lines.filter(in_period).groupBy("ProductId", month).agg(
+        F.sum("SalesQuantity").cast("bigint").alias("SalesQuantity"), F.count(F.lit(1)).alias("LineCount"))
 
 
-def stream_monthly_movements(lines: DataFrame, log_dir: str, checkpoint_dir: str,
+def stream_monthly_movements(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                              available_now: bool = True, **period):
-    """Start the monthly movements query, appending updated rows to the update log at ``log_dir``."""
+    """Start the monthly movements query; the table at ``table_dir`` is rewritten after each batch."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_dir))
+        batch.write.mode("overwrite").parquet(table_dir)
 
-    writer = (monthly_movements_aggregate(lines, **period).writeStream.outputMode("update")
+    writer = (monthly_movements_aggregate(lines, **period).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_monthly_movements(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The latest row per SKU and month from the update log."""
-    log = spark.read.parquet(log_dir)
-    w = Window.partitionBy("ProductId", "month_ts").orderBy(F.col("batch_id").desc())
-    latest = log.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    return latest.select("ProductId", F.to_date("month_ts").alias("month_startdate"),
-                         F.col("SalesQuantity").cast("bigint"), F.col("LineCount").cast("bigint"))
+def current_monthly_movements(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current row per SKU and month."""
+    return spark.read.parquet(table_dir)

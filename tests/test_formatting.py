@@ -19,3 +19,8 @@ def test_percent_and_count_labels(spark):
     got = [(r[0], r[1], r[2]) for r in df.select(percent_label(F.col("p"), 2), percent_label(F.col("p"), 1),
                                                  count_label(F.col("n"))).collect()]
     assert got == [(" 30.70 %", " 30.7 %", "12"), ("-3.25 %", "-3.2 %", "0"), (None, None, "7")]
+
+
+def test_labels_round_the_exact_value(spark):
+    df = spark.createDataFrame([(2_675_000.0,), (2_665_000.0,), (125_000.0,), (1_125_000.0,)], "x double")
+    assert [r[0] for r in df.select(magnitude_label("x", "$")).collect()] == ["$2.67M", "$2.67M", "$125.0K", "$1.12M"]

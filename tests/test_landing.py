@@ -135,3 +135,20 @@ def test_parse_matches_python_rules_on_landed_files(spark, data_dir):
         kinds = _kinds(table)
         for r in raw:
             assert parsed[(r.batch, r.line_no)] == _python_field_rules(r.line, kinds), r.line
+
+
+def test_odd_fields_keep_their_place(spark):
+    long_text = "x" * 100_000
+    lines = [(1, SALES_HEADER), (2, ",5,6"), (3, f'1_A_1,1,2,"{long_text}",,162.49999999999')]
+    rows = {r.line_no: r for r in landing.parse_file(landing_frame(spark, [("b", "sales.csv", lines)]), "sales.csv").collect()}
+    assert (rows[2].InventoryId, rows[2].Store, rows[2].ProductId) == (None, 5, 6)
+    assert (rows[3].Description, rows[3].SalesQuantity) == (long_text, 162)
+
+
+def test_csv_files_follow_the_landing_rules(spark, scratch):
+    path = scratch / "sales_file.csv"
+    path.write_text("\n".join(line for _, line in SALES_LINES) + "\n")
+    from cellarlens.sources.catalog import read_raw_csv
+    landed = landing.parse_file(landing_frame(spark, [("b", "sales.csv", SALES_LINES)]), "sales.csv").drop("batch", "line_no")
+    key = lambda r: str(r.InventoryId)
+    assert sorted(read_raw_csv(spark, str(path), "store_sales").collect(), key=key) == sorted(landed.collect(), key=key)

@@ -73,3 +73,16 @@ def test_stream_batches_restart_and_late_lines(spark, scratch):
         b = batch[pid]
         assert (r.LineCount, r.TotalQuantitySold, r.TotalSalesDollars, r.SalesPrice) == (
             b.LineCount, b.TotalQuantitySold, b.TotalSalesDollars, b.SalesPrice)
+
+
+def test_jobs_count_late_lines_and_go_on_in_a_new_session(spark, scratch):
+    from cellarlens import jobs
+    src = scratch / "job_stream"
+    (src / "store_sales.parquet").mkdir(parents=True)  # a folder of part files
+    units = []
+    for n, (day, quantity) in enumerate([("2024-08-05", 2), ("2024-01-09", 3), ("2024-02-01", 10)]):
+        write_lines(spark, src / "store_sales.parquet", f"part-{n}.parquet", [line(1, day, quantity, 2.0)])
+        # Each session has a checkpoint folder of its own.
+        spark.sparkContext.setCheckpointDir(str(scratch / f"session-{n}"))
+        units.append(sum(r.SalesQuantity for r in jobs.streaming_monthly_movements(spark, str(src)).collect()))
+    assert units == [2, 5, 15]
