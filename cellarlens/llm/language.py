@@ -134,7 +134,8 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
               .filter(F.col("_n") <= sample_docs).select("doc_id"))
-    grams = (usable.join(chosen, "doc_id", "left_semi").select("lang", "text")
+    # ``sample_docs`` ids for each language at most, so the texts needn't move.
+    grams = (usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
              .mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     t = grams.toArrow()  # bounded by the sample
     return LanguageModel.from_counts(list(zip(t["lang"].to_pylist(), t["gram"].to_pylist(), t["n"].to_pylist())))
