@@ -33,8 +33,8 @@ _REGISTERS = 1 << BUCKET_BITS
 _EMPTY = np.uint16(0xFFFF)
 #: Registers that agree by chance in sketches of large disjoint sets.
 _CHANCE = 0.17 * 2.0 ** (BUCKET_BITS - MANTISSA_BITS)
-#: Bands with more documents are compared in blocks of this many.
-SMALL_BAND, BLOCK_DOCS = 32, 512
+#: Bands with more documents are compared in blocks of about so many documents and shingles.
+SMALL_BAND, BLOCK_DOCS, BLOCK_SHINGLES = 32, 512, 1 << 20
 _COLUMNS = 8192
 
 
@@ -120,6 +120,9 @@ def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     row = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in left + right])
     order = np.argsort(hashes, kind="stable")
     hashes, row = hashes[order], row[order]
+    same = hashes[1:] == hashes[:-1]
+    several = np.append(same, False) | np.append(False, same)  # others can't be in common
+    hashes, row = hashes[several], row[several]
     column = np.cumsum(np.append(False, hashes[1:] != hashes[:-1]))
     common = np.zeros((len(left), len(right)), dtype=np.float32)
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
@@ -164,14 +167,25 @@ class _Matcher:
         return stored(with_sets.mapInArrow(_verified(self.percent), "a long, b long"))
 
     def links_within(self, crowds: DataFrame) -> DataFrame:
-        """Links between the members (``id``, ``component``) of the same ``crowd``."""
-        blocks = crowds.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
-        dealt = stored(crowds.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+        """Links between the members (``id``, ``n``, ``component``) of the same ``crowd``.
+
+        The largest component of a crowd comes last in the order of blocks and is only compared with the others.
+        """
+        blocks = lambda docs, n: F.ceil(F.greatest(docs / BLOCK_DOCS, n / BLOCK_SHINGLES)).cast("int")
+        parts = crowds.groupBy("crowd", "component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n"))
+        sizes = (parts.groupBy("crowd").agg(F.max(F.struct("docs", "component", "n")).alias("main"), F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+                 .select("crowd", F.col("main.component").alias("main"), blocks(F.col("main.docs"), F.col("main.n")).alias("last"),
+                         blocks(F.col("docs") - F.col("main.docs"), F.col("n") - F.col("main.n")).alias("others")).filter("others > 0"))
+        place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+        block = F.when(F.col("component") == F.col("main"), F.col("others") + place("last")).otherwise(place("others"))
+        dealt = stored(crowds.join(sizes, "crowd").select("crowd", "id", "component", "last", "others", block.alias("block")))
         if dealt.isEmpty():
             return dealt.select(F.col("id").alias("a"), F.col("id").alias("b"))
         every = lambda first, last: F.explode(F.sequence(first, last))
-        left = dealt.withColumnsRenamed({"block": "low"}).withColumn("high", every(F.col("low"), F.col("blocks") - 1))
-        right = dealt.toDF(*dealt.columns).withColumnsRenamed({"block": "high"}).withColumn("low", every(F.lit(0), F.col("high")))
+        left = (dealt.filter("block < others").withColumnRenamed("block", "low")
+                .withColumn("high", every(F.col("low"), F.col("others") + F.col("last") - 1)))
+        right = (dealt.toDF(*dealt.columns).withColumnRenamed("block", "high")
+                 .withColumn("low", every(F.lit(0), F.least(F.col("high"), F.col("others") - 1))))
         left, right = (x.join(self.texts.toDF("id", "shingles"), "id").groupBy("crowd", "low", "high") for x in (left, right))
         return stored(left.cogroup(right).applyInArrow(_block_links(self.percent), "a long, b long"))
 
@@ -214,7 +228,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
                         & near(F.col("n"), F.col("n_2")))
             .select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     # Documents that meet in a band also have its smallest id in common.
-    crowds = placed.filter(F.col("size") > SMALL_BAND).select("crowd", "id", "component").distinct()
+    crowds = placed.filter(F.col("size") > SMALL_BAND).select("crowd", "id", "n", "component").distinct()
     groups = connected_components(links.unionByName(matcher.links(rest)).unionByName(matcher.links_within(crowds)))
 
     classes = classes.join(groups, F.col("first") == F.col("id"), "left").select(*same, F.coalesce("component", "first").alias("component_id"))

@@ -41,8 +41,22 @@ def test_repeated_passages_match_brute_force(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected
 
 
-def test_near_duplicates_match_brute_force(docs):
-    rows = made_up_texts(2)
+def crowded_texts(seed=3):
+    """Many random variants of one text, of which some are similar enough and some only almost."""
+    rng = random.Random(seed)
+    base = [f"w{i}" for i in range(150)]
+    out = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(150), rng.choice((1, 2, 3, 4, 8))):
+            words[at] = f"x{rng.randrange(1000)}"
+        out.append(" ".join(words))
+    return list(enumerate(out))
+
+
+@pytest.mark.parametrize("rows, block_docs", [(made_up_texts(2), 512), (crowded_texts(), 16)])
+def test_near_duplicates_match_brute_force(docs, monkeypatch, rows, block_docs):
+    monkeypatch.setattr("cellarlens.llm.near_duplicates.BLOCK_DOCS", block_docs)
     sets = {}
     for i, t in rows:
         w = (t or "").lower().split()
