@@ -24,8 +24,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the first document of each group of near-duplicates.
+
+    From here on, ids are unique: of rows that share one, the row with the smallest hash stays, and rows without one go.
+    """
+    kept = docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    # Grouped by the key of the join, so a large corpus isn't shuffled again.
+    one = kept.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("_row"))
+    return one.select("_row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
