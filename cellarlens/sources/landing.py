@@ -18,6 +18,10 @@ Field rules:
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +35,7 @@ FIELD_PATTERN = r',( *"[^"]*+(?:""[^"]*+)*+" *|[^,]*)'
 NUMBER_TYPE = "decimal(38,19)"
 NULL_TOKENS = ("NULL", "\\N")
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+log = logging.getLogger(__name__)
 
 
 def split_fields(line: Column) -> Column:
@@ -100,29 +105,47 @@ def read_landed(spark, target_dir: str, file_name: str) -> DataFrame:
     return spark.read.schema(target_schema(file_name)).parquet(f"{target_dir.rstrip('/')}/{target_name(file_name)}")
 
 
+def create_target(spark, target_dir: str, file_name: str) -> None:
+    """Give a target table that doesn't exist yet a typed file without rows, so that anyone can read it."""
+    path = f"{target_dir.rstrip('/')}/{target_name(file_name)}"
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        spark.createDataFrame([], target_schema(file_name)).write.mode("append").parquet(path)
+
+
+def load_file(landing: DataFrame, target_dir: str, file_name: str) -> DataFrame:
+    """Load one delivered file of every batch; the rows that its table then holds by ``batch``, as ``rows_loaded``."""
+    spark = landing.sparkSession
+    create_target(spark, target_dir, file_name)
+    (parse_file(landing, file_name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(f"{target_dir.rstrip('/')}/{target_name(file_name)}"))
+    return (read_landed(spark, target_dir, file_name).groupBy("batch").agg(F.count(F.lit(1)).alias("rows_loaded"))
+            .withColumn("file_name", F.lit(file_name)))
+
+
 def load_landing(landing: DataFrame, target_dir: str) -> DataFrame:
     """Load every batch's configured files into typed tables and report each load.
 
-    Each target table (one folder per file, named after it, typed like the
-    matching raw table) is partitioned by ``batch``
-    and written with dynamic partition overwrite: a batch's partition is
-    replaced, never appended to, so reloading a batch (also after an
-    interrupted run) leaves the same rows. A missing or header-only file is
-    reported as failed with 0 rows and does not stop the other files. Every
-    target folder is written, so all six typed tables exist after a run even
-    when no batch delivered rows for one of them (read them with
-    ``read_landed``). Returns one row per batch and configured file.
+    Each target table (one folder per file, named after it, typed like the matching raw table) is created if absent. It
+    is partitioned by ``batch`` and written with dynamic partition overwrite: a batch's partition is replaced, never
+    appended to, so reloading a batch (also after an interrupted run) leaves the same rows. A missing or header-only file
+    is reported as failed with 0 rows, and so is one whose load ends in an error, which is logged; neither stops the other
+    files. Returns one row per batch and configured file; ``rows_loaded`` is counted in the table after the load.
     """
-    for file_name in LANDING_FILES:
-        parsed = parse_file(landing, file_name)
-        (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{target_dir.rstrip('/')}/{target_name(file_name)}"))
-    counts = (landing.filter(F.col("line_no") > 1)
-              .groupBy("batch", "file_name").agg(F.countDistinct("line_no").alias("rows_loaded")))
     files = F.array(*[F.struct(F.lit(f).alias("file_name"), F.lit(target_name(f)).alias("table_name"))
                       for f in LANDING_FILES])
-    expected = landing.select("batch").distinct().select("batch", F.inline(files))
-    report = expected.join(counts, ["batch", "file_name"], "left")
+    report = landing.select("batch").distinct().select("batch", F.inline(files))
+    counts = landing.sparkSession.createDataFrame([], "batch string, rows_loaded long, file_name string")
+    for file_name in LANDING_FILES:
+        try:
+            counts = counts.unionByName(load_file(landing, target_dir, file_name))
+        except (PySparkException, Py4JJavaError):
+            log.exception("%s was not loaded", file_name)
+    # A partition from an earlier delivery doesn't count for a batch that now comes without data.
+    delivered = landing.filter(F.col("line_no") > 1).select("batch", "file_name").distinct()
+    loaded = counts.join(delivered, ["batch", "file_name"], "left_semi")
     rows = F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint")
-    return report.select("batch", "table_name", rows.alias("rows_loaded"),
-                         F.when(rows > 0, F.lit("loaded")).otherwise(F.lit("failed")).alias("status"))
+    return (report.join(loaded, ["batch", "file_name"], "left")
+            .select("batch", "table_name", rows.alias("rows_loaded"),
+                    F.when(rows > 0, F.lit("loaded")).otherwise(F.lit("failed")).alias("status")))

@@ -70,6 +70,22 @@ def test_load_report_and_rerun(spark, scratch):
     assert spark.read.parquet(f"{target}/vendor_invoice").count() == 1
 
 
+def test_tables_exist_without_rows_and_a_failing_file_stops_no_other(spark, scratch):
+    target = scratch / "landing_failures"
+    target.mkdir()
+    (target / "purchases").write_text("a file where the table's folder should be")
+    df = landing_frame(spark, [("a", "sales.csv", SALES_LINES), ("a", "purchases.csv", [(1, "InventoryId"), (2, "1_A_5,1,5")]),
+                               ("a", "vendor_invoice.csv", [(1, "VendorNumber,VendorName")])])
+    report = {r.table_name: (r.rows_loaded, r.status) for r in landing.load_landing(df, str(target)).collect()}
+    assert report.pop("sales") == (3, "loaded")
+    assert set(report.values()) == {(0, "failed")} and len(report) == 5
+    for file_name in ("sales.csv", "vendor_invoice.csv", "end_inventory.csv"):  # with rows, header only, absent
+        found = spark.read.parquet(str(target / landing.target_name(file_name)))
+        types = lambda schema: {f.name: f.dataType for f in schema.fields}
+        assert types(found.schema) == types(landing.target_schema(file_name))
+        assert found.count() == (3 if file_name == "sales.csv" else 0)
+
+
 def _python_field_rules(raw_line, dtype):
     """Straightforward restatement of the field rules with the csv module, for comparison."""
     import csv
