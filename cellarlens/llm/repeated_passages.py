@@ -23,8 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .shingles import POWERS, joined_bytes, mixed, text_parts
+from .storage import stored
 
 #: Bytes of the strings that hash to an anchor.
 ANCHOR = 8
@@ -256,7 +258,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     return sent.repartitionById(tasks, F.col("task")).mapInArrow(_indexed(window), _SPANS)
 
 
-def _kept(texts: bool):
+def _kept(texts: bool, carry: bool):
     def keep(batches):
         for batch in batches:
             rows, kept = [], []
@@ -275,26 +277,30 @@ def _kept(texts: bool):
                 left = b"".join(parts)
                 rows.append((len(data), removed, runs, hashlib.sha256(left).hexdigest()))
                 if texts:
-                    kept.append(left.decode("utf-8", "ignore"))
+                    kept.append(left.decode("utf-8", "ignore") if text.is_valid else None)
             n, removed, runs, sha = zip(*rows) if rows else [()] * 4
             columns = {"doc_id": batch["doc_id"], "n_bytes": pa.array(n, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                        "n_spans": pa.array(runs, pa.int64()), "kept_sha256": pa.array(sha, pa.string())}
-            yield pa.RecordBatch.from_pydict(columns | ({"kept": pa.array(kept, pa.string())} if texts else {}))
+            columns |= {"kept": pa.array(kept, pa.string())} if texts else {}
+            yield pa.RecordBatch.from_pydict(columns | ({"row": batch["row"]} if carry else {}))
     return keep
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, *, texts: bool = True) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, *, texts: bool = True, carry: bool = False) -> DataFrame:
     """Each document without the passages that a document with a smaller ``doc_id`` has too.
 
-    ``docs`` has ``doc_id``, a unique long, and ``text``; other columns aren't read. Removed is each UTF-8 byte within a
-    string of ``window`` bytes that also starts in a document with a smaller id, judged on the given texts. Returns
-    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken removed runs), ``kept_sha256`` (lower-case hex) and, with
-    ``texts``, ``kept`` (the remaining text, without the rest of a character that a cut parts). Null texts count as empty,
-    and texts shorter than ``window`` stay whole. Rows with null ``doc_id`` are left out. An empty table gives no rows.
+    ``docs`` has ``doc_id``, a unique long, and ``text``. Removed is each UTF-8 byte within a string of ``window`` bytes that
+    also starts in a document with a smaller id, judged on the given texts. Returns ``doc_id``, ``n_bytes``, ``n_removed``,
+    ``n_spans`` (unbroken removed runs), ``kept_sha256`` (lower-case hex), with ``texts`` also ``kept`` (the remaining text,
+    without the rest of a character that a cut parts; null for a null text), and with ``carry`` also ``row``, a struct of all
+    columns but ``text``; else other columns aren't read. Null texts count as empty, and texts shorter than ``window`` stay
+    whole. Rows with null ``doc_id`` are left out. An empty table gives no rows.
     """
-    docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    spans = (repeated_spans(docs, window).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    row = [F.struct(*[c for c in docs.columns if c != "text"]).alias("row")] if carry else []
+    docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), *row)
+    # Written first, so that Spark knows their size: where few passages repeat, the texts needn't be shuffled.
+    spans = stored(repeated_spans(docs.select("doc_id", "text"), window).groupBy(F.col("doc_id").alias("_id"))
+                   .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * texts
-    return joined.mapInArrow(_kept(texts), schema)
+    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * texts)
+    return joined.mapInArrow(_kept(texts, carry), schema.add(joined.schema["row"]) if carry else schema)

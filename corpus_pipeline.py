@@ -36,13 +36,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents of which nothing is left."""
-    cut = remove_repeated_passages(docs).filter("n_removed > 0").select(F.col("doc_id").alias("_id"), "kept")
-    joined = docs.withColumnRenamed("text", "_text").join(cut, F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("_id").isNull(), F.col("_text")).otherwise(F.col("kept"))
-    left = joined.filter("_id is null or kept != ''").withColumn("text", text)
+    cut = remove_repeated_passages(docs, carry=True).filter("n_removed = 0 or kept != ''")
+    new = {"text": F.col("kept")}
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+        new["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
