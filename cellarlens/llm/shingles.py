@@ -29,10 +29,12 @@ _BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * _U(_BASE))
 
 
 class _Powers(dict):
-    """Powers of a base modulo 2^64 by (base, number); kept within a task, but not sent along with it."""
+    """Powers of a base modulo 2^64 by (base, number); the last few are kept in a worker, but not sent along with a task."""
 
     def __missing__(self, key: tuple[int, int]) -> np.ndarray:
         base, n = key
+        if len(self) >= 4:  # workers live on from job to job, and tables for long texts are large
+            self.clear()
         out = np.full(n, base, dtype=np.uint64)
         out[0] = 1
         self[key] = np.multiply.accumulate(out)
