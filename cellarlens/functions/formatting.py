@@ -44,8 +44,13 @@ def magnitude_label(value: Column, currency: str = "") -> Column:
 
 def percent_label(value: Column, places: int) -> Column:
     """``' 30.70 %'``-style label with ``places`` decimals and a space for the sign when not negative."""
+    return fixed_label(value, places, " ", " %")
+
+
+def fixed_label(value: Column, places: int, sign: str = "", suffix: str = "") -> Column:
+    """``'5.0'``-style label with ``places`` decimals; ``sign`` is a printf flag, such as a space for the sign when not negative."""
     r = _rounded(dbl(value), places)
-    return F.when(r.isNotNull(), F.concat(F.format_string(f"% .{places}f", r), F.lit(" %")))
+    return F.when(r.isNotNull(), F.concat(F.format_string(f"%{sign}.{places}f", r), F.lit(suffix)))
 
 
 def count_label(value: Column) -> Column:

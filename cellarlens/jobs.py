@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import stats
-from .plans import approx, inventory, invoices, marts, overview, pricing, products, reports, vendors
+from .plans import approx, demand, inventory, invoices, marts, overview, pricing, products, reports, stores, vendors
 from .plans.model import RetailModel
 from .session import output_root, path_tag
 from .sources import landing
@@ -68,6 +68,10 @@ def inventory_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.inventory_kpis(_sku_stats(m), m.summary, m.months)
 
 
+def inventory_kpi_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.inventory_kpi_labels(inventory_kpis(spark, tables_dir))
+
+
 def monthly_inventory_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.monthly_inventory_trend(model(spark, tables_dir).valuation)
 
@@ -368,6 +372,60 @@ def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.kernel_density(prices.select("measure", "group_name", "value").unionByName(margins))
 
 
+# Invoices, stores and demand ----------------------------------------------------
+
+def end_inventory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU, the ledger's closing stock against the year-end count, with the gap in units and value."""
+    m = model(spark, tables_dir)
+    return inventory.count_reconciliation(m.ledger_plan(), m.tables.end_inventory, m.tables.purchase_prices)
+
+
+def invoice_receipt_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per purchase order, billed against received units and dollars."""
+    t = RetailTables(spark, tables_dir)
+    return invoices.receipt_variance(t.vendor_invoice, t.purchases)
+
+
+def vendor_payment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor, days from invoice to payment and the share of unpaid invoices."""
+    return invoices.payment_terms(RetailTables(spark, tables_dir).vendor_invoice)
+
+
+def landed_cost_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross profit per SKU less its freight and excise tax."""
+    m = model(spark, tables_dir)
+    t = m.tables
+    return invoices.landed_cost_margin(m.summary_plan(), t.purchases, t.vendor_invoice, t.store_sales)
+
+
+def store_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, margin, stock value and turnover per store."""
+    t = RetailTables(spark, tables_dir)
+    return stores.store_performance(t.purchase_prices, t.begin_inventory, t.end_inventory, t.store_sales)
+
+
+def store_stockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days and spells without stock per store and SKU."""
+    t = RetailTables(spark, tables_dir)
+    return stores.store_stockouts(t.begin_inventory, t.purchases, t.store_sales)
+
+
+def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder point and units to order per store and SKU."""
+    t = RetailTables(spark, tables_dir)
+    return stores.replenishment_plan(t.end_inventory, t.purchases, t.store_sales)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly unit sales per SKU: forecast for the next four weeks, and for the last four beside what was sold."""
+    return demand.demand_forecast(RetailTables(spark, tables_dir).store_sales)
+
+
+def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each SKU's weekly unit sales respond to its price."""
+    return demand.price_elasticity(RetailTables(spark, tables_dir).store_sales)
+
+
 # CSV landing --------------------------------------------------------------------
 
 def landing_sales_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,6 +444,12 @@ def landing_csv_load(spark: SparkSession, tables_dir: str, target_dir: str | Non
     return landing.load_landing(RetailTables(spark, tables_dir).csv_landing, target)
 
 
+def landing_quarantine(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """List delivered fields that load with loss, and set their lines aside in a table."""
+    target = f"{refresh_dir(spark, tables_dir, target_dir)}/landing_quarantine"
+    return landing.quarantine_lines(RetailTables(spark, tables_dir).csv_landing, target)
+
+
 # Streaming ----------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -394,23 +458,6 @@ def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str,
     return f"{root}/{name}", f"{root}/_progress/{name}"
 
 
-def end_inventory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per SKU, the ledger's closing stock against the year-end count, with the gap in units and value."""
-    m = model(spark, tables_dir)
-    return inventory.count_reconciliation(m.ledger_plan(), m.tables.end_inventory, m.tables.purchase_prices)
-
-
-def invoice_receipt_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per purchase order, billed against received units and dollars."""
-    t = RetailTables(spark, tables_dir)
-    return invoices.receipt_variance(t.vendor_invoice, t.purchases)
-
-
-def vendor_payment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per vendor, days from invoice to payment and the share of unpaid invoices."""
-    return invoices.payment_terms(RetailTables(spark, tables_dir).vendor_invoice)
-
-
 def streaming_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the sales-totals stream over the stored sales lines until caught up; return the totals."""
     table_dir, checkpoint = _stream_dirs(spark, tables_dir, "stream_sales_totals")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import (dbl, decimal_total, right_closed_bins, round_even, stable_mean,
                                      stable_sum)
+from ..functions.formatting import count_label, fixed_label, magnitude_label
 from ..operators.ranking import ordered_positions
 from ..operators.shares import complete_labels, metrics_long
 
@@ -247,3 +248,22 @@ def count_reconciliation(ledger: DataFrame, counted: DataFrame, master: DataFram
     return (costs.join(shelf, "ProductId", "full").join(last, "ProductId", "left")
             .select("ProductId", "BookStock", "CountedStock", gap.alias("UnitGap"), "UnitCost",
                     (gap * F.col("UnitCost")).cast("decimal(20,2)").alias("ValueGap")))
+
+
+def inventory_kpi_labels(kpis: DataFrame) -> DataFrame:
+    """The seven headline inventory figures as (Metric, MetricOrder, Value, Label) rows; NULL figures have no label."""
+    def money(column):
+        return magnitude_label(F.col(column), "$")
+
+    metrics = [
+        ("Total Revenue", "Revenue", money("Revenue")),
+        ("Cost of Goods Sold (COGS)", "COGS", money("COGS")),
+        ("Sell Through Rate", "SellThroughPct", fixed_label(F.col("SellThroughPct"), 1, " ", "%")),
+        ("Inventory Turnover Ratio", "InventoryTurnover", fixed_label(F.col("InventoryTurnover"), 1)),
+        ("Days of Inventory (DOI)", "DaysOfInventory", count_label(F.col("DaysOfInventory"))),
+        ("Dead Stock Value", "DeadStockPct", fixed_label(F.col("DeadStockPct"), 1, suffix="%")),
+        ("Average Inventory Value", "MeanInventoryValue", money("MeanInventoryValue")),
+    ]
+    rows = [F.struct(F.lit(metric).alias("Metric"), F.lit(order).alias("MetricOrder"), dbl(column).alias("Value"), label.alias("Label"))
+            for order, (metric, column, label) in enumerate(metrics, start=1)]
+    return kpis.select(F.inline(F.array(*rows)))

@@ -1,10 +1,11 @@
-"""Vendor invoices against received goods and payment dates."""
+"""Vendor invoices against received goods and payment dates, and what freight and tax leave of the profit."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.expressions import dbl
 from ..operators.ranking import interpolated_quantiles
 from .pricing import order_totals
 
@@ -39,3 +40,26 @@ def payment_terms(invoices: DataFrame) -> DataFrame:
     return terms.join(medians, "VendorNumber", "left").select(
         "VendorNumber", "InvoiceCount", "UnpaidCount", (F.col("UnpaidCount") * 100.0 / F.col("InvoiceCount")).cast("double").alias("UnpaidPct"),
         "MeanDaysToPay", "MedianDaysToPay")
+
+
+def landed_cost_margin(summary: DataFrame, purchases: DataFrame, invoices: DataFrame, sales: DataFrame) -> DataFrame:
+    """Gross profit per summary row less the SKU's share of invoice freight and the excise tax on its sales.
+
+    An order's freight is spread over its lines by their dollars; a unit of a SKU carries the mean over all units bought.
+    Repeated invoice rows count once, repeated purchase and sales lines each time.
+    """
+    lines = purchases.groupBy("PONumber", "ProductId").agg(
+        F.coalesce(F.sum("Dollars"), F.lit(0)).alias("_dollars"), F.sum("Quantity").alias("_units"))
+    freight = invoices.dropDuplicates(["PONumber"]).select("PONumber", "Freight")
+    orders = lines.groupBy("PONumber").agg(F.sum("_dollars").alias("_order")).join(freight, "PONumber")
+    share = F.try_divide(dbl("Freight") * dbl("_dollars"), dbl("_order"))
+    per_unit = lines.join(orders, "PONumber", "left").groupBy("ProductId").agg(
+        F.coalesce(F.try_divide(F.sum(share), dbl(F.sum("_units"))), F.lit(0.0)).alias("FreightPerUnit"))
+    tax = sales.filter("SalesPrice > 0").groupBy("ProductId").agg(F.sum("ExciseTax").alias("_tax"))
+    costs = summary.join(per_unit, "ProductId", "left").join(tax, "ProductId", "left").select(
+        "ProductId", "TotalSalesDollars", "GrossProfit", "FreightPerUnit",
+        (F.col("FreightPerUnit") * F.col("TotalQuantitySold")).alias("FreightCost"),
+        F.coalesce("_tax", F.lit(0)).cast("decimal(20,2)").alias("ExciseTax"))
+    net = dbl(F.col("GrossProfit") - F.col("ExciseTax")) - F.col("FreightCost")
+    return costs.withColumn("NetProfit", net).withColumn(
+        "NetMarginPct", F.try_divide(F.col("NetProfit") * 100, dbl("TotalSalesDollars")))

@@ -984,6 +984,91 @@ FROM grid g JOIN vals v USING (measure, group_name)
 GROUP BY g.measure, g.group_name, g.i, g.x, g.n, g.h"""
 
 # Query name -> reference SQL.
+LANDED_COST_MARGIN_SQL = _with(_SUMMARY_CTE) + r""",
+inv AS (SELECT DISTINCT PONumber, CAST(Freight AS DOUBLE) AS f FROM vendor_invoice),
+po AS (SELECT PONumber, CAST(sum(coalesce(Dollars, 0)) AS DOUBLE) AS d FROM purchases GROUP BY PONumber),
+u AS (
+  SELECT ProductId, sum(CASE WHEN po.d <> 0 THEN coalesce(inv.f, 0) * coalesce(CAST(l.Dollars AS DOUBLE), 0) / po.d ELSE 0 END) AS f,
+         sum(l.Quantity) AS q
+  FROM purchases l JOIN po USING (PONumber) LEFT JOIN inv USING (PONumber) GROUP BY ProductId),
+x AS (SELECT ProductId, CAST(sum(coalesce(ExciseTax, 0)) AS DECIMAL(20,2)) AS tax FROM store_sales WHERE SalesPrice > 0 GROUP BY ProductId),
+c AS (
+  SELECT s.ProductId, s.TotalSalesDollars, s.GrossProfit, CASE WHEN u.q <> 0 THEN u.f / u.q ELSE 0 END AS FreightPerUnit,
+         s.TotalQuantitySold, x.tax AS ExciseTax
+  FROM product_summary s JOIN u USING (ProductId) JOIN x USING (ProductId)),
+n AS (SELECT *, CAST(GrossProfit AS DOUBLE) - FreightPerUnit * TotalQuantitySold - CAST(ExciseTax AS DOUBLE) AS NetProfit FROM c)
+SELECT ProductId, TotalSalesDollars, GrossProfit, FreightPerUnit, FreightPerUnit * TotalQuantitySold AS FreightCost, ExciseTax,
+       NetProfit, CASE WHEN TotalSalesDollars <> 0 THEN NetProfit * 100 / CAST(TotalSalesDollars AS DOUBLE) END AS NetMarginPct
+FROM n"""
+
+STORE_PERFORMANCE_SQL = r"""
+WITH cost AS (SELECT ProductId, coalesce(max(PurchasePrice), 0) AS c FROM purchase_prices GROUP BY ProductId),
+r AS (
+  SELECT Store, SalesQuantity AS q, SalesDollars AS d, SalesQuantity * c AS cogs, 0 AS o, 0 AS e
+  FROM store_sales JOIN cost USING (ProductId) WHERE SalesPrice > 0
+  UNION ALL SELECT Store, 0, 0, 0, onHand * c, 0 FROM begin_inventory JOIN cost USING (ProductId)
+  UNION ALL SELECT Store, 0, 0, 0, 0, onHand * c FROM end_inventory JOIN cost USING (ProductId)),
+s AS (
+  SELECT Store, CAST(coalesce(sum(q), 0) AS BIGINT) AS UnitsSold, coalesce(sum(d), 0) AS Revenue, coalesce(sum(cogs), 0) AS COGS,
+         coalesce(sum(o), 0) AS OpeningValue, coalesce(sum(e), 0) AS ClosingValue FROM r GROUP BY Store)
+SELECT Store, UnitsSold, Revenue, COGS, Revenue - COGS AS GrossProfit,
+       CAST(Revenue - COGS AS DOUBLE) * 100 / nullif(CAST(Revenue AS DOUBLE), 0) AS GrossMarginPct, OpeningValue, ClosingValue,
+       CAST(COGS AS DOUBLE) / nullif(CAST(OpeningValue + ClosingValue AS DOUBLE) / 2, 0) AS InventoryTurnover,
+       CAST(OpeningValue + ClosingValue AS DOUBLE) / 2 * 365 / nullif(CAST(COGS AS DOUBLE), 0) AS DaysOfInventory
+FROM s"""
+
+# Every day of every pair, one row each.
+STORE_STOCKOUTS_SQL = r"""
+WITH m AS (
+  SELECT Store, ProductId, ReceivingDate AS day, Quantity AS q FROM purchases WHERE year(ReceivingDate) = 2024
+  UNION ALL SELECT Store, ProductId, SalesDate, -SalesQuantity FROM store_sales WHERE year(SalesDate) = 2024
+  UNION ALL SELECT Store, ProductId, DATE '2024-01-01', coalesce(onHand, 0) FROM begin_inventory),
+net AS (SELECT Store, ProductId, day, sum(q) AS q FROM m GROUP BY ALL),
+pair AS (SELECT Store, ProductId, min(day) AS first FROM net GROUP BY ALL),
+grid AS (
+  SELECT Store, ProductId, first + CAST(i AS INTEGER) AS day FROM pair, range(366) t(i)
+  WHERE first + CAST(i AS INTEGER) <= DATE '2024-12-31'),
+stock AS (
+  SELECT g.Store, g.ProductId, g.day, sum(coalesce(q, 0)) OVER (PARTITION BY g.Store, g.ProductId ORDER BY g.day) AS s
+  FROM grid g LEFT JOIN net USING (Store, ProductId, day)),
+o AS (
+  SELECT *, CASE WHEN s <= 0 THEN day - CAST(row_number() OVER (PARTITION BY Store, ProductId, s <= 0 ORDER BY day) AS INTEGER) END AS run
+  FROM stock),
+runs AS (SELECT Store, ProductId, run, count(*) AS n FROM o WHERE run IS NOT NULL GROUP BY ALL),
+longest AS (SELECT Store, ProductId, max(n) AS n FROM runs GROUP BY ALL)
+SELECT o.Store, o.ProductId, count(*) AS DaysTracked, count(run) AS StockoutDays, count(DISTINCT run) AS Stockouts,
+       coalesce(any_value(l.n), 0) AS LongestStockout, min(CASE WHEN s <= 0 THEN day END) AS FirstStockout,
+       max(CASE WHEN day = DATE '2024-12-31' THEN s END) AS ClosingStock
+FROM o LEFT JOIN longest l USING (Store, ProductId) GROUP BY o.Store, o.ProductId"""
+
+REPLENISHMENT_PLAN_SQL = r"""
+WITH d AS (SELECT Store, ProductId, SalesDate, sum(SalesQuantity) AS q FROM store_sales WHERE year(SalesDate) = 2024 GROUP BY ALL),
+p AS (SELECT Store, ProductId, sum(q) AS s, sum(q * q) AS qq FROM d GROUP BY ALL),
+e AS (SELECT Store, ProductId, sum(onHand) AS stock FROM end_inventory GROUP BY ALL),
+l AS (SELECT ProductId, avg(ReceivingDate - PODate) AS LeadDays FROM purchases WHERE ReceivingDate >= PODate GROUP BY ProductId),
+r AS (
+  SELECT Store, ProductId, coalesce(s / 366.0::DOUBLE, 0) AS DailyDemand,
+         coalesce(sqrt((366 * qq - s * s)::DOUBLE) / 366, 0) AS DemandStdDev, LeadDays, CAST(coalesce(stock, 0) AS BIGINT) AS StockOnHand
+  FROM p FULL JOIN e USING (Store, ProductId) LEFT JOIN l USING (ProductId)),
+x AS (SELECT *, DailyDemand * LeadDays + 1.65::DOUBLE * DemandStdDev * sqrt(LeadDays) AS ReorderPoint FROM r)
+SELECT Store, ProductId, DailyDemand, DemandStdDev, LeadDays, ReorderPoint, StockOnHand,
+       CASE WHEN ReorderPoint IS NOT NULL THEN CAST(greatest(ceil(ReorderPoint - StockOnHand), 0) AS BIGINT) END AS OrderUnits
+FROM x"""
+
+PRICE_ELASTICITY_SQL = r"""
+WITH w AS (
+  SELECT ProductId, (SalesDate - DATE '2024-01-01') // 7 AS week, sum(SalesQuantity) AS u,
+         sum(SalesQuantity * CAST(round(SalesPrice * 100) AS BIGINT)) AS c
+  FROM store_sales WHERE SalesDate BETWEEN DATE '2024-01-01' AND DATE '2024-12-29' AND SalesPrice > 0 GROUP BY ALL),
+p AS (SELECT ProductId, u, (2 * c + u) // (2 * u) AS cents FROM w WHERE u > 0 AND c > 0),
+f AS (
+  SELECT ProductId, count(*) AS Weeks, count(DISTINCT cents) AS PriceLevels, min(u) = max(u) AS steady,
+         covar_pop(ln(u), ln(cents / 100)) AS cov, var_pop(ln(cents / 100)) AS vp, var_pop(ln(u)) AS vu
+  FROM p WHERE cents > 0 GROUP BY ProductId)
+SELECT ProductId, Weeks, PriceLevels, CASE WHEN PriceLevels = 1 THEN NULL WHEN steady THEN 0 ELSE cov / vp END AS Elasticity,
+       CASE WHEN PriceLevels > 1 AND NOT steady THEN cov * cov / (vp * vu) END AS RSquared
+FROM f"""
+
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
     "monthly_inventory_ledger": MONTHLY_LEDGER_SQL,
@@ -1056,4 +1141,9 @@ REFERENCE_SQL = {
     "kpi_report_labels": KPI_REPORT_LABELS_SQL,
     "landing_csv_load": LANDING_CSV_LOAD_SQL,
     "kernel_density": KERNEL_DENSITY_SQL,
+    "landed_cost_margin": LANDED_COST_MARGIN_SQL,
+    "store_performance": STORE_PERFORMANCE_SQL,
+    "store_stockouts": STORE_STOCKOUTS_SQL,
+    "replenishment_plan": REPLENISHMENT_PLAN_SQL,
+    "price_elasticity": PRICE_ELASTICITY_SQL,
 }

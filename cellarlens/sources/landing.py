@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from .schemas import LANDING_FILES, raw_schema
 
 # One field after its comma: optionally padded double-quoted text (with "" escapes), or anything up to the next comma.
@@ -149,3 +150,48 @@ def load_landing(landing: DataFrame, target_dir: str) -> DataFrame:
     return (report.join(loaded, ["batch", "file_name"], "left")
             .select("batch", "table_name", rows.alias("rows_loaded"),
                     F.when(rows > 0, F.lit("loaded")).otherwise(F.lit("failed")).alias("status")))
+
+
+def field_faults(landing: DataFrame) -> DataFrame:
+    """Every delivered field that loads with loss, with its whole line.
+
+    Returns ``batch``, ``file_name``, ``line_no``, ``line``, ``Position`` (from 1), ``ColumnName``, ``Reason`` and
+    ``RawValue``. Reasons: 'missing' (the line ends before the column), 'unreadable' (text that gives no value of the
+    column's type), 'rounded' (a number loses a fraction) and 'surplus' (a field after the last column).
+    """
+    columns = F.create_map(*[part for file_name, table in LANDING_FILES.items() for part in (
+        F.lit(file_name), F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type"))
+                                    for f in raw_schema(table).fields]))])
+    lines = landing.filter(F.col("file_name").isin(*LANDING_FILES) & (F.col("line_no") > 1))
+    # The shorter of the two lists is filled up with NULLs: without a field it is missing, without a column surplus.
+    pairs = F.arrays_zip(split_fields(F.col("line")).alias("raw"), F.try_element_at(columns, F.col("file_name")).alias("column"))
+    fields = (lines.select("batch", "file_name", "line_no", "line", F.posexplode(pairs).alias("_at", "_field"))
+              .select("batch", "file_name", "line_no", "line", (F.col("_at") + 1).alias("Position"),
+                      F.col("_field.column.name").alias("ColumnName"), F.col("_field.column.type").alias("_type"),
+                      F.col("_field.raw").isNull().alias("_missing"), field_text(F.col("_field.raw")).alias("RawValue")))
+    text, kind = F.col("RawValue"), F.col("_type")
+    unreadable, rounded = F.lit(False), F.lit(False)
+    for dtype in {f.dataType for table in LANDING_FILES.values() for f in raw_schema(table).fields} - {T.StringType()}:
+        value = typed_value(text, dtype)
+        unreadable = F.when(kind == dtype.simpleString(), value.isNull()).otherwise(unreadable)
+        if not isinstance(dtype, T.DateType):
+            places = dtype.scale if isinstance(dtype, T.DecimalType) else 0
+            # Digits are looked up in the text, as it may have more of them than any number type.
+            lost = F.when(text.rlike("[eE]"), text.try_cast(NUMBER_TYPE) != value).otherwise(
+                text.rlike(rf"\.[0-9]{{{places}}}[0-9]*[1-9]"))
+            rounded = F.when(kind == dtype.simpleString(), lost).otherwise(rounded)
+    reason = (F.when(kind.isNull(), "surplus").when(F.col("_missing"), "missing")
+              .when(text.isNotNull() & unreadable, "unreadable").when(text.isNotNull() & rounded, "rounded"))
+    return (fields.withColumn("Reason", reason).filter("Reason is not null")
+            .select("batch", "file_name", "line_no", "line", "Position", "ColumnName", "Reason", "RawValue"))
+
+
+def quarantine_lines(landing: DataFrame, path: str) -> DataFrame:
+    """Write each line with a faulty field once and unchanged to the table at ``path``, and return the faulty fields.
+
+    The table is replaced, also when no line is faulty. Only faulty lines are shuffled.
+    """
+    key = ["batch", "file_name", "line_no"]
+    faults = materialize(field_faults(landing).dropDuplicates([*key, "Position"]))
+    faults.select(*key, "line").dropDuplicates(key).write.mode("overwrite").parquet(path)
+    return faults.drop("line")
