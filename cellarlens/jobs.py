@@ -50,7 +50,8 @@ def monthly_inventory_ledger(spark: SparkSession, tables_dir: str, target_dir: s
 def derived_tables_refresh(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild and store both derived tables; one row per table with the rows written."""
     m = model(spark, tables_dir)
-    return marts.refresh_derived_tables(m.summary_plan(), m.ledger_plan(), refresh_dir(spark, tables_dir, target_dir))
+    ledger = m.ledger  # before the summary, which then needs no scan of its own
+    return marts.refresh_derived_tables(m.summary, ledger, refresh_dir(spark, tables_dir, target_dir))
 
 
 # Inventory health ---------------------------------------------------------------

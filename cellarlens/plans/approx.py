@@ -1,32 +1,32 @@
-"""Approximate aggregates over all sales lines, for review at scale.
+"""Price quantiles and distinct counts over all sales lines, for review at scale.
 
-Both use mergeable sketches (quantile summaries, HyperLogLog++), so they
-aggregate partially on the map side and a hot SKU or store costs no more
-than any other.
+Both aggregate partially on the map side (price counts, HyperLogLog++), so a
+hot SKU or store costs no more than any other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILES = (0.05, 0.5, 0.95)
-# Relative rank error of the quantile sketch is 1 / accuracy.
-QUANTILE_ACCURACY = 10000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
 
-def sku_price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per SKU: exact line count and approximate P05, P50, P95 of the selling price."""
-    priced = sales.filter(F.col("SalesPrice").isNotNull())
-    q = F.percentile_approx("SalesPrice", list(QUANTILES), accuracy)
-    agg = priced.groupBy("ProductId").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return agg.select("ProductId", F.col("n").cast("bigint"),
-                      *[F.col("_q")[i].cast("decimal(10,2)").alias(name)
-                        for i, name in enumerate(["P05", "P50", "P95"])])
+def sku_price_quantiles(sales: DataFrame) -> DataFrame:
+    """Per SKU: line count and the P05, P50 and P95 of the selling price, each the price of a line.
+
+    Lines are counted by price first. A SKU has few prices, so ranking them is exact and takes less than a sketch would.
+    """
+    prices = sales.filter("SalesPrice is not null").groupBy("ProductId", "SalesPrice").agg(F.count(F.lit(1)).alias("_lines"))
+    sku = Window.partitionBy("ProductId")
+    ranked = prices.select("ProductId", "SalesPrice", F.sum("_lines").over(sku).alias("n"),
+                           F.sum("_lines").over(sku.orderBy("SalesPrice")).alias("_rank"))
+    return ranked.groupBy("ProductId", "n").agg(
+        *[F.min(F.when(F.col("_rank") >= F.col("n") * q, F.col("SalesPrice"))).alias(f"P{q * 100:02.0f}") for q in QUANTILES])
 
 
 def store_assortment(sales: DataFrame, start: dt.date = dt.date(2024, 1, 1), months: int = 12,

@@ -62,11 +62,15 @@ def product_summary(master: DataFrame, purchases: DataFrame, sales: DataFrame) -
     A repeated master row repeats its summary row; lines of SKUs missing from
     the master are ignored. Profit uses the master unit cost times units sold.
     """
+    return summary_rows(master, purchase_totals(purchases).join(sales_totals(sales).drop("LineCount"), "ProductId"))
+
+
+def summary_rows(master: DataFrame, totals: DataFrame) -> DataFrame:
+    """The SKU summary from the yearly totals of the SKUs that were both bought and sold at a price."""
     m = master.select(
         "ProductId", "Description", "VendorNumber", "VendorName",
         F.col("Volume").alias("Volume_ml"), F.col("Price").alias("ActualPrice"), "PurchasePrice")
-    joined = (m.join(purchase_totals(purchases), "ProductId", "inner")
-              .join(sales_totals(sales).drop("LineCount"), "ProductId", "inner"))
+    joined = m.join(totals, "ProductId", "inner")
     zero_money = F.lit(0).cast("decimal(10,2)")
     zero_total = F.lit(0).cast("decimal(20,2)")
     filled = joined.select(
@@ -128,9 +132,44 @@ def monthly_inventory_ledger(master: DataFrame, begin_inventory: DataFrame, purc
                  sales.filter(s_in)
                  .select("ProductId", s_idx.alias("_m"), F.lit(0).cast("bigint").alias("_in"),
                          F.col("SalesQuantity").cast("bigint").alias("_out"))))
-    per_sku = moves.groupBy("ProductId").agg(
-        *[F.sum(F.when(F.col("_m") == i, F.col("_in"))).alias(f"_in{i}") for i in range(months)],
-        *[F.sum(F.when(F.col("_m") == i, F.col("_out"))).alias(f"_out{i}") for i in range(months)])
+    return ledger_rows(master, begin_inventory, moves.groupBy("ProductId").agg(*_month_sums(months)), start, months)
+
+
+def _month_sums(months: int) -> list:
+    return [F.sum(F.when(F.col("_m") == i, F.col(f"_{way}"))).alias(f"_{way}{i}") for way in ("in", "out") for i in range(months)]
+
+
+def sku_movements(purchases: DataFrame, sales: DataFrame, start: dt.date = DEFAULT_PERIOD_START,
+                  months: int = DEFAULT_PERIOD_MONTHS) -> DataFrame:
+    """Yearly priced totals and monthly units per SKU, for jobs that need both derived tables: each fact table is read once."""
+    p_in, p_idx = _period_index("ReceivingDate", start, months)
+    s_in, s_idx = _period_index("SalesDate", start, months)
+    bought, sold = F.col("PurchasePrice") > 0, F.col("SalesPrice") > 0
+    lines = (purchases.select("ProductId", F.when(p_in, p_idx).alias("_m"), F.col("Quantity").cast("bigint").alias("_in"),
+                              F.when(bought, 1).alias("_buy"), F.when(bought, F.col("Quantity")).alias("_units_bought"),
+                              F.when(bought, F.col("Dollars")).alias("_spent"))
+             .unionByName(
+                 sales.select("ProductId", F.when(s_in, s_idx).alias("_m"), F.col("SalesQuantity").cast("bigint").alias("_out"),
+                              F.when(sold, 1).alias("_sell"), F.when(sold, F.col("SalesQuantity")).alias("_units_sold"),
+                              F.when(sold, F.col("SalesDollars")).alias("_earned"),
+                              F.when(sold, F.col("SalesQuantity") * F.col("SalesPrice")).alias("_worth")),
+                 allowMissingColumns=True))
+    return lines.groupBy("ProductId").agg(
+        F.count("_buy").alias("_buys"), F.count("_sell").alias("_sells"),
+        F.sum("_units_bought").alias("TotalQuantityPurchased"), F.sum("_spent").alias("TotalPurchaseDollars"),
+        F.sum("_units_sold").alias("TotalQuantitySold"), F.sum("_earned").alias("TotalSalesDollars"),
+        F.round(F.try_divide(F.sum("_worth"), F.sum("_units_sold")), 2).cast("decimal(10,2)").alias("SalesPrice"),
+        *_month_sums(months))
+
+
+def traded(movements: DataFrame) -> DataFrame:
+    """Yearly totals of the SKUs that were both bought and sold at a price."""
+    return movements.filter("_buys > 0 and _sells > 0").select(
+        "ProductId", "TotalQuantityPurchased", "TotalPurchaseDollars", "TotalQuantitySold", "TotalSalesDollars", "SalesPrice")
+
+
+def ledger_rows(master: DataFrame, begin_inventory: DataFrame, per_sku: DataFrame, start: dt.date, months: int) -> DataFrame:
+    """The monthly ledger from units received (``_in0`` and on) and sold (``_out0`` and on) per SKU."""
     skus = master.select("ProductId").distinct()
     wide = (skus.join(per_sku, "ProductId", "left")
             .join(opening_stock(begin_inventory), "ProductId", "left"))

@@ -39,8 +39,15 @@ class RetailModel:
         return marts.monthly_inventory_ledger(t.purchase_prices, t.begin_inventory, t.purchases,
                                               t.store_sales, self.start, self.months)
 
+    @cached_property
+    def movements(self) -> DataFrame:
+        t = self.tables
+        return materialize(marts.sku_movements(t.purchases, t.store_sales, self.start, self.months))
+
     @cached_property
     def summary(self) -> DataFrame:
+        if "movements" in vars(self):  # the ledger has already read the facts
+            return materialize(marts.summary_rows(self.tables.purchase_prices, marts.traded(self.movements)))
         return materialize(self.summary_plan())
 
     @cached_property
@@ -49,7 +56,8 @@ class RetailModel:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return materialize(self.ledger_plan())
+        t = self.tables
+        return materialize(marts.ledger_rows(t.purchase_prices, t.begin_inventory, self.movements, self.start, self.months))
 
     @cached_property
     def valuation(self) -> DataFrame:

@@ -45,3 +45,11 @@ def test_fact_aggregation_is_partial_before_the_shuffle(spark, small):
     text = plan_text(jobs.model(spark, small).summary_plan())
     assert "partial_sum(SalesQuantity" in text and "partial_sum(Quantity" in text
     assert "GreaterThan(SalesPrice,0.00)" in text and "GreaterThan(PurchasePrice,0.00)" in text
+
+
+def test_summary_after_the_ledger_reads_no_facts(spark, small):
+    m = jobs.model(spark, small)
+    assert m.ledger.columns and "store_sales" not in plan_text(m.summary)
+    assert sorted(m.summary.collect(), key=str) == sorted(m.summary_plan().collect(), key=str)
+    assert sorted(m.ledger.collect(), key=str) == sorted(m.ledger_plan().collect(), key=str)
+    assert (m.summary.schema, m.ledger.schema) == (m.summary_plan().schema, m.ledger_plan().schema)
