@@ -2,10 +2,11 @@
 
 Licence templates are short phrases. Most of their words are common, so each
 template is indexed only under the words that are rarest in the corpus itself,
-together with their place in the template. A document is looked up by the rare
-words it holds: each one says where a template would have to start, and a
+together with their place in its key phrase. A document is looked up by the rare
+words it holds: each one says where a key phrase would have to start, and a
 template is a candidate where all its rare words name the same start. Candidates
-are then verified: the template's key phrase must stand there word for word.
+are then verified: the key phrase must stand there word for word. The rest of the
+template may be missing, also where the text opens with the key phrase.
 """
 
 from __future__ import annotations
@@ -86,8 +87,9 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = BASE_TEMPLA
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of base phrases), ``first_word`` and ``last_word`` (smallest and
     largest start of a base phrase, else null), ``base_labels`` and ``labels`` (distinct, sorted, comma-joined; empty if
     none), ``score`` (the largest share of a template's words that stand in place at a candidate, 0 without one) and
-    ``matches`` (template label, start and share of each verified place). Null and empty texts have no words. Other
-    columns of ``docs`` aren't read. An empty table gives no rows.
+    ``matches`` (template label, start and share of each verified place). Where a text opens within a template, the words
+    before it don't count for the share, and the start is 0. Null and empty texts have no words. Other columns of
+    ``docs`` aren't read. An empty table gives no rows.
     """
     text = F.col("text")
     frequency = word_frequencies(docs, {w for t in templates for w in t.words})
@@ -98,7 +100,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = BASE_TEMPLA
         rarest = sorted(key, key=lambda i: (frequency.get(t.words[i], 0), i))[:rare_words]
         lookups.append(len(rarest))
         for i in rarest:
-            postings[t.words[i]].append((n, i))
+            postings[t.words[i]].append((n, i - t.key_at))
     index = F.create_map(*[x for w, places in sorted(postings.items()) for x in (
         F.lit(w), F.array(*[F.struct(F.lit(n).alias("n"), F.lit(i).alias("at")) for n, i in places]))])
     known = F.array(*map(F.lit, sorted(postings)))
@@ -122,11 +124,14 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = BASE_TEMPLA
 
     def judged(c: Column) -> Column:
         t = F.get(rows, c["n"])
-        there = F.slice("words", c["start"] + 1, F.size(t["words"]))
-        same = F.size(F.filter(F.zip_with(t["words"], there, lambda a, b: F.coalesce(a == b, F.lit(False))), lambda x: x))
-        verified = F.slice("words", c["start"] + t["key_at"] + 1, F.size(t["key"])) == t["key"]
-        return F.struct(t["label"].alias("label"), t["base"].alias("base"), c["start"].cast("long").alias("start"),
-                        (same / F.size(t["words"])).alias("share"), verified.alias("verified"))
+        before = F.least(c["start"], t["key_at"])  # words of the template that fit between the text's start and the key phrase
+        start = c["start"] - before
+        inside = F.slice(t["words"], t["key_at"] - before + 1, F.size(t["words"]))
+        there = F.slice("words", start + 1, F.size(inside))
+        same = F.size(F.filter(F.zip_with(inside, there, lambda a, b: F.coalesce(a == b, F.lit(False))), lambda x: x))
+        verified = F.slice("words", c["start"] + 1, F.size(t["key"])) == t["key"]
+        return F.struct(t["label"].alias("label"), t["base"].alias("base"), start.cast("long").alias("start"),
+                        (same / F.size(inside)).alias("share"), verified.alias("verified"))
 
     scanned = scanned.withColumn("judged", F.coalesce(F.transform("candidates", judged), F.array()))
     verified = F.filter("judged", lambda m: m["verified"])

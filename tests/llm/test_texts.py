@@ -86,6 +86,16 @@ def test_licenses_and_their_places(docs):
 
 def test_languages_of_held_out_texts(docs):
     # Made-up languages: each has letters and endings of its own.
+def test_texts_that_open_with_a_licence_name(docs):
+    names = {"MIT License (c) someone": "mit", "Apache License Version 2.0, January": "apache-2.0", "Mozilla Public License Version 2.0": "mpl-2.0",
+             "CC BY-NC 4.0 applies": "cc-by,cc-by-nc", "Affero General Public License": "agpl,gpl", "license": ""}
+    opening = {r.doc_id: r for r in scan_licenses(docs(list(enumerate(names)))).collect()}
+    later = {r.doc_id: r for r in scan_licenses(docs([(i, f"{'word ' * 20}{t}") for i, t in enumerate(names)])).collect()}
+    assert [opening[i].labels for i in range(len(names))] == [later[i].labels for i in range(len(names))] == list(names.values())
+    assert [(m.start, m.share) for m in opening[0].matches] == [(0, 1.0)]  # words before the text don't count
+    assert opening[2].score == pytest.approx(5 / 6) and opening[5].score == 0.0
+
+
     rng = random.Random(3)
     kinds = {"xa": ("ka", "lo", "mi"), "xb": ("sch", "ung", "er")}
     rows = [(i, " ".join("".join(rng.choices(kinds[k], k=3)) for _ in range(20)), "s", k) for i in range(60) for k in [rng.choice(list(kinds))]]
