@@ -12,7 +12,7 @@ from .nearest import nearest_neighbours
 from .packing import pack_documents
 from .repeated_passages import remove_repeated_passages
 from .source_mix import mix_sources
-from .storage import table
+from .storage import stored, table, with_own_ids
 from .top_k import top_inner_products
 from .url_filter import judge_urls
 
@@ -56,8 +56,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training sequence and place of every piece of every document."""
-    return pack_documents(table(spark, tables_dir, "documents"))
+    """The training sequence and place of every piece of every document; near-duplicates never share a sequence."""
+    docs = with_own_ids(table(spark, tables_dir, "documents").select("doc_id", "text", "source"), "given_id")
+    groups = stored(near_duplicates(docs).select("doc_id", "component_id"))
+    grouped = docs.join(groups, "doc_id").select(F.col("given_id").alias("doc_id"), "text", "source", "component_id")
+    return pack_documents(grouped, cluster="component_id")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

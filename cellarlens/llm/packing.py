@@ -2,7 +2,7 @@
 
 Documents are cut into pieces of at most one sequence and put, longest first,
 into the fullest sequence (bin) that still has room. A bin takes no two pieces
-that conflict: copies of the same text, or more documents of one source than its
+that conflict: copies of the same text, documents of one cluster, or more documents of one source than its
 share of the corpus calls for. Each bin carries a bitmap of the duplicate
 clusters and source places it holds. Bins are kept in order of the room they
 have left; the search starts at the tightest one that fits and moves on to its
@@ -52,8 +52,8 @@ def best_fit(words: list[int], conflicts: list[int], capacity: int) -> list[tupl
     return placed
 
 
-def _bitmaps(sources: pd.Series, clusters: pd.Series, words: np.ndarray, capacity: int) -> list[int]:
-    """A bit for the duplicate cluster of each row, where it has several, and one for its place in its source.
+def _bitmaps(sources: pd.Series, copies: pd.Series, clusters: pd.Series, words: np.ndarray, capacity: int) -> list[int]:
+    """Bits for the text and the duplicate cluster of each row, where they have several, and one for its place in its source.
 
     A source has as many places in a bin as its share of the rows of an average bin, rounded up, and one more.
     """
@@ -63,11 +63,12 @@ def _bitmaps(sources: pd.Series, clusters: pd.Series, words: np.ndarray, capacit
     first, bits = {}, 0
     for s in sizes.index:
         first[s], bits = bits, bits + places[s]
-    several = {c: bits + i for i, c in enumerate(c for c, n in clusters.value_counts().items() if n > 1)}
+    shared = pd.concat([clusters, copies[copies != clusters]]).value_counts()
+    several = {c: 1 << bits + i for i, c in enumerate(c for c, n in shared.items() if n > 1)}
     seen: Counter = Counter()
     out = []
-    for source, cluster in zip(sources, clusters):
-        out.append(1 << (first[source] + seen[source] % places[source]) | (1 << several[cluster] if cluster in several else 0))
+    for source, copy, cluster in zip(sources, copies, clusters):
+        out.append(1 << (first[source] + seen[source] % places[source]) | several.get(copy, 0) | several.get(cluster, 0))
         seen[source] += 1
     return out
 
@@ -78,7 +79,7 @@ def _pack_group(capacity: int):
         sizes = rows["size"].to_numpy()
         full = np.maximum(0, -(-sizes // capacity) - 1)  # pieces that fill a bin
         last = sizes - full * capacity
-        places = best_fit(last.tolist(), _bitmaps(rows["source"], rows["cluster"], last, capacity), capacity)
+        places = best_fit(last.tolist(), _bitmaps(rows["source"], rows["copy"], rows["cluster"], last, capacity), capacity)
         bins = 1 + max(b for b, _ in places)
         row = np.repeat(rows["row"].to_numpy(), full)
         ends = pd.DataFrame({"row": rows["row"], "piece": full, "bin": [b for b, _ in places],
@@ -91,10 +92,12 @@ def _pack_group(capacity: int):
     return pack
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, *, group_docs: int = GROUP_DOCS) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, *, cluster: str | None = None,
+                   group_docs: int = GROUP_DOCS) -> DataFrame:
     """Where each piece of each document goes.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns aren't read. Returns ``doc_id``, ``piece`` (from 0, in text order), ``bin``, ``start``
+    ``docs`` has ``doc_id``, ``text``, ``source`` and, if named, the column ``cluster``, whose equal values never share a bin
+    (null is no cluster); other columns aren't read. Returns ``doc_id``, ``piece`` (from 0, in text order), ``bin``, ``start``
     (word offset in the bin) and ``words``. A text of more than ``capacity`` words gives full pieces, a bin each, and a
     last one that is packed with others. The pieces of a document have all its words; in a bin they don't overlap and
     add up to ``capacity`` words at most. Null and empty texts give one piece of no words, with null ``bin`` and
@@ -102,13 +105,15 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, *, group_docs: int
     own. Repeated rows are packed each. An empty table gives no rows.
     """
     plain = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
+    copy = F.xxhash64(plain)
+    group = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster, F.lit("cluster"))).otherwise(copy) if cluster else copy
     sizes = stored(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
-                               word_count(F.col("text")).alias("size"), F.xxhash64(plain).alias("cluster"))
+                               word_count(F.col("text")).alias("size"), copy.alias("copy"), group.alias("cluster"))
                    .withColumn("row", F.monotonically_increasing_id()))
     some = sizes.filter("size > 0")
     groups = max(1, -(-some.count() // group_docs))
     packed = (some.withColumns({"group": F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(groups)), "order": F.xxhash64("doc_id")})
-              .select("group", "order", "row", "source", "size", "cluster")
+              .select("group", "order", "row", "source", "size", "copy", "cluster")
               .groupBy("group").applyInPandas(_pack_group(capacity), _PACKED))
     ids = sizes.select("row", "doc_id")
     empty = sizes.filter("size = 0").selectExpr("doc_id", "0 piece", "cast(null as long) bin", "cast(null as int) start", "0 words")

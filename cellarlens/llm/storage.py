@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, output_root
 
@@ -25,3 +26,16 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_own_ids(docs: DataFrame, given: str) -> DataFrame:
+    """``docs`` with a unique ``doc_id`` for each row, in the order of the old one, which the new column ``given`` keeps.
+
+    Ids that are unique and not null stay as they are; else all rows are numbered, those without an id last.
+    """
+    kept = docs.withColumn(given, F.col("doc_id"))
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return kept
+    # The second key lets many rows with the same id be sorted by several tasks.
+    order = [F.col(given).asc_nulls_last(), F.monotonically_increasing_id()]
+    return stored(kept.sort(*order).withColumn("doc_id", F.monotonically_increasing_id()))

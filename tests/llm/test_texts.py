@@ -4,7 +4,9 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from cellarlens.llm.jobs import document_packing
 from cellarlens.llm.language import held_out, identify_languages
 from cellarlens.llm.license_scan import scan_licenses
 from cellarlens.llm.near_duplicates import near_duplicates
@@ -84,8 +86,6 @@ def test_licenses_and_their_places(docs):
     assert found[5].labels == "mit" and found[5].score == 1.0 and found[3].score == 0.0
 
 
-def test_languages_of_held_out_texts(docs):
-    # Made-up languages: each has letters and endings of its own.
 def test_texts_that_open_with_a_licence_name(docs):
     names = {"MIT License (c) someone": "mit", "Apache License Version 2.0, January": "apache-2.0", "Mozilla Public License Version 2.0": "mpl-2.0",
              "CC BY-NC 4.0 applies": "cc-by,cc-by-nc", "Affero General Public License": "agpl,gpl", "license": ""}
@@ -96,6 +96,8 @@ def test_texts_that_open_with_a_licence_name(docs):
     assert opening[2].score == pytest.approx(5 / 6) and opening[5].score == 0.0
 
 
+def test_languages_of_held_out_texts(docs):
+    # Made-up languages: each has letters and endings of its own.
     rng = random.Random(3)
     kinds = {"xa": ("ka", "lo", "mi"), "xb": ("sch", "ung", "er")}
     rows = [(i, " ".join("".join(rng.choices(kinds[k], k=3)) for _ in range(20)), "s", k) for i in range(60) for k in [rng.choice(list(kinds))]]
@@ -137,6 +139,37 @@ def test_packing_places_every_word_once(docs):
     assert best_fit([5, 4, 3, 2], [1, 2, 1, 4], 8) == [(0, 0), (1, 0), (1, 4), (0, 5)]
 
 
+def bins_of(packed):
+    bins = {}
+    for r in packed.collect():
+        bins.setdefault(r.bin, []).append(r.doc_id)
+    return bins.values()
+
+
+def test_clusters_never_share_a_sequence(docs):
+    # Near copies: each has a word of its own.
+    rows = [(i, f"the same few words again {i}" if i % 4 == 0 else f"w{i} " * 6, "s") for i in range(80)]
+    frame = docs([*rows, (100, "COPY É", "s"), (101, "copy é", "s")])
+    clusters = frame.withColumn("group", F.when(F.col("doc_id") % 4 == 0, "near").when(F.col("doc_id") == 101, "other"))
+    found = bins_of(pack_documents(clusters, 64, cluster="group"))
+    assert sorted(i for held in found for i in held) == [*range(80), 100, 101]
+    assert all(sum(i % 4 == 0 for i in held) <= 1 and not {100, 101} <= {*held} for held in found)
+
+
+def test_packing_job_keeps_near_copies_apart(spark, docs, tmp_path):
+    base = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*base[:30], f"x{i}", *base[31:]]), "s") for i in range(12)]
+    rows += [(i, f"v{i} " * 60, "s") for i in range(12, 40)]
+    odd = [(None, "no id", "s"), (5, "an id twice", "s"), (50, None, "s")]
+    docs([*rows, *odd]).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = document_packing(spark, str(tmp_path))
+    assert sorted((r.doc_id is None, r.doc_id, r.words) for r in packed.collect() if r.doc_id is not None) == sorted(
+        (False, i, len((t or "").split())) for i, t, _ in [*rows, *odd] if i is not None)
+    assert packed.filter("doc_id is null").count() == 1
+    whole = bins_of(packed.filter("words = 60"))
+    assert all(sum(i < 12 for i in held) <= 1 for held in whole)
+
+
 @pytest.mark.parametrize("job", [remove_repeated_passages, near_duplicates, scan_licenses, mix_sources, pack_documents,
                                  lambda d: identify_languages(d, d)])
 def test_empty_tables_give_no_rows(docs, job):
