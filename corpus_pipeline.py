@@ -6,6 +6,8 @@ returns where each piece of text goes.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,16 @@ from cellarlens.llm.near_duplicates import near_duplicates
 from cellarlens.llm.packing import pack_documents
 from cellarlens.llm.repeated_passages import remove_repeated_passages
 from cellarlens.llm.source_mix import mix_sources
-from cellarlens.llm.storage import stored, table
+from cellarlens.llm.storage import stored, table, with_own_ids
+
+
+def by_row(stage):
+    """Let a stage that needs unique ids treat each row as a document of its own, also where ids are null or repeated."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        kept = stage(spark, with_own_ids(docs, "_given_id"), sf_dir)
+        return kept.withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
+    return run_stage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,17 +34,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+@by_row
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates.
-
-    From here on, ids are unique: of rows that share one, the row with the smallest hash stays, and rows without one go.
-    """
-    kept = docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
-    # Grouped by the key of the join, so a large corpus isn't shuffled again.
-    one = kept.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("_row"))
-    return one.select("_row.*")
+    """Keep the first document of each group of near-duplicates."""
+    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
+@by_row
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents of which nothing is left."""
     cut = remove_repeated_passages(docs, carry=True).filter("n_removed = 0 or kept != ''")
@@ -43,6 +50,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
+@by_row
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target weights."""
     copies = mix_sources(docs).filter("copies > 0").select("doc_id", F.col("copies").alias("_copies"))

@@ -31,8 +31,11 @@ def test_every_stage_takes_effect(spark, docs):
     known, single, cut, mixed, packed = kept
     assert {r.doc_id for r in known} == {r[0] for r in rows} - {102, 103}
     assert {r.lang for r in known} == {"xa", "xb"}
-    assert sorted(r.doc_id for r in single) == [*range(40), 104, 105]
-    assert {r.doc_id: passage in r.text for r in cut if r.doc_id > 100} == {104: True, 105: False}
+    # The row without an id and both texts of id 7 stay.
+    assert sorted((r.doc_id for r in single), key=str) == sorted([*range(40), 7, 104, 105, None], key=str)
+    assert {r.text for r in single} >= {rows[7][1], rows[-1][1], rows[-4][1]}
+    assert sorted((r.doc_id for r in cut), key=str) == sorted((r.doc_id for r in single), key=str)
+    assert {r.doc_id: passage in r.text for r in cut if (r.doc_id or 0) > 100} == {104: True, 105: False}
     words = sum(len(r.text.split()) for r in cut)
     assert abs(sum(len(r.text.split()) for r in mixed) - words) < 200
     assert {r.doc_id for r in mixed} == {r.doc_id for r in packed}
