@@ -157,6 +157,10 @@ def _scored(shared, keep):
     return score
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, *, sample_docs: int = SAMPLE_DOCS,
                        keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Predict the language of every text from the languages of ``labelled``.
@@ -168,10 +172,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, *, sample_docs: int
     """
     keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
     model = train(labelled, sample_docs)
-    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    rows = docs.select(*dict.fromkeys((*keep, "text")), known.alias("_known"))
+    rows = docs.select(*dict.fromkeys((*keep, "text")), has_letter(F.col("text")).alias("_known"))
     schema = T.StructType([rows.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
     return rows.mapInArrow(_scored(docs.sparkSession.sparkContext.broadcast(vars(model)), keep), schema)
 

@@ -11,7 +11,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarlens.llm.language import UNKNOWN, identify_languages
+from cellarlens.llm.language import UNKNOWN, has_letter, identify_languages
 from cellarlens.llm.near_duplicates import near_duplicates
 from cellarlens.llm.packing import pack_documents
 from cellarlens.llm.repeated_passages import remove_repeated_passages
@@ -29,9 +29,13 @@ def by_row(stage):
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language; the others get the language they are written in."""
-    found = identify_languages(docs, docs, keep=tuple(docs.columns))
-    return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drop documents without a letter; the others get the language they are written in.
+
+    Where no document has both a text and a language to learn from, they keep the language they have.
+    """
+    found = identify_languages(docs, docs, keep=tuple(docs.columns)).filter(has_letter(F.col("text")))
+    lang = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")).otherwise(F.col("lang"))
+    return found.withColumn("lang", lang).select(*docs.columns)
 
 
 @by_row

@@ -42,6 +42,12 @@ def test_every_stage_takes_effect(spark, docs):
     assert sum(r.words for r in packed) == sum(len(r.text.split()) for r in mixed)
 
 
+def test_documents_without_labels_stay(spark, docs):
+    rows = [(1, "some words", "s", None), (2, "12 34", "s", None), (3, None, "s", "xa"), (4, "", "s", None), (None, "more words", "s", "xa")]
+    found = corpus_pipeline.known_language(spark, docs(rows), "").collect()
+    assert {(r.doc_id, r.text, r.lang) for r in found} == {(1, "some words", None), (None, "more words", "xa")}
+
+
 def test_no_documents_give_no_sequences(spark, docs):
     frame = docs([])
     for _, stage in corpus_pipeline.STAGES:
