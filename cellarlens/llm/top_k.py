@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .vectors import best, matrix, spread, usable
+from .vectors import best, matrix, repeats, spread, top_rows, usable
 
 #: Rows of a block of candidates and of queries.
 CANDIDATES, QUERIES = 8192, 2048
@@ -67,11 +67,12 @@ def _search(k: int):
         if queries.num_rows and candidates.num_rows:
             values, ids = matrix(candidates["vector"]), candidates["vec_id"].to_numpy()
             order = np.argsort(values, axis=0, kind="stable").T.copy()
+            more = k + repeats(ids)  # so many rows have k different ids
             for query_id, query in zip(queries["vec_id"].to_numpy(), matrix(queries["vector"])):
-                at = aggregate_lists(query, values, order, k + int(np.count_nonzero(ids == query_id)))
+                at = aggregate_lists(query, values, order, more + int(np.count_nonzero(ids == query_id)))
                 at = at[ids[at] != query_id]
                 score = values[at] @ query
-                top = np.lexsort((ids[at], -score))[:k]
+                top = top_rows(ids[at], score, k)
                 rows.append((np.full(len(top), query_id), ids[at][top], score[top]))
         columns = [np.concatenate(x) for x in zip(*rows)] if rows else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
@@ -84,13 +85,14 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 10, *, scale: int
 
     ``vectors`` has ``vec_id`` and ``embedding``; each component x counts as floor(scale * x). Returns ``query_id``, ``rank`` (from 1), ``vec_id``
     and the integer ``score``; ties go to the smaller ``vec_id``. A query meets all rows but those with its own id, so it
-    has fewer than ``k`` results only where there are fewer such rows. Vectors that are null, empty or hold a null or
+    has fewer than ``k`` results only where there are fewer such ids. Rows with the same ``vec_id`` count as one vector: equal
+    rows change nothing, and of different ones the highest product of each pair of ids counts. Vectors that are null, empty or hold a null or
     non-finite component take no part, and vectors of different length never meet. An empty table gives no rows.
     """
     whole = stored(vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
         F.size("embedding").alias("width")))
-    queries = whole.filter(is_query)
+    queries = whole.filter(is_query).distinct()
     blocks, query_blocks = max(1, -(-whole.count() // block_rows)), max(1, -(-queries.count() // query_rows))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.select("*", every(blocks).alias("block"), spread(F.col("vec_id"), query_blocks, 5).alias("query_block"))

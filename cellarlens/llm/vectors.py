@@ -27,8 +27,24 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
+def repeats(ids: np.ndarray) -> int:
+    """How many rows have an id that an earlier row has too."""
+    return len(ids) - len(np.unique(ids))
+
+
+def top_rows(ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest scores of different ids, best first; ties go to the smaller id."""
+    order = np.lexsort((ids, -score))
+    _, first = np.unique(ids[order], return_index=True)
+    return order[np.sort(first)[:k]]
+
+
 def best(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` highest scores of each query with their rank; ties go to the smaller ``vec_id``."""
+    """The ``k`` vectors with the highest scores of each query with their rank; ties go to the smaller ``vec_id``.
+
+    A pair that was found several times counts once, with its highest score.
+    """
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return (pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int"), "vec_id", "score"))

@@ -73,3 +73,32 @@ def test_empty_vectors_give_no_rows(vectors):
     _, frame = vectors
     for search in (top_inner_products, nearest_neighbours):
         assert search(frame.filter("vec_id = 500"), F.lit(True)).collect() == []
+
+
+def repeated(spark):
+    """Vectors of which some rows occur several times, and one id has two different vectors."""
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(60)]
+    rows += [*rows[:10] * 6, (3, rng.normal(size=8).tolist())]
+    return rows, spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+
+@pytest.mark.parametrize("block_rows", [4096, 20])
+@pytest.mark.parametrize("search, scaled, k", [
+    (top_inner_products, lambda v: np.floor(v * 1024), 10),
+])
+def test_repeated_rows_take_one_rank(spark, search, scaled, k, block_rows):
+    rows, frame = repeated(spark)
+    values = [(i, scaled(np.array(v))) for i, v in rows]
+    expected = {}
+    for q in range(0, 60, 3):
+        scores = {}
+        for a in (v for i, v in values if i == q):
+            for i, v in values:
+                if i != q:
+                    scores[i] = max(scores.get(i, -np.inf), round(float(a @ v), 9))
+        expected[q] = sorted(scores, key=lambda i: (-scores[i], i))[:k]
+    found = {}
+    for r in sorted(search(frame, F.col("vec_id") % 3 == 0, k, block_rows=block_rows).collect()):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == expected
