@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .vectors import best, matrix, spread, usable
+from .vectors import best, matrix, repeats, spread, top_rows, usable
 
 #: Tables, and buckets looked into in each of them.
 TABLES, PROBES = 8, 16
@@ -87,17 +87,18 @@ def _ranked(k: int):
             rows, asked = (matrix(t["vector"]).astype(np.float64) for t in (candidates, queries))
             unit = rows / np.abs(rows).max(axis=1, keepdims=True)
             unit /= np.sqrt((unit * unit).sum(axis=1, keepdims=True))
+            more = k + repeats(ids)  # so many rows have k different ids
             for query_id, query in zip(queries["vec_id"].to_numpy(), asked):
                 near = unit @ (query / np.abs(query).max())
                 near[ids == query_id] = -np.inf
-                n = min(k, int(np.count_nonzero(ids != query_id)))
+                n = min(more, int(np.count_nonzero(ids != query_id)))
                 if not n:
                     continue
                 # Rows that differ from the n-th by rounding alone are ranked exactly.
                 bar = np.partition(near, len(near) - n)[len(near) - n]
                 at = np.flatnonzero(near >= bar - 1e-9 * max(1.0, abs(bar)))
                 score = cosines(query, rows[at])
-                top = np.lexsort((ids[at], -score))[:k]
+                top = top_rows(ids[at], score, k)
                 out.append((np.full(len(top), query_id), ids[at][top], score[top]))
         columns = [np.concatenate(x) for x in zip(*out)] if out else [np.empty(0, np.int64)] * 2 + [np.empty(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
@@ -110,7 +111,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, *, tables: int
 
     ``vectors`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
     exact cosine in double precision; ties go to the smaller ``vec_id``. More ``tables`` and ``probes`` find more of the
-    true neighbours. A query whose buckets hold fewer than ``k`` rows is compared with all vectors. Vectors that are
+    true neighbours. A query whose buckets hold fewer than ``k`` other ids is compared with all vectors. Rows with the same
+    ``vec_id`` count as one vector: equal rows change nothing, and of different ones the highest cosine of each pair of ids counts. Vectors that are
     null, empty, zero or hold a null or non-finite component take no part, and vectors of different length never meet.
     An empty table gives no rows.
     """
@@ -127,7 +129,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, *, tables: int
     right = indexed.join(sizes, place).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     keys = [*place, "block"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_ranked(k), _FOUND)
-    result = stored(best(found.distinct(), k))
+    result = stored(best(found, k))
 
     served = result.groupBy(F.col("query_id").alias("vec_id")).count().filter(F.col("count") >= k)
     alone = stored(whole.filter(is_query).join(served, "vec_id", "left_anti"))
@@ -137,4 +139,4 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, *, tables: int
     left = alone.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = whole.withColumn("block", spread(F.col("vec_id"), blocks))
     found = left.groupBy("width", "block").cogroup(right.groupBy("width", "block")).applyInArrow(_ranked(k), _FOUND)
-    return result.join(alone, result["query_id"] == alone["vec_id"], "left_anti").unionByName(best(found.distinct(), k))
+    return result.join(alone, result["query_id"] == alone["vec_id"], "left_anti").unionByName(best(found, k))

@@ -86,6 +86,7 @@ def repeated(spark):
 @pytest.mark.parametrize("block_rows", [4096, 20])
 @pytest.mark.parametrize("search, scaled, k", [
     (top_inner_products, lambda v: np.floor(v * 1024), 10),
+    (nearest_neighbours, lambda v: v / np.linalg.norm(v), 5),
 ])
 def test_repeated_rows_take_one_rank(spark, search, scaled, k, block_rows):
     rows, frame = repeated(spark)
