@@ -107,8 +107,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
     ``rules`` has the string columns ``verdict`` (allow or block), ``host`` (lower case) and ``path``.
-    ``rule`` is the longest fitting rule's host and path, else null; a url that no rule fits gets ``default``. Of rules
-    with the same host and path, block wins. Null urls and urls without ``://`` have an empty host and path, which no
+    ``rule`` is the longest fitting rule's host and path, else null; a url that no rule fits gets ``default``. Of equally
+    long ones, the first in code point order decides; of rules with the same host and path, block wins. Null urls and urls without ``://`` have an empty host and path, which no
     rule fits. Columns of ``pages`` that have the name of a result column are replaced. An empty table gives no rows.
     """
     rules = stored(rules.select(F.concat("host", "path").alias("key"), F.length("path").alias("length"),
@@ -128,8 +128,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
         found, blocked = F.col("rule"), blocking.contains(F.col("rule"))
     else:
         places = judged.select("host", "path").distinct().select("host", "path", F.explode(keys).alias("key"))
-        longest = (places.join(rules, "key").groupBy("host", "path")
-                   .agg(F.max_by(F.struct("key", "block"), F.length("key")).alias("_longest")))
+        order = F.struct(-F.length("key"), "key", ~F.col("block"))
+        longest = places.join(rules, "key").groupBy("host", "path").agg(F.min_by(F.struct("key", "block"), order).alias("_longest"))
         judged = judged.join(longest, ["host", "path"], "left")
         found, blocked = F.col("_longest.key"), F.col("_longest.block")
     verdict = F.when(found.isNull(), F.lit(default)).when(blocked, F.lit("block")).otherwise(F.lit("allow"))

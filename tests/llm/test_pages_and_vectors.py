@@ -24,6 +24,16 @@ def test_longest_rule_decides(spark, cascade_keys):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == urls
 
 
+@pytest.mark.parametrize("cascade_keys", [1000, 0])
+def test_first_of_equally_long_rules_decides(spark, cascade_keys):
+    places = [(f"h{i}", top) for i in range(10, 40) for top in "bz"]
+    rules = [r for h, top in places for r in (("allow", top, f"/{h}/"), ("block", f"{h}.{top}", "/"))]
+    pages = spark.createDataFrame([(f"http://{h}.{top}/{h}/",) for h, top in places], "url string")
+    found = judge_urls(pages, spark.createDataFrame(rules, "verdict string, host string, path string"), max_cascade_keys=cascade_keys)
+    assert {r.host: (r.rule, r.verdict) for r in found.collect()} == {
+        f"{h}.{top}": (f"b/{h}/", "allow") if top == "b" else (f"{h}.z/", "block") for h, top in places}
+
+
 def test_audit_finds_every_damaged_record(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", "x" * (i % 97) if i % 5 else None) for i in range(300)], "page_id long, url string, html string")
     archive = archive_records(pages, file_bytes=8000)
