@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from .license_scan import scan_licenses
 from .near_duplicates import near_duplicates
 from .nearest import nearest_neighbours
 from .packing import pack_documents
+from .personal_data import find_personal_data, labelled_lines
 from .repeated_passages import remove_repeated_passages
 from .source_mix import mix_sources
 from .storage import stored, table, with_own_ids
+from .token_alignment import align_tokens
 from .top_k import top_inner_products
 from .url_filter import judge_urls
 
@@ -71,3 +75,14 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes that earlier documents have."""
     return remove_repeated_passages(table(spark, tables_dir, "documents"), texts=False)
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public vocabularies meet over every document; both lie in ``tokenizer_dir`` (TOKENIZER_DIR)."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokens(table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and network addresses, card and phone numbers of every document."""
+    return find_personal_data(table(spark, tables_dir, "documents"), labelled_lines(spark))
