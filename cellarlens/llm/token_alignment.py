@@ -12,8 +12,10 @@ spaces is called a word here; a worker aligns it once and looks it up when it oc
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import chain, pairwise
@@ -32,9 +34,11 @@ RANGE_CHARS = 1 << 16
 FAN_IN = 8
 #: Pairs of token ids whose counts a task looks up at once.
 PAIRS_AT_ONCE = 4_000_000
-#: Aligned words that a worker remembers.
-KEEP_WORDS = 400_000
+#: Aligned words that a worker remembers, and words that are tokenized in one go.
+KEEP_WORDS, WORDS_AT_ONCE = 200_000, 1000
 
+#: How byte-level vocabularies of this kind split texts before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BORDER = re.compile(r"(?<=\S) (?=\S)")
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
             "_pairs array<long>, _times array<long>")
@@ -75,17 +79,22 @@ class Aligner:
     """Both tokenizers, and the words that they have aligned so far."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
         code = _byte_characters()
-        vocabulary = {i: t for t, i in self.a.get_vocab(with_added_tokens=True).items()}
+        vocabulary = json.loads(byte_level)["model"]["vocab"]
+        # Special tokens have no merge of their own: in a text, they are plain text.
+        ranks = {bytes(code[c] for c in token): i for token, i in vocabulary.items() if all(c in code for c in token)}
+        special = {x["content"] for x in json.loads(byte_level)["added_tokens"]}
+        ranks = {token: i for token, i in ranks.items() if token.decode(errors="replace") not in special}
+        self.a = Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("pieces go on after a space, so texts can't be cut there")
-        self.a_bytes = [bytes(code.get(c, 0) for c in vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)]
+        self.a_bytes = [b""] * (1 + max(ranks.values()))
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
         self.a_size, self.b_size = (np.array([len(x) for x in side]) for side in (self.a_bytes, self.b_bytes))
@@ -95,89 +104,103 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.index, self.valid, self.known = {}, np.empty(0, bool), self.aligned([], [])
-
-    def tokens(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """The A and B tokens of each word with a space before it, and whether both give its bytes back."""
-        spaced = [f" {w}" for w in words]
-        a = [e.ids for e in self.a.encode_batch(spaced, add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)
-        valid = [b"".join(map(self.a_bytes.__getitem__, x)) == w.encode() == b"".join(map(self.b_bytes.__getitem__, y))
-                 for w, x, y in zip(spaced, a, b)]
-        return a, b, np.array(valid, bool)
-
-    def aligned(self, a: list[list[int]], b: list[list[int]]) -> dict[str, np.ndarray]:
-        """Count and write the groups of units whose A and B tokens cover the same bytes, and link their tokens."""
-        n_a, n_b = (np.array([len(x) for x in side], np.int64) for side in (a, b))
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
-        a_ends, b_ends = np.cumsum(self.a_size[a_ids]), np.cumsum(self.b_size[b_ids])
-        unit_ends = np.append(0, a_ends)[np.cumsum(n_a)]
+        self.index, self.known = {}, self.aligned(*(np.empty(0, np.int64) for _ in "abc")) | {"valid": np.empty(0, bool)}
+
+    def tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, bool]:
+        """The A and B tokens of words with a space before each, and whether both give the bytes back."""
+        text = " ".join(words)
+        a, b, data = self.a.encode_ordinary(f" {text}"), self.b.encode(text, num_threads=1), f" {text}".encode()
+        valid = all(b"".join(map(side.__getitem__, ids)) == data for side, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+        return np.array(a, np.int64), np.array(b, np.int64), valid
+
+    def aligned(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+        """Count and write the groups of A and B tokens over the same bytes, and link them, by unit of ``sizes`` bytes."""
+        a_ends, b_ends, unit_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b]), np.cumsum(sizes)
+        ends = np.sort(np.concatenate((a_ends, b_ends)), kind="stable")
+        again = np.append(ends[1:] == ends[:-1], False)[:len(ends)]
         # Between two neighbouring borders of any side, one A token overlaps one B token.
-        borders, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
-        pairs = a_ids[np.searchsorted(a_ends, borders)] << 32 | b_ids[np.searchsorted(b_ends, borders)]
+        borders, common = ends[~again], ends[again]
+        pairs = a[np.searchsorted(a_ends, borders)] * len(self.b_bytes) + b[np.searchsorted(b_ends, borders)]
         written = []
-        for ids, ends, last in ((a_ids, a_ends, 1), (b_ids, b_ends, 2)):
-            group = np.searchsorted(common, ends)
+        for ids, side_ends, last in ((a, a_ends, 1), (b, b_ends, 2)):
+            group = np.searchsorted(common, side_ends)
             closes = np.append(group[1:] != group[:-1], True)[:len(group)]
             written.append((2 * group + last, self.written[np.where(closes, last, 0), ids]))
         order = np.argsort(np.concatenate([place for place, _ in written]), kind="stable")
         parts = np.concatenate([text for _, text in written])[order].tolist()
+        n_a, n_b, n_groups, n_links = (np.bincount(np.searchsorted(unit_ends, x), minlength=len(sizes))
+                                       for x in (a_ends, b_ends, common, borders))
         edges = [0, *np.cumsum(n_a + n_b).tolist()]
-        return {"n_a": n_a, "n_b": n_b, "pairs": pairs,
-                "n_groups": np.bincount(np.searchsorted(unit_ends, common), minlength=len(a)),
-                "n_links": np.bincount(np.searchsorted(unit_ends, borders), minlength=len(a)),
+        return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "pairs": pairs,
                 "groups": np.array(["".join(parts[i:j]) for i, j in pairwise(edges)], object)}
 
-    def look_up(self, words: list[str]) -> np.ndarray:
-        """The place of each word in ``known``; new ones are aligned first."""
-        new = [w for w in dict.fromkeys(words) if w not in self.index]
-        if len(self.index) + len(new) > KEEP_WORDS:
-            self.forget()
-            new = list(dict.fromkeys(words))
-        if new:
-            a, b, valid = self.tokens(new)
-            found = self.aligned(*([x if ok else [] for x, ok in zip(side, valid)] for side in (a, b)))
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.known = {k: np.concatenate((v, found[k])) for k, v in self.known.items()}
-            self.valid = np.concatenate((self.valid, valid))
-            self.first = np.cumsum(self.known["n_links"]) - self.known["n_links"]
-        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+    def learned(self, words: list[str]) -> Iterator[dict[str, np.ndarray]]:
+        """Align new words, many in one go; those that the tokens don't give back stay empty."""
+        a, b, valid = self.tokens(words)
+        if valid or len(words) == 1:
+            sizes = np.array([1 + len(w.encode()) for w in words]) * valid
+            yield self.aligned(a[:len(a) * valid], b[:len(b) * valid], sizes) | {"valid": np.full(len(words), valid)}
+        else:
+            half = len(words) // 2
+            yield from self.learned(words[:half])
+            yield from self.learned(words[half:])
+
+    def keep(self, n: int) -> None:
+        """Forget all words but the first ``n``."""
+        for w in list(self.index)[n:]:
+            del self.index[w]
+        links = int(self.known["n_links"][:n].sum())
+        self.known = {k: v[:links if k == "pairs" else n].copy() for k, v in self.known.items()}
 
     def closed(self, texts: list[list[str]]) -> list[Fragment]:
         """A fragment for each list of whole words."""
-        at = self.look_up(list(chain.from_iterable(texts)))
+        words = Counter(chain.from_iterable(texts))
+        if len(self.index) > KEEP_WORDS:
+            self.forget()
+        # The first and last word of a text may have spaces at the edge, which would join those between words.
+        loose = {w for text in texts for w in text[:1] + text[-1:] if w != w.strip()}
+        # Words that occur once here are not worth remembering; they come last.
+        new = sorted((w for w in words if w not in self.index and w not in loose), key=lambda w: words[w] == 1)
+        kept = len(self.index) + sum(words[w] > 1 for w in new)
+        groups = [new[i:i + WORDS_AT_ONCE] for i in range(0, len(new), WORDS_AT_ONCE)] + [[w] for w in loose]
+        found = [self.known, *(x for group in groups for x in self.learned(group))]
+        self.known = {k: np.concatenate([x[k] for x in found]) for k in self.known}
+        self.index.update(zip(chain(new, loose), range(len(self.index), len(self.index) + len(new) + len(loose))))
+        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int64)
         edges = np.cumsum([0, *map(len, texts)])
         owner = np.repeat(np.arange(len(texts)), np.diff(edges))
         sums = {k: np.diff(np.append(0, np.cumsum(self.known[k][at]))[edges]).tolist() for k in ("n_a", "n_b", "n_groups")}
-        wrong = set(owner[~self.valid[at]].tolist())
+        wrong = set(owner[~self.known["valid"][at]].tolist())
         n = self.known["n_links"][at]
-        links = self.known["pairs"][np.repeat(self.first[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())] if len(at) else _none()
-        different, code = np.unique(links, return_inverse=True)
-        keys, times = np.unique(np.repeat(owner, n) * max(1, len(different)) + code, return_counts=True)
-        pairs = different[keys % max(1, len(different))]
-        cuts = np.searchsorted(keys, np.arange(len(texts) + 1) * max(1, len(different))).tolist()
+        first = (np.cumsum(self.known["n_links"]) - self.known["n_links"])[at]
+        links = self.known["pairs"][np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        span = len(self.a_bytes) * len(self.b_bytes)
+        keys, times = np.unique(np.repeat(owner, n) * span + links, return_counts=True)
+        cuts, pairs = np.searchsorted(keys, np.arange(len(texts) + 1) * span).tolist(), keys % span
         written = self.known["groups"][at].tolist()
+        self.keep(kept)
         return [Fragment(i not in wrong, j > h, groups="".join(written[h:j]), pairs=pairs[p:q], times=times[p:q],
                          **{k: v[i] for k, v in sums.items()})
                 for i, ((h, j), (p, q)) in enumerate(zip(pairwise(edges.tolist()), pairwise(cuts)))]
 
     def group(self, a: list[int], b: list[int]) -> Fragment:
         """A fragment of closed groups from tokens that cover the same bytes."""
-        found = self.aligned([a], [b])
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        found = self.aligned(a, b, self.a_size[a].sum(keepdims=True))
         pairs, times = np.unique(found["pairs"], return_counts=True)
-        return Fragment(True, bool(a), groups=found["groups"][0], n_a=len(a), n_b=len(b), n_groups=int(found["n_groups"][0]),
+        return Fragment(True, bool(len(a)), groups=found["groups"][0], n_a=len(a), n_b=len(b), n_groups=int(found["n_groups"][0]),
                         pairs=pairs, times=times)
 
     def part(self, word: str, begin: int, end: int | None) -> Fragment:
         """The fragment of the tokens of one word that begin at its byte ``begin`` or later and before ``end``."""
-        (a,), (b,), (valid,) = self.tokens([word])
+        a, b, valid = self.tokens([word])
         if not valid:
             return Fragment(False)
         inside = []
         for ids, size in ((a, self.a_size), (b, self.b_size)):
             starts = np.cumsum(size[ids]) - size[ids]
             chosen = (starts >= begin) & (starts < (np.inf if end is None else end))
-            inside.append((np.array(ids)[chosen], starts[chosen]))
+            inside.append((ids[chosen], starts[chosen]))
         (a, a_starts), (b, b_starts) = inside
         common = np.intersect1d(a_starts, b_starts)
         if not len(common):
@@ -207,11 +230,12 @@ class Aligner:
 
     def finished(self, x: Fragment) -> dict:
         """The columns of a whole text, whose end is a common border."""
-        x = self.then(x, Fragment(split=True))
+        x = self.then(x, Fragment(split=True)) if x.tail_a else x
         if not x.valid or not x.n_a:
             return {"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "", "_pairs": [], "_times": []}
-        return {"n_a": x.n_a, "n_b": x.n_b, "n_groups": x.n_groups, "n_links": int(x.times.sum()), "_pairs": x.pairs,
-                "_times": x.times, "groups_sha256": hashlib.sha256(x.groups[:-1].encode()).hexdigest()}
+        return {"n_a": x.n_a, "n_b": x.n_b, "n_groups": x.n_groups, "n_links": int(x.times.sum()),
+                "groups_sha256": hashlib.sha256(x.groups[:-1].encode()).hexdigest(),
+                "_pairs": x.pairs // len(self.b_bytes) << 32 | x.pairs % len(self.b_bytes), "_times": x.times}
 
 
 def _aligner(shared) -> Aligner:
@@ -229,6 +253,10 @@ def _table(rows: list[dict], names: list[str]) -> pa.RecordBatch:
                                        for k in names})
 
 
+def _fragment(row: dict) -> Fragment:
+    return Fragment(**{k: np.array(row[k], np.int64) if k in ("pairs", "times") else row[k] for k in Fragment.__dataclass_fields__})
+
+
 def _names(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
@@ -238,7 +266,7 @@ def _whole(shared):
     def align(batches):
         aligner = _aligner(shared)
         for batch in batches:
-            for i, j in text_parts(batch["text"]):
+            for i, j in text_parts(batch["text"], 1 << 20):
                 ids, texts = (batch[c].slice(i, j - i).to_pylist() for c in ("doc_id", "text"))
                 found = aligner.closed([_BORDER.split(t) if t else [] for t in texts])
                 yield _table([{"doc_id": d, **aligner.finished(x)} for d, x in zip(ids, found)], _names(_ALIGNED))
@@ -301,18 +329,17 @@ def _composed(shared):
     """Compose neighbouring fragments of one text."""
     def compose(table: pa.Table) -> pa.Table:
         rows = table.sort_by("_at").to_pylist()
-        names = list(Fragment.__dataclass_fields__)
-        whole = reduce(_aligner(shared).then, (Fragment(**{k: r[k] for k in names}) for r in rows))
+        whole = reduce(_aligner(shared).then, map(_fragment, rows))
         return pa.Table.from_batches([_table([rows[0] | {"_at": rows[0]["_at"] // FAN_IN} | vars(whole)], _names(_FRAGMENT))])
     return compose
 
 
 def _finished(shared):
     def finish(batches):
-        aligner, names = _aligner(shared), list(Fragment.__dataclass_fields__)
+        aligner = _aligner(shared)
         for batch in batches:
             for row in batch.to_pylist():
-                done = aligner.finished(Fragment(**{k: row[k] for k in names}))
+                done = aligner.finished(_fragment(row))
                 yield _table([{"doc_id": row["doc_id"], **done}], _names(_ALIGNED))
     return finish
 

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from cellarlens.llm.token_alignment import Aligner, align_tokens, cut_text
 
@@ -22,11 +23,13 @@ def placed(ids, sizes):
 def plainly_aligned(rows):
     with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
         both = Aligner(a.read(), b.read())
+    byte_level = Tokenizer.from_file(FILES[0])
+    byte_level.encode_special_tokens = True
     links, out = {}, {}
     for row, (_, text) in enumerate(rows):
         if not text or "▁" in text:  # the piece vocabulary can't tell this sign from a space
             continue
-        a = placed(both.a.encode(f" {text}", add_special_tokens=False).ids, both.a_size)
+        a = placed(byte_level.encode(f" {text}", add_special_tokens=False).ids, both.a_size)
         b = placed(both.b.encode(text), both.b_size)
         links[row] = [(x, y) for i, j, x in a for k, m, y in b if i < m and k < j]
         groups, common = [], {e for _, e, _ in a} & {e for _, e, _ in b}
@@ -45,7 +48,7 @@ def plainly_aligned(rows):
 
 # Made-up texts with odd signs, special tokens as plain text, and a word that ranges would cut twice.
 TEXTS = [None, "", " ", "  two  spaces ", "one", "a▁b", "<|endoftext|> </s> <0x41>", "naïve 日本語のテキスト 👩‍👩‍👧 é́", "x\r\n\ty\x00z",
-         "it's 1234567 don't ... stop!!!", "word " * 40, "unbrokenwordwithoutanyspace" * 9, "tail " + "ü" * 50 + " end"]
+         "it's 1234567 don't ... stop!!!", "word " * 40, "unbrokenwordwithoutanyspace" * 9, "ends \n", " \t starts", "a  \n b \u00a0 c \u3000", "tail " + "ü" * 50 + " end"]
 
 
 @pytest.mark.parametrize("settings", [{}, {"range_chars": 7}, {"range_chars": 23, "pairs_at_once": 50}])
