@@ -325,35 +325,26 @@ def _range_fragments(shared):
     return align
 
 
-def _composed(shared):
-    """Compose neighbouring fragments of one text."""
+def _composed(shared, finish: bool):
+    """Compose neighbouring fragments of one text, up to its columns if they are all."""
     def compose(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("_at").to_pylist()
-        whole = reduce(_aligner(shared).then, map(_fragment, rows))
-        return pa.Table.from_batches([_table([rows[0] | {"_at": rows[0]["_at"] // FAN_IN} | vars(whole)], _names(_FRAGMENT))])
+        aligner, rows = _aligner(shared), table.sort_by("_at").to_pylist()
+        whole = reduce(aligner.then, map(_fragment, rows))
+        found, names = (aligner.finished(whole), _ALIGNED) if finish else (vars(whole) | {"_at": rows[0]["_at"] // FAN_IN}, _FRAGMENT)
+        return pa.Table.from_batches([_table([rows[0] | found], _names(names))])
     return compose
 
 
-def _finished(shared):
-    def finish(batches):
-        aligner = _aligner(shared)
-        for batch in batches:
-            for row in batch.to_pylist():
-                done = aligner.finished(_fragment(row))
-                yield _table([{"doc_id": row["doc_id"], **done}], _names(_ALIGNED))
-    return finish
-
-
 def _long_texts(docs: DataFrame, shared, range_chars: int) -> DataFrame:
     """Align long texts in ranges and put these together in a tree."""
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "text")
     ranges = stored(rows.mapInArrow(_cut(range_chars), "_row long, doc_id long, _at long, text string, skip long, keep long"))
     fragments = ranges.repartition("_row", "_at").mapInArrow(_range_fragments(shared), _FRAGMENT)
     last = ranges.agg(F.max("_at")).first()[0] or 0
-    while last:
-        fragments = fragments.groupBy("_row", F.expr(f"_at div {FAN_IN}")).applyInArrow(_composed(shared), _FRAGMENT)
+    while last >= FAN_IN:
+        fragments = fragments.groupBy("_row", F.expr(f"_at div {FAN_IN}")).applyInArrow(_composed(shared, False), _FRAGMENT)
         last //= FAN_IN
-    return fragments.mapInArrow(_finished(shared), _ALIGNED)
+    return fragments.groupBy("_row").applyInArrow(_composed(shared, True), _ALIGNED)
 
 
 def _scored(shared):
