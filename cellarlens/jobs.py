@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import stats
-from .plans import approx, demand, inventory, invoices, marts, overview, pricing, products, reports, stores, vendors
+from .plans import (approx, assortment, coverage, deliveries, demand, fifo, inventory, invoices, levels, marts, names, overview,
+                    pricing, products, reports, stores, vendors)
+from .plans.sales_cube import sales_cube as all_subtotals
 from .plans.model import RetailModel
 from .session import output_root, path_tag
 from .sources import landing
 from .sources.tables import RetailTables
-from .streaming import sales_stream
+from .streaming import sales_stream, stock_stream
 
 
 def model(spark: SparkSession, tables_dir: str) -> RetailModel:
@@ -342,6 +344,22 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.column_profile(RetailTables(spark, tables_dir).raw())
 
 
+def text_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each value occurs in every text column of the raw tables."""
+    return stats.text_value_counts(RetailTables(spark, tables_dir).raw())
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by vendor, bottle size class and month, with every subtotal."""
+    return all_subtotals(RetailTables(spark, tables_dir).store_sales)
+
+
+def summary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the SKU summary counts of the purchase and sales lines, and why it leaves out the rest."""
+    t = RetailTables(spark, tables_dir)
+    return coverage.summary_coverage(t.purchase_prices, t.purchases, t.store_sales)
+
+
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.duplicate_rows(RetailTables(spark, tables_dir).raw())
 
@@ -417,11 +435,38 @@ def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores.replenishment_plan(t.end_inventory, t.purchases, t.store_sales)
 
 
+def stock_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which store sends how many units of a SKU to which store that lacks them."""
+    return stores.stock_transfer_plan(replenishment_plan(spark, tables_dir))
+
+
+def fifo_inventory_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of the units sold, first in, first out, and value of the stock left, per SKU and month."""
+    t = RetailTables(spark, tables_dir)
+    return fifo.fifo_inventory_cost(t.purchase_prices, t.begin_inventory, t.purchases, t.store_sales)
+
+
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly unit sales per SKU: forecast for the next four weeks, and for the last four beside what was sold."""
     return demand.demand_forecast(RetailTables(spark, tables_dir).store_sales)
 
 
+def sales_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a SKU's sales moved to a lasting higher or lower level."""
+    return levels.sales_level_shifts(RetailTables(spark, tables_dir).store_sales)
+
+
+def store_assortment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, the ten SKUs it doesn't carry that would likely earn most there."""
+    t = RetailTables(spark, tables_dir)
+    return assortment.store_assortment_gaps(t.end_inventory, t.store_sales)
+
+
+def product_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of product names that differ only slightly."""
+    return names.product_name_matches(RetailTables(spark, tables_dir).purchase_prices)
+
+
 def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each SKU's weekly unit sales respond to its price."""
     return demand.price_elasticity(RetailTables(spark, tables_dir).store_sales)
@@ -451,6 +496,13 @@ def landing_quarantine(spark: SparkSession, tables_dir: str, target_dir: str | N
     return landing.quarantine_lines(RetailTables(spark, tables_dir).csv_landing, target)
 
 
+def delivery_summary_merge(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store the SKU summary, merge the delivered lines into it, and list the SKUs that they touch."""
+    t, root = RetailTables(spark, tables_dir), f"{refresh_dir(spark, tables_dir, target_dir)}/deliveries"
+    deliveries.store_summary(t.purchase_prices, t.purchases, t.store_sales, root)
+    return deliveries.merge_delivery(t.purchase_prices, landing_purchases_parse(spark, tables_dir), landing_sales_parse(spark, tables_dir), root)
+
+
 # Streaming ----------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -475,6 +527,14 @@ def streaming_monthly_movements(spark: SparkSession, tables_dir: str) -> DataFra
     return sales_stream.current_monthly_movements(spark, log_dir)
 
 
+def live_store_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the stock stream over both tables until caught up; return the stock of every store and SKU."""
+    table_dir, checkpoint = _stream_dirs(spark, tables_dir, "stream_store_stock")
+    lines = (stock_stream.line_stream(spark, tables_dir, table) for table in ("purchases", "store_sales"))
+    stock_stream.stream_stock(*lines, table_dir, checkpoint).awaitTermination()
+    return stock_stream.current_stock(spark, table_dir, RetailTables(spark, tables_dir).begin_inventory)
+
+
 # Approximate aggregates ---------------------------------------------------------
 
 def approx_sku_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

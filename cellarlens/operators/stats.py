@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import dbl, stable_mean
+from ..functions.expressions import dbl, stable_mean, strip_ws
+from ..session import materialize
 from .ranking import interpolated_quantiles, null_safe_join
+from .segments import columns_by_type
 from .shares import label_table
 
 
@@ -39,6 +41,28 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                       (F.col("row_count") - F.col("non_null_count")).alias("null_count"))
 
 
+def text_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How often each value of every text column occurs, with its share and rank in the column.
+
+    Edge white space is cut; NULL is left out. Ties share a rank. Equal values are counted before anything is moved, and
+    shares and ranks come from the numbers of values by count, of which even a column without repeats has few.
+    """
+    values = None
+    for name, df in tables.items():
+        texts = columns_by_type(df, "text").columns
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), strip_ws(c).alias("Value")) for c in texts])
+        part = df.select(F.lit(name).alias("table_name"), F.inline(cells)).filter("Value is not null")
+        values = part if values is None else values.unionByName(part)
+    column = ["table_name", "column_name"]
+    counted = materialize(values.groupBy(*column, "Value").agg(F.count(F.lit(1)).alias("RowCount")))
+    alike = counted.groupBy(*column, "RowCount").agg(F.count(F.lit(1)).alias("_values"))
+    higher = Window.partitionBy(*column).orderBy(F.desc("RowCount")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = alike.select(
+        *column, "RowCount", (F.coalesce(F.sum("_values").over(higher), F.lit(0)) + 1).alias("ValueRank"),
+        (F.col("RowCount") * 100.0 / F.sum(F.col("RowCount") * F.col("_values")).over(Window.partitionBy(*column))).alias("SharePct"))
+    return counted.join(ranks, [*column, "RowCount"]).select(*column, "Value", "RowCount", "SharePct", "ValueRank")
+
+
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULL equals NULL) and rows repeating another row."""
     parts = []

@@ -9,6 +9,8 @@ the same rules, not an execution path of the library.
 
 from __future__ import annotations
 
+from ..sources.schemas import RAW_TABLES, raw_schema
+
 # Per-SKU yearly summary as a common table expression.
 _SUMMARY_CTE = r"""
 product_summary AS (
@@ -1069,6 +1071,140 @@ SELECT ProductId, Weeks, PriceLevels, CASE WHEN PriceLevels = 1 THEN NULL WHEN s
        CASE WHEN PriceLevels > 1 AND NOT steady THEN cov * cov / (vp * vu) END AS RSquared
 FROM f"""
 
+# Each layer of stock is taken on its own, without putting lines of one day and cost together.
+FIFO_INVENTORY_COST_SQL = r"""
+WITH months AS (SELECT CAST(DATE '2024-01-01' + to_months(CAST(i AS INTEGER)) AS DATE) AS m FROM range(12) t(i)),
+skus AS (SELECT ProductId, coalesce(max(PurchasePrice), 0) AS cost FROM purchase_prices GROUP BY ProductId),
+raw AS (
+  SELECT b.ProductId, DATE '2023-01-01' AS d, k.cost, sum(coalesce(b.onHand, 0)) AS u, 0 AS n
+  FROM begin_inventory b JOIN skus k USING (ProductId) GROUP BY b.ProductId, k.cost
+  UNION ALL
+  SELECT ProductId, ReceivingDate, coalesce(PurchasePrice, 0), Quantity, row_number() OVER ()
+  FROM purchases WHERE ReceivingDate BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+layers AS (
+  SELECT *, coalesce(sum(u) OVER (PARTITION BY ProductId ORDER BY d, cost, n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b
+  FROM raw WHERE u > 0),
+sold AS (
+  SELECT k.ProductId, m.m,
+         coalesce(sum(s.SalesQuantity) FILTER (WHERE s.SalesDate < m.m + INTERVAL 1 MONTH), 0) AS s,
+         coalesce(sum(s.SalesQuantity) FILTER (WHERE s.SalesDate < m.m), 0) AS p
+  FROM skus k CROSS JOIN months m LEFT JOIN store_sales s
+    ON s.ProductId = k.ProductId AND s.SalesDate >= DATE '2024-01-01' AND s.SalesDate < DATE '2025-01-01'
+  GROUP BY ALL)
+SELECT o.ProductId, o.m AS month_startdate, CAST(o.s - o.p AS BIGINT) AS UnitsSold,
+       CAST(coalesce(sum((least(greatest(o.s - b, 0), u) - least(greatest(o.p - b, 0), u)) * l.cost), 0) AS DECIMAL(20,2)) AS CostOfGoods,
+       CAST(greatest(o.s - coalesce(sum(u), 0), 0) AS BIGINT) AS UncostedUnits,
+       CAST(coalesce(sum(l.cost * u) FILTER (WHERE l.d < o.m + INTERVAL 1 MONTH), 0)
+            - coalesce(sum(least(greatest(o.s - b, 0), u) * l.cost), 0) AS DECIMAL(20,2)) AS StockValue
+FROM sold o LEFT JOIN layers l ON l.ProductId = o.ProductId GROUP BY o.ProductId, o.m, o.s, o.p"""
+
+SALES_CUBE_SQL = r"""
+WITH lines AS (
+  SELECT VendorNo, CASE WHEN Volume <= 0 OR Volume IS NULL THEN 'Unknown' WHEN Volume <= 375 THEN 'Small' WHEN Volume <= 750 THEN 'Standard'
+                        WHEN Volume <= 2000 THEN 'Large' ELSE 'Bulk' END AS SizeClass,
+         CAST(date_trunc('month', SalesDate) AS DATE) AS month_startdate, SalesQuantity, SalesDollars, ProductId, Store
+  FROM store_sales WHERE SalesPrice > 0)
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(VendorNo) = 0 THEN 'vendor' END, CASE WHEN grouping(SizeClass) = 0 THEN 'size' END,
+                                 CASE WHEN grouping(month_startdate) = 0 THEN 'month' END), ''), 'total') AS GroupedBy,
+       VendorNo, SizeClass, month_startdate, CAST(sum(SalesQuantity) AS BIGINT) AS UnitsSold,
+       CAST(coalesce(sum(SalesDollars), 0) AS DECIMAL(20,2)) AS Revenue,
+       count(DISTINCT ProductId) AS SkuCount, count(DISTINCT Store) AS StoreCount
+FROM lines GROUP BY CUBE (VendorNo, SizeClass, month_startdate)"""
+
+# Line by line, in the order of the outcomes.
+SUMMARY_COVERAGE_SQL = r"""
+WITH lines AS (
+  SELECT 'purchases' AS t, ProductId, PurchasePrice AS price, Quantity AS u, coalesce(Dollars, 0) AS d FROM purchases
+  UNION ALL SELECT 'store_sales', ProductId, SalesPrice, SalesQuantity, coalesce(SalesDollars, 0) FROM store_sales),
+told AS (
+  SELECT l.*, 1 AS line, m.n,
+         CASE WHEN price IS NULL OR price <= 0 THEN 'unpriced'
+              WHEN n IS NULL THEN 'unknown'
+              WHEN t = 'purchases' AND ProductId NOT IN (SELECT ProductId FROM store_sales WHERE SalesPrice > 0)
+                OR t = 'store_sales' AND ProductId NOT IN (SELECT ProductId FROM purchases WHERE PurchasePrice > 0) THEN 'one-sided'
+              WHEN n > 1 THEN 'repeated' ELSE 'counted' END AS o
+  FROM lines l LEFT JOIN (SELECT ProductId, count(*) AS n FROM purchase_prices GROUP BY ProductId) m USING (ProductId)),
+names AS (SELECT t, o FROM (VALUES ('purchases'), ('store_sales')) a(t),
+          (VALUES ('unpriced'), ('unknown'), ('one-sided'), ('repeated'), ('counted')) b(o))
+SELECT t AS table_name, o AS Outcome, count(line) AS LineCount,
+       CAST(coalesce(sum(u), 0) AS BIGINT) AS Units, CAST(coalesce(sum(d), 0) AS DECIMAL(20,2)) AS Dollars,
+       CAST(coalesce(sum(d * n) FILTER (WHERE o IN ('counted', 'repeated')), 0) AS DECIMAL(20,2)) AS SummaryDollars
+FROM names LEFT JOIN told USING (t, o) GROUP BY t, o"""
+
+# Every single unit is given a number and meets the needed unit of the same number.
+STOCK_TRANSFER_PLAN_SQL = f"""
+WITH plan AS ({REPLENISHMENT_PLAN_SQL}),
+usable AS (SELECT *, CAST(floor(StockOnHand - greatest(ReorderPoint, 0)) AS BIGINT) AS surplus FROM plan WHERE ReorderPoint IS NOT NULL),
+spare AS (
+  SELECT ProductId, Store, row_number() OVER (PARTITION BY ProductId ORDER BY surplus DESC, Store) AS k
+  FROM (SELECT *, unnest(range(surplus)) FROM usable WHERE surplus > 0)),
+lacking AS (
+  SELECT ProductId, Store, row_number() OVER (PARTITION BY ProductId ORDER BY OrderUnits DESC, Store) AS k
+  FROM (SELECT *, unnest(range(OrderUnits)) FROM usable WHERE OrderUnits > 0))
+SELECT s.ProductId, s.Store AS FromStore, n.Store AS ToStore, count(*) AS Units
+FROM spare s JOIN lacking n ON n.ProductId = s.ProductId AND n.k = s.k GROUP BY ALL"""
+
+# The text columns of all raw tables, one after the other.
+TEXT_VALUE_COUNTS_SQL = "WITH texts AS (" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, regexp_replace({f.name}, '^\\s+|\\s+$', '', 'g') AS Value FROM {table}"
+    for table in RAW_TABLES for f in raw_schema(table).fields if f.dataType.simpleString() == "string") + r""")
+SELECT table_name, column_name, Value, count(*) AS RowCount,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY table_name, column_name) AS SharePct,
+       rank() OVER (PARTITION BY table_name, column_name ORDER BY count(*) DESC) AS ValueRank
+FROM texts WHERE Value IS NOT NULL GROUP BY table_name, column_name, Value"""
+
+# The summary of both kinds of lines together, for SKUs with a delivered line.
+DELIVERY_SUMMARY_MERGE_SQL = f"""
+WITH base_purchases AS (SELECT ProductId, PurchasePrice, Quantity, Dollars FROM main.purchases),
+base_sales AS (SELECT ProductId, SalesPrice, SalesQuantity, SalesDollars FROM main.store_sales),
+new_purchases AS (SELECT ProductId, PurchasePrice, Quantity, Dollars FROM ({LANDING_PURCHASES_PARSE_SQL})),
+new_sales AS (SELECT ProductId, SalesPrice, SalesQuantity, SalesDollars FROM ({LANDING_SALES_PARSE_SQL})),
+purchases AS (SELECT * FROM base_purchases UNION ALL SELECT * FROM new_purchases),
+store_sales AS (SELECT * FROM base_sales UNION ALL SELECT * FROM new_sales),
+{_SUMMARY_CTE}
+SELECT s.ProductId, CASE WHEN s.ProductId IN (SELECT ProductId FROM base_purchases WHERE PurchasePrice > 0)
+                          AND s.ProductId IN (SELECT ProductId FROM base_sales WHERE SalesPrice > 0) THEN 'changed' ELSE 'new' END AS Change,
+       s.* EXCLUDE (ProductId)
+FROM product_summary s
+WHERE s.ProductId IN (SELECT ProductId FROM new_purchases WHERE PurchasePrice > 0 UNION ALL SELECT ProductId FROM new_sales WHERE SalesPrice > 0)"""
+
+LIVE_STORE_STOCK_SQL = r"""
+WITH i AS (SELECT Store, ProductId, sum(Quantity) AS q, max(ReceivingDate) AS d FROM purchases WHERE ReceivingDate >= DATE '2024-01-01' GROUP BY ALL),
+o AS (SELECT Store, ProductId, sum(SalesQuantity) AS q, max(SalesDate) AS d FROM store_sales WHERE SalesDate >= DATE '2024-01-01' GROUP BY ALL),
+b AS (SELECT Store, ProductId, sum(onHand) AS q FROM begin_inventory GROUP BY ALL)
+SELECT Store, ProductId, CAST(coalesce(i.q, 0) AS BIGINT) AS UnitsReceived, CAST(coalesce(o.q, 0) AS BIGINT) AS UnitsSold,
+       CAST(coalesce(b.q, 0) + coalesce(i.q, 0) - coalesce(o.q, 0) AS BIGINT) AS OnHand, i.d AS LastReceived, o.d AS LastSold
+FROM b FULL JOIN i USING (Store, ProductId) FULL JOIN o USING (Store, ProductId)"""
+
+# Every name against every other one.
+PRODUCT_NAME_MATCHES_SQL = r"""
+WITH names AS (
+  SELECT regexp_replace(trim(regexp_replace(lower(Description), '\s+', ' ', 'g')), '\s+', ' ', 'g') AS n, count(DISTINCT ProductId) AS skus
+  FROM purchase_prices WHERE regexp_replace(Description, '\s', '', 'g') <> '' GROUP BY 1),
+pieces AS (
+  SELECT *, CASE WHEN length(n) <= 3 THEN [n] ELSE list_distinct(list_transform(range(1, length(n) - 1), lambda i: substring(n, i, 3))) END AS p FROM names),
+pairs AS (SELECT a.n AS NameA, b.n AS NameB, len(list_intersect(a.p, b.p)) AS shared, len(a.p) + len(b.p) - shared AS either, a.skus AS SkusA, b.skus AS SkusB
+          FROM pieces a JOIN pieces b ON a.n < b.n)
+SELECT NameA, NameB, shared / either AS Similarity, SkusA, SkusB FROM pairs WHERE shared * 10 >= either * 7"""
+
+STORE_ASSORTMENT_GAPS_SQL = r"""
+WITH r AS (
+  SELECT Store, ProductId, CAST(sum(SalesDollars) AS DOUBLE) AS r FROM store_sales WHERE SalesPrice > 0 GROUP BY ALL HAVING sum(SalesDollars) > 0),
+t AS (SELECT Store, sum(r) AS t FROM r GROUP BY Store),
+m AS (SELECT Store, ProductId, r / t AS m FROM r JOIN t USING (Store)),
+norm AS (SELECT Store, sqrt(sum(m * m)) AS n FROM m GROUP BY Store),
+alike AS (
+  SELECT a.Store AS s, b.Store AS o, sum(a.m * b.m) / any_value(x.n) / any_value(y.n) AS w
+  FROM m a JOIN m b ON a.ProductId = b.ProductId AND a.Store <> b.Store JOIN norm x ON x.Store = a.Store JOIN norm y ON y.Store = b.Store GROUP BY ALL),
+expected AS (
+  SELECT s AS Store, ProductId, any_value(t.t) * sum(w * m) / any_value(v.v) AS e
+  FROM alike JOIN m ON m.Store = o JOIN t ON t.Store = s JOIN (SELECT s AS k, sum(w) AS v FROM alike GROUP BY s) v ON v.k = s GROUP BY s, ProductId),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Store ORDER BY e DESC, ProductId) AS k FROM expected e
+  WHERE e > 0 AND NOT EXISTS (FROM r WHERE r.Store = e.Store AND r.ProductId = e.ProductId)
+    AND NOT EXISTS (FROM end_inventory i WHERE i.Store = e.Store AND i.ProductId = e.ProductId))
+SELECT Store, CAST(k AS INTEGER) AS GapRank, ProductId, e AS ExpectedRevenue FROM ranked WHERE k <= 10"""
+
 REFERENCE_SQL = {
     "product_summary_refresh": PRODUCT_SUMMARY_SQL,
     "monthly_inventory_ledger": MONTHLY_LEDGER_SQL,
@@ -1146,4 +1282,13 @@ REFERENCE_SQL = {
     "store_stockouts": STORE_STOCKOUTS_SQL,
     "replenishment_plan": REPLENISHMENT_PLAN_SQL,
     "price_elasticity": PRICE_ELASTICITY_SQL,
+    "fifo_inventory_cost": FIFO_INVENTORY_COST_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "summary_coverage": SUMMARY_COVERAGE_SQL,
+    "stock_transfer_plan": STOCK_TRANSFER_PLAN_SQL,
+    "text_value_counts": TEXT_VALUE_COUNTS_SQL,
+    "delivery_summary_merge": DELIVERY_SUMMARY_MERGE_SQL,
+    "live_store_stock": LIVE_STORE_STOCK_SQL,
+    "product_name_matches": PRODUCT_NAME_MATCHES_SQL,
+    "store_assortment_gaps": STORE_ASSORTMENT_GAPS_SQL,
 }

@@ -107,3 +107,27 @@ def replenishment_plan(closing: DataFrame, purchases: DataFrame, sales: DataFram
     return plan.withColumn("ReorderPoint", point).select(
         *PAIR, "DailyDemand", "DemandStdDev", "LeadDays", "ReorderPoint", "StockOnHand",
         F.when(short > 0, short).when(short <= 0, 0).cast("bigint").alias("OrderUnits"))
+
+
+def stock_transfer_plan(plan: DataFrame) -> DataFrame:
+    """Which store sends how many units of a SKU to which, so that surplus covers shortages before anything is ordered.
+
+    ``plan`` is the replenishment plan. Per SKU, surplus units stand in one line, largest surplus first, and needed units in
+    another, and each unit goes to its counterpart. Both lines are cut where a store begins in either of them, which gives
+    one row per pair of stores and no pair that moves nothing.
+    """
+    point = F.greatest(F.col("ReorderPoint"), F.lit(0.0))
+    known = plan.filter("ReorderPoint is not null").select(
+        *PAIR, F.floor(F.col("StockOnHand") - point).cast("bigint").alias("_surplus"), F.col("OrderUnits").alias("_need"))
+    sides = []
+    for units, store in (("_surplus", "FromStore"), ("_need", "ToStore")):
+        line = Window.partitionBy("ProductId").orderBy(F.desc(units), "Store").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sides.append(known.filter(F.col(units) > 0).select("ProductId", F.sum(units).over(line).alias("_end"), F.col("Store").alias(store)))
+    cuts = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    line = Window.partitionBy("ProductId").orderBy("_end", "FromStore", "ToStore")
+    rest = line.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    moved = cuts.select(
+        "ProductId", F.first("FromStore", ignorenulls=True).over(rest).alias("FromStore"),
+        F.first("ToStore", ignorenulls=True).over(rest).alias("ToStore"),
+        (F.col("_end") - F.coalesce(F.lag("_end").over(line), F.lit(0))).cast("bigint").alias("Units"))
+    return moved.filter("Units > 0 and FromStore is not null and ToStore is not null")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,39 @@ def create_tables(spark: SparkSession, database: str, location: str,
     return created
 
 
+def create_switched_table(spark: SparkSession, database: str, name: str, schema: T.StructType, root: str,
+                          partition_by: Sequence[str] = ()) -> str:
+    """Create a typed table, if absent, whose contents ``switch_contents`` replaces; its qualified name.
+
+    Partitions are found in the folder that the table points at, not listed in the catalog, so that one change of this
+    folder changes all of them. ``partition_by`` names columns of ``schema``.
+    """
+    table, setting = f"`{database}`.`{name}`", "spark.sql.hive.manageFilesourcePartitions"
+    parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
+    given = spark.conf.get(setting)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.conf.set(setting, "false")
+    try:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_columns_ddl(schema)}) USING parquet{parts} "
+                  f"LOCATION '{root.rstrip('/')}/{name}/empty'")
+    finally:
+        spark.conf.set(setting, given)
+    return table
+
+
+def switch_contents(df: DataFrame, table: str, root: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace all rows of a table at once: write them to a new folder, then point the table at it.
+
+    Queries see the old or the new rows, never a part. A failed write leaves the table as it is. Old folders stay, as
+    running queries may still read them; let the storage expire them.
+    """
+    folder = f"{root.rstrip('/')}/{table.split('.')[-1].strip('`')}/{uuid.uuid4().hex}"
+    # Balanced by partition: few files in each, and a large one is written by several tasks.
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    df.sparkSession.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read delivered CSV files of a raw table: header skipped, fields bound by position.
 
