@@ -34,14 +34,14 @@ def r2(c: ColumnOrName) -> Column:
     return round_even(c, 2)
 
 
-# Fixed-point type in which double sums are accumulated (nine decimal places).
-EXACT_SUM_TYPE = "decimal(38,9)"
+# Fixed-point type in which double sums are accumulated: 18 decimal places, which keep all digits even of small shares.
+EXACT_SUM_TYPE = "decimal(38,18)"
 
 
 def stable_sum(c: ColumnOrName) -> Column:
     """Sum of a double column that does not depend on row or partition order.
 
-    Each value is rounded to nine decimal places and the values are added
+    Each value is rounded to 18 decimal places and the values are added
     exactly as decimals; the total is returned as a double. Plain double sums
     change in their last bits with the order partitions are merged in.
     """

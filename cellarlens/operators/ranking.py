@@ -100,8 +100,8 @@ def ordered_positions(df: DataFrame, key: str, *, descending: bool = False,
     for c in running:
         cum = F.col(f"_off_{c}") + F.sum(c).over(upto)
         if c in floating:
-            # One digit of headroom so the fixed-point addition keeps all nine decimal places.
-            cum = F.col(f"_off_{c}").cast("decimal(37,9)") + F.sum(c).over(upto).cast("decimal(37,9)")
+            # One digit of headroom so the fixed-point addition keeps all decimal places.
+            cum = F.col(f"_off_{c}").cast("decimal(37,18)") + F.sum(c).over(upto).cast("decimal(37,18)")
         out = out.withColumn(f"cum_{c}", cum)
     for c in floating:
         out = out.withColumns({c: F.col(c).cast("double"), f"cum_{c}": F.col(f"cum_{c}").cast("double"),

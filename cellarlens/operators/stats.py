@@ -64,14 +64,20 @@ def text_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct rows (NULL equals NULL) and rows repeating another row."""
+    """Per table: rows, distinct rows (NULL equals NULL) and rows repeating another row.
+
+    Rows are counted by a hash of all their columns, so only hashes are moved; whole rows are compared only where a hash
+    occurs several times, as equal and different rows may share one.
+    """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-        parts.append(groups.agg(F.sum("_c").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-                     .select(F.lit(name).alias("table_name"),
-                             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-                             F.col("distinct_rows").cast("bigint")))
+        hashed = df.withColumn("_h", F.xxhash64(*df.columns))
+        hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
+        groups = hashed.join(hashes.filter("_c > 1").select("_h"), "_h", "left_semi").groupBy(*df.columns).agg(F.lit(1).alias("_one"))
+        repeated = groups.agg(F.count(F.lit(1)).alias("_n")).scalar()
+        parts.append(hashes.agg(F.sum("_c").alias("row_count"), F.count_if(F.col("_c") == 1).alias("_single"))
+                     .select(F.lit(name).alias("table_name"), F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+                             (F.col("_single") + repeated).cast("bigint").alias("distinct_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

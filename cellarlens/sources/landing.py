@@ -84,14 +84,17 @@ def target_name(file_name: str) -> str:
     return file_name.removesuffix(".csv")
 
 
-def data_lines(landing: DataFrame, file_name: str) -> DataFrame:
-    """Data lines (after the header) of one delivered file, each line once."""
-    return (landing.filter((F.col("file_name") == file_name) & (F.col("line_no") > 1))
-            .dropDuplicates(["batch", "file_name", "line_no"]))
+def data_lines(landing: DataFrame, file_name: str, repeated: bool = False) -> DataFrame:
+    """Data lines (after the header) of one delivered file.
+
+    Where the same line may have landed several times, ``repeated`` keeps one copy of each, for which all lines are moved.
+    """
+    lines = landing.filter((F.col("file_name") == file_name) & (F.col("line_no") > 1))
+    return lines.dropDuplicates(["batch", "file_name", "line_no"]) if repeated else lines
 
 
-def parse_file(landing: DataFrame, file_name: str) -> DataFrame:
-    return parse_lines(data_lines(landing, file_name), LANDING_FILES[file_name])
+def parse_file(landing: DataFrame, file_name: str, repeated: bool = False) -> DataFrame:
+    return parse_lines(data_lines(landing, file_name, repeated), LANDING_FILES[file_name])
 
 
 def target_schema(file_name: str) -> T.StructType:
@@ -115,17 +118,17 @@ def create_target(spark, target_dir: str, file_name: str) -> None:
         spark.createDataFrame([], target_schema(file_name)).write.mode("append").parquet(path)
 
 
-def load_file(landing: DataFrame, target_dir: str, file_name: str) -> DataFrame:
+def load_file(landing: DataFrame, target_dir: str, file_name: str, repeated: bool = False) -> DataFrame:
     """Load one delivered file of every batch; the rows that its table then holds by ``batch``, as ``rows_loaded``."""
     spark = landing.sparkSession
     create_target(spark, target_dir, file_name)
-    (parse_file(landing, file_name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (parse_file(landing, file_name, repeated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{target_dir.rstrip('/')}/{target_name(file_name)}"))
     return (read_landed(spark, target_dir, file_name).groupBy("batch").agg(F.count(F.lit(1)).alias("rows_loaded"))
             .withColumn("file_name", F.lit(file_name)))
 
 
-def load_landing(landing: DataFrame, target_dir: str) -> DataFrame:
+def load_landing(landing: DataFrame, target_dir: str, repeated: bool = False) -> DataFrame:
     """Load every batch's configured files into typed tables and report each load.
 
     Each target table (one folder per file, named after it, typed like the matching raw table) is created if absent. It
@@ -133,6 +136,7 @@ def load_landing(landing: DataFrame, target_dir: str) -> DataFrame:
     appended to, so reloading a batch (also after an interrupted run) leaves the same rows. A missing or header-only file
     is reported as failed with 0 rows, and so is one whose load ends in an error, which is logged; neither stops the other
     files. Returns one row per batch and configured file; ``rows_loaded`` is counted in the table after the load.
+    ``repeated`` loads lines once that may have landed several times.
     """
     files = F.array(*[F.struct(F.lit(f).alias("file_name"), F.lit(target_name(f)).alias("table_name"))
                       for f in LANDING_FILES])
@@ -140,7 +144,7 @@ def load_landing(landing: DataFrame, target_dir: str) -> DataFrame:
     counts = landing.sparkSession.createDataFrame([], "batch string, rows_loaded long, file_name string")
     for file_name in LANDING_FILES:
         try:
-            counts = counts.unionByName(load_file(landing, target_dir, file_name))
+            counts = counts.unionByName(load_file(landing, target_dir, file_name, repeated))
         except (PySparkException, Py4JJavaError):
             log.exception("%s was not loaded", file_name)
     # A partition from an earlier delivery doesn't count for a batch that now comes without data.

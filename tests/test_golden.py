@@ -1,8 +1,14 @@
 """The four-SKU golden year: every figure here can be checked by hand."""
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from cellarlens import jobs
+from cellarlens.functions.expressions import stable_sum
+from cellarlens.operators.shares import with_shares
+from cellarlens.sources.sinks import EmptyResultError, overwrite_table
 
 from helpers import golden_tables
 
@@ -83,3 +89,36 @@ def test_refresh_writes_and_is_repeatable(spark, golden, scratch):
     again = {r.table_name: r.rows_written for r in jobs.derived_tables_refresh(spark, golden, target).collect()}
     assert first == again == {"product_summary": 3, "product_monthly_inventory": 48}
     assert spark.read.parquet(f"{target}/product_summary").count() == 3
+
+
+REPORTS = {  # rows of some sections, worked out by hand
+    "exploration_report": {"portfolio_kpis": 1, "column_profile": 67, "duplicate_rows": 6, "sku_sell_through": 3, "premium_product": 1},
+    "inventory_health_report": {"monthly_inventory_valuation": 36, "inventory_kpis": 1, "monthly_inventory_trend": 12, "product_gmroi": 3, "sku_health_scorecard": 3},
+    "vendor_performance_report": {"vendor_summary": 2, "vendor_priority": 2, "margin_welch_test": 1, "vendor_scorecard": 2},
+    "product_performance_report": {"pack_summary": 3, "name_volume_rank": 3, "volume_bucket_shares": 5},
+    "pricing_strategy_report": {"pack_price_bands": 3, "price_band_performance": 4, "price_band_benchmarks": 4},
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_report_writes_all_sections(spark, golden, scratch, name):
+    report = getattr(jobs, name)(spark, golden, str(scratch / "golden_reports")).collect()
+    rows = {r.section: r.rows_written for r in report}
+    assert {k: rows.get(k) for k in REPORTS[name]} == REPORTS[name]
+    assert all(spark.read.parquet(r.path).count() == r.rows_written for r in report)
+
+
+def test_empty_result_keeps_the_old_table(spark, scratch):
+    path = str(scratch / "kept_table")
+    assert overwrite_table(spark.range(3), path, "kept") == 3
+    with pytest.raises(EmptyResultError):
+        overwrite_table(spark.range(0), path, "kept")
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_class_shares_keep_all_digits(spark):
+    # Many tiny shares: the sum of all of them has to come out as exact money gives it.
+    money = spark.range(1, 30_001).select(F.col("id"), (F.col("id") % 7 / 100).cast("decimal(20,2)").alias("v")).unionByName(
+        spark.createDataFrame([(0, Decimal("90000000000.00"))], "id long, v decimal(20,2)"))
+    found = with_shares(money, {"share": "v"}).filter("id > 0").agg(stable_sum("share").alias("s"), F.sum("v").alias("v")).first()
+    assert found.s == pytest.approx(float(found.v) * 100 / float(found.v + Decimal("90000000000.00")), rel=1e-12)

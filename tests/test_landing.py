@@ -58,13 +58,13 @@ def test_load_report_and_rerun(spark, scratch):
     ]
     df = landing_frame(spark, files)
     target = str(scratch / "landing_load")
-    first = {(r.batch, r.table_name): (r.rows_loaded, r.status) for r in landing.load_landing(df, target).collect()}
+    first = {(r.batch, r.table_name): (r.rows_loaded, r.status) for r in landing.load_landing(df, target, repeated=True).collect()}
     assert len(first) == 12
     assert first[("a", "sales")] == (3, "loaded")
     assert first[("a", "purchases")] == (0, "failed")
     assert first[("b", "vendor_invoice")] == (1, "loaded")
     assert first[("b", "sales")] == (0, "failed")
-    again = {(r.batch, r.table_name): (r.rows_loaded, r.status) for r in landing.load_landing(df, target).collect()}
+    again = {(r.batch, r.table_name): (r.rows_loaded, r.status) for r in landing.load_landing(df, target, repeated=True).collect()}
     assert again == first
     assert spark.read.parquet(f"{target}/sales").count() == 3
     assert spark.read.parquet(f"{target}/vendor_invoice").count() == 1
@@ -168,3 +168,8 @@ def test_csv_files_follow_the_landing_rules(spark, scratch):
     landed = landing.parse_file(landing_frame(spark, [("b", "sales.csv", SALES_LINES)]), "sales.csv").drop("batch", "line_no")
     key = lambda r: str(r.InventoryId)
     assert sorted(read_raw_csv(spark, str(path), "store_sales").collect(), key=key) == sorted(landed.collect(), key=key)
+
+
+def test_parse_moves_no_lines(spark):
+    df = landing.parse_file(landing_frame(spark, [("a", "sales.csv", SALES_LINES)]), "sales.csv")
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
