@@ -24,41 +24,39 @@ from .vectors import best, matrix, repeats, spread, top_rows, usable
 
 #: Rows of a block of candidates and of queries.
 CANDIDATES, QUERIES = 8192, 2048
+#: Queries whose bounds a task holds at once, and the parts of the lists that are read in turn: an eighth, half, all.
+AT_ONCE, DEPTHS = 128, (8, 2, 1)
 _FOUND = "query_id long, vec_id long, score long"
 
 
-def aggregate_lists(query: np.ndarray, values: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
-    """Rows of ``values`` that can be among the ``k`` highest inner products with ``query``, ties included.
+def within_reach(queries: np.ndarray, values: np.ndarray, ranked: np.ndarray, k: int) -> np.ndarray:
+    """Which rows of ``values`` can be among the ``k`` highest inner products with each query, ties included.
 
-    ``order`` has, for each component, the rows in ascending order of their value.
+    ``ranked`` has each component's list in ascending order; it is read from the end that adds most to a query's score.
+    All lists are read to the same depth, so what is read of them is what lies beyond the last values read. The bounds of
+    all rows and queries are therefore sums of products with values that are cut off there. Queries that still have too
+    many open rows go on to the next depth.
     """
-    n, width = values.shape
-    used = np.flatnonzero(query)
-    if k >= n or not len(used):
-        return np.arange(n)
-    # The lists are read from the end that adds most to the score.
-    lists = [order[j][::-1] if query[j] > 0 else order[j] for j in used]
-    least = np.array([query[j] * values[at[-1], j] for j, at in zip(used, lists)])
-    read = np.zeros(n, dtype=np.int64)
-    unread = np.ones((n, len(used)), dtype=bool)
-    start, depth = 0, max(k, n // 32)
-    while True:
-        depth = min(depth, n)
-        last = np.empty(len(used), dtype=np.int64)
-        for i, (j, at) in enumerate(zip(used, lists)):
-            rows = at[start:depth]
-            adds = values[rows, j] * query[j]
-            read[rows] += adds
-            unread[rows, i] = False
-            last[i] = adds[-1]
-        if depth == n:
-            return np.flatnonzero(read >= np.partition(read, n - k)[n - k])
-        lower = read + unread @ least
-        bar = np.partition(lower, n - k)[n - k]
-        open_rows = np.flatnonzero(read + unread @ last >= bar)
-        if len(open_rows) <= max(4 * k, n // 16):
-            return open_rows
-        start, depth = depth, depth * 2
+    n = len(values)
+    found = np.ones((n, len(queries)), dtype=bool)
+    if k >= n:
+        return found
+    least, most = ranked[0], ranked[-1]
+    rounding = np.abs(queries) @ np.maximum(np.abs(least), np.abs(most)) * 2.0 ** -48
+    left = np.arange(len(queries))
+    for depth in (max(k, n // part) for part in DEPTHS):
+        high, low = ranked[n - depth], ranked[depth - 1]
+        up, down = np.maximum(queries[left], 0).T, np.minimum(queries[left], 0).T
+        from_top, from_bottom = values >= high, values <= low
+        lower = np.where(from_top, values, least) @ up + np.where(from_bottom, values, most) @ down
+        bar = np.partition(lower, n - k, axis=0)[n - k] - rounding[left]
+        reach = np.where(from_top, values, high) @ up + np.where(from_bottom, values, low) @ down >= bar
+        done = (reach.sum(axis=0) <= max(4 * k, n // 16)) | (depth == n)
+        found[:, left[done]] = reach[:, done]
+        left = left[~done]
+        if not len(left):
+            break
+    return found
 
 
 def _search(k: int):
@@ -66,14 +64,17 @@ def _search(k: int):
         rows: list[tuple[np.ndarray, ...]] = []
         if queries.num_rows and candidates.num_rows:
             values, ids = matrix(candidates["vector"]), candidates["vec_id"].to_numpy()
-            order = np.argsort(values, axis=0, kind="stable").T.copy()
-            more = k + repeats(ids)  # so many rows have k different ids
-            for query_id, query in zip(queries["vec_id"].to_numpy(), matrix(queries["vector"])):
-                at = aggregate_lists(query, values, order, more + int(np.count_nonzero(ids == query_id)))
-                at = at[ids[at] != query_id]
-                score = values[at] @ query
-                top = top_rows(ids[at], score, k)
-                rows.append((np.full(len(top), query_id), ids[at][top], score[top]))
+            exact, ranked = values.astype(float), np.sort(values, axis=0).astype(float)
+            vectors, query_ids = matrix(queries["vector"]), queries["vec_id"].to_numpy()
+            _, times = np.unique(ids, return_counts=True)
+            more = k + repeats(ids) + int(times.max())  # so many rows have k different ids besides the query's own
+            for i in range(0, len(vectors), AT_ONCE):
+                reach = within_reach(vectors[i:i + AT_ONCE].astype(float), exact, ranked, more)
+                for query_id, query, open_rows in zip(query_ids[i:i + AT_ONCE], vectors[i:i + AT_ONCE], reach.T):
+                    at = np.flatnonzero(open_rows & (ids != query_id))
+                    score = values[at] @ query
+                    top = top_rows(ids[at], score, k)
+                    rows.append((np.full(len(top), query_id), ids[at][top], score[top]))
         columns = [np.concatenate(x) for x in zip(*rows)] if rows else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
     return search
