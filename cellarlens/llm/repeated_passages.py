@@ -31,9 +31,9 @@ from .storage import stored
 #: Bytes of the strings that hash to an anchor.
 ANCHOR = 8
 #: Text of a part that is cut at once, pieces that are sent at once, and text that a task indexes, in bytes.
-PART_BYTES, SEND_BYTES, TASK_BYTES = 1 << 20, 3 << 23, 1 << 22
+PART_BYTES, SEND_BYTES, TASK_BYTES = 1 << 18, 3 << 23, 1 << 22
 #: Pieces of text that get a suffix array together, in bytes.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 3 << 18
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _U = np.uint64
