@@ -33,7 +33,9 @@ ANCHOR = 8
 #: Text of a part that is cut at once, pieces that are sent at once, and text that a task indexes, in bytes.
 PART_BYTES, SEND_BYTES, TASK_BYTES = 1 << 18, 3 << 23, 1 << 22
 #: Pieces of text that get a suffix array together, in bytes.
-BATCH_BYTES = 3 << 18
+BATCH_BYTES = 1 << 21
+#: Levels with more places are not merged any further, as a merge holds both and the new one; a task has few of them.
+LARGEST_LEVEL = 1 << 19
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _U = np.uint64
@@ -174,7 +176,7 @@ class SuffixFamily:
             yield self._scan(level, other)
             yield self._scan(other, level)
         self.levels.append(level)
-        while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
+        while len(self.levels) > 1 and len(self.levels[-2][0]) <= min(2 * len(self.levels[-1][0]), LARGEST_LEVEL):
             a, b = self.levels.pop(), self.levels.pop()
             self.levels.append(self._smallest(*map(np.concatenate, zip(a, b)))[0])
 
