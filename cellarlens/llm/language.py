@@ -29,6 +29,8 @@ _START = b"\n\n\n"  # stands before every text, so that its first bytes have a c
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PART_BYTES = 1 << 22
+#: Bytes that are scored at once, also within a long text.
+STRETCH_BYTES = 1 << 18
 
 
 def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,15 +116,18 @@ class LanguageModel:
         """Bits that each text takes in each language."""
         data, starts = _padded(texts)
         m = int(np.count_nonzero(self.symbol)) + 1
-        s = self.symbol[data]
-        two = s[1:-2] * m + s[2:-1]
-        row = self.context[s[:-3] * (m * m) + two]
-        bits = self.bits.reshape(-1, len(self.languages))[row * m + s[3:]]
-        new = np.flatnonzero(row == 0)
-        bits[new] = self.short_bits.reshape(-1, len(self.languages))[two[new] * m + s[3:][new]]
-        # Position i of ``bits`` codes byte i + 3, the first one after the start marks of its text.
-        ends = np.concatenate((np.zeros((1, bits.shape[1])), np.cumsum(bits, axis=0, dtype=np.float64)))
-        return ends[starts[1:] - 3] - ends[starts[:-1]]
+        total = np.zeros((len(texts), len(self.languages)))
+        # The first byte after the start marks is at place 3. Each stretch also sees the three bytes before it.
+        for begin in range(3, len(data), STRETCH_BYTES):
+            s = self.symbol[data[begin - 3:begin + STRETCH_BYTES]]
+            two = s[1:-2] * m + s[2:-1]
+            row = self.context[s[:-3] * (m * m) + two]
+            bits = self.bits.reshape(-1, len(self.languages))[row * m + s[3:]]
+            new = np.flatnonzero(row == 0)
+            bits[new] = self.short_bits.reshape(-1, len(self.languages))[two[new] * m + s[3:][new]]
+            ends = np.concatenate((np.zeros((1, bits.shape[1])), np.cumsum(bits, axis=0, dtype=np.float64)))
+            total += ends[np.clip(starts[1:] - begin, 0, len(bits))] - ends[np.clip(starts[:-1] + 3 - begin, 0, len(bits))]
+        return total
 
 
 def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,40 @@ def test_packing_job_keeps_near_copies_apart(spark, docs, tmp_path):
                                  lambda d: identify_languages(d, d)])
 def test_empty_tables_give_no_rows(docs, job):
     assert job(docs([])).collect() == []
+
+
+def test_code_lengths_match_plain_version(spark, monkeypatch):
+    from math import log2
+
+    import pyarrow as pa
+
+    from cellarlens.llm import language
+    rng = random.Random(9)
+    labelled = [(i, lang, "".join(rng.choice(signs) for _ in range(200))) for i, (lang, signs) in enumerate([("a", "abcab "), ("b", "bcdEé")] * 4)]
+    model = language.train(spark.createDataFrame(labelled, "doc_id long, lang string, text string"))
+    texts = ["abcdé bca", "", "x", "a" * 5000, "".join(rng.choice("abcdxé ") for _ in range(3000))]
+
+    def bits(lang, text):
+        """The code of each byte in the longest context that knows it, with an escape for each that doesn't."""
+        grams = Counter(d[i:i + 4] for _, own, t in labelled if own == lang for d in [b"\n\n\n" + t.lower().encode()] for i in range(len(d) - 3))
+        total, data = 0.0, b"\n\n\n" + text.lower().encode()
+        for i in range(3, len(data)):
+            for order in (3, 2, 1, 0):
+                seen = Counter()
+                for gram, n in grams.items():
+                    if gram[3 - order:3] == data[i - order:i]:
+                        seen[gram[3]] += n
+                if data[i] in seen:
+                    total += log2((sum(seen.values()) + len(seen)) / seen[data[i]])
+                    break
+                if seen:
+                    total += log2((sum(seen.values()) + len(seen)) / len(seen))
+            else:
+                total += 8  # known nowhere
+        return total
+
+    whole = model.code_lengths(pa.array(texts))
+    monkeypatch.setattr(language, "STRETCH_BYTES", 7)
+    assert abs(model.code_lengths(pa.array(texts)) - whole).max() < 1e-6
+    expected = [[bits(lang, t) for lang in model.languages] for t in texts[:3]]
+    assert abs(whole[:3] - expected).max() < 0.01, (whole[:3], expected)
