@@ -33,7 +33,7 @@ ANCHOR = 8
 #: Text of a part that is cut at once, pieces that are sent at once, and text that a task indexes, in bytes.
 PART_BYTES, SEND_BYTES, TASK_BYTES = 1 << 18, 3 << 23, 1 << 22
 #: Pieces of text that get a suffix array together, in bytes.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 3 << 20
 #: Levels with more places are not merged any further, as a merge holds both and the new one; a task has few of them.
 LARGEST_LEVEL = 1 << 19
 _BASE = 0x5851F42D4C957F2D
@@ -173,8 +173,7 @@ class SuffixFamily:
         level, covered = self._smallest(key, doc, start)
         yield covered
         for other in self.levels:
-            yield self._scan(level, other)
-            yield self._scan(other, level)
+            yield from self._scan(*sorted((level, other), key=lambda x: len(x[0])))
         self.levels.append(level)
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= min(2 * len(self.levels[-1][0]), LARGEST_LEVEL):
             a, b = self.levels.pop(), self.levels.pop()
@@ -193,14 +192,24 @@ class SuffixFamily:
         return (key[keep], doc[keep], start[keep]), (doc[~keep], start[~keep])
 
     @staticmethod
-    def _scan(places, index):
-        """Of ``places``, those whose fingerprint ``index`` has in a smaller document."""
-        key, doc, start = places
-        if not len(key) or not len(index[0]):
-            return doc[:0], start[:0]
-        at = np.minimum(np.searchsorted(index[0], key), len(index[0]) - 1)
-        covered = (index[0][at] == key) & (index[1][at] < doc)
-        return doc[covered], start[covered]
+    def _scan(small, large):
+        """Places of two levels whose fingerprint the other one has in a smaller document.
+
+        A level has each fingerprint in one document only, so it is enough to look up those of the smaller level.
+        """
+        (key, doc, start), (keys, docs, starts) = small, large
+        if not len(key):
+            return
+        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        found = np.flatnonzero(keys[at] == key)
+        at, own = at[found], doc[found]
+        covered = found[docs[at] < own]
+        yield doc[covered], start[covered]
+        # In the larger level, all places with this fingerprint stand side by side.
+        first = np.unique(at[own < docs[at]])
+        size = np.searchsorted(keys, keys[first], side="right") - first
+        covered = np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        yield docs[covered], starts[covered]
 
 
 def _joined_spans(doc: np.ndarray, start: np.ndarray, stop: np.ndarray):
@@ -303,6 +312,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, *, texts: bool =
     # Written first, so that Spark knows their size: where few passages repeat, the texts needn't be shuffled.
     spans = stored(repeated_spans(docs.select("doc_id", "text"), window).groupBy(F.col("doc_id").alias("_id"))
                    .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    # The pieces that were moved take as much disk as the texts. Spark deletes them once the driver has collected its garbage.
+    docs.sparkSession.sparkContext._jvm.System.gc()
     joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * texts)
     return joined.mapInArrow(_kept(texts, carry), schema.add(joined.schema["row"]) if carry else schema)
