@@ -39,7 +39,7 @@ LARGEST_LEVEL = 1 << 19
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _U = np.uint64
-_LEVEL = 7
+_LEVEL = 3
 _SPANS = "doc_id long, start int, stop int"
 
 
