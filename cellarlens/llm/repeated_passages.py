@@ -17,6 +17,7 @@ the places in the smallest document alone: all others are covered by it.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 
 import numpy as np
@@ -312,7 +313,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, *, texts: bool =
     # Written first, so that Spark knows their size: where few passages repeat, the texts needn't be shuffled.
     spans = stored(repeated_spans(docs.select("doc_id", "text"), window).groupBy(F.col("doc_id").alias("_id"))
                    .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    # The pieces that were moved take as much disk as the texts. Spark deletes them once the driver has collected its garbage.
+    # The pieces that were moved take as much disk as the texts. Spark deletes them once the driver has collected its garbage,
+    # on Python's side first, which holds on to frames of the JVM.
+    gc.collect()
     docs.sparkSession.sparkContext._jvm.System.gc()
     joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * texts)
