@@ -17,7 +17,6 @@ the places in the smallest document alone: all others are covered by it.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 
 import numpy as np
@@ -32,7 +31,7 @@ from .storage import stored
 #: Bytes of the strings that hash to an anchor.
 ANCHOR = 8
 #: Text of a part that is cut at once, pieces that are sent at once, and text that a task indexes, in bytes.
-PART_BYTES, SEND_BYTES, TASK_BYTES = 1 << 18, 3 << 23, 1 << 22
+PART_BYTES, SEND_BYTES, TASK_BYTES = 1 << 20, 3 << 23, 1 << 22
 #: Pieces of text that get a suffix array together, in bytes.
 BATCH_BYTES = 3 << 20
 #: Levels with more places are not merged any further, as a merge holds both and the new one; a task has few of them.
@@ -40,7 +39,7 @@ LARGEST_LEVEL = 1 << 19
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _U = np.uint64
-_LEVEL = 3
+_LEVEL = 7
 _SPANS = "doc_id long, start int, stop int"
 
 
@@ -313,10 +312,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, *, texts: bool =
     # Written first, so that Spark knows their size: where few passages repeat, the texts needn't be shuffled.
     spans = stored(repeated_spans(docs.select("doc_id", "text"), window).groupBy(F.col("doc_id").alias("_id"))
                    .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    # The pieces that were moved take as much disk as the texts. Spark deletes them once the driver has collected its garbage,
-    # on Python's side first, which holds on to frames of the JVM.
-    gc.collect()
-    docs.sparkSession.sparkContext._jvm.System.gc()
     joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * texts)
     return joined.mapInArrow(_kept(texts, carry), schema.add(joined.schema["row"]) if carry else schema)
