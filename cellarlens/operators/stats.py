@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import dbl, stable_mean, strip_ws
+from ..functions.expressions import dbl, row_digest, stable_mean, strip_ws
 from ..session import materialize
 from .ranking import interpolated_quantiles, null_safe_join
 from .segments import columns_by_type
@@ -66,21 +66,15 @@ def text_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULL equals NULL) and rows repeating another row.
 
-    Rows are counted by a hash of all their columns, so only hashes are moved; whole rows are compared only where a hash
-    occurs several times, as equal and different rows may share one.
+    Rows are told apart by a SHA-256 digest of all their columns, so one pass moves 32 bytes a row, however wide the
+    rows are and however many of them repeat. No two different inputs with the same digest are known.
     """
-    parts = []
+    out = None
     for name, df in tables.items():
-        hashed = df.withColumn("_h", F.xxhash64(*df.columns))
-        hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
-        groups = hashed.join(hashes.filter("_c > 1").select("_h"), "_h", "left_semi").groupBy(*df.columns).agg(F.lit(1).alias("_one"))
-        repeated = groups.agg(F.count(F.lit(1)).alias("_n")).scalar()
-        parts.append(hashes.agg(F.sum("_c").alias("row_count"), F.count_if(F.col("_c") == 1).alias("_single"))
-                     .select(F.lit(name).alias("table_name"), F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-                             (F.col("_single") + repeated).cast("bigint").alias("distinct_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        alike = df.groupBy(row_digest(df.schema).alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
+        part = alike.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+        part = part.select(F.lit(name).alias("table_name"), "row_count", "distinct_rows")
+        out = part if out is None else out.unionByName(part)
     return out.withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
 
 

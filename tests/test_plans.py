@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -53,3 +54,8 @@ def test_summary_after_the_ledger_reads_no_facts(spark, small):
     assert sorted(m.summary.collect(), key=str) == sorted(m.summary_plan().collect(), key=str)
     assert sorted(m.ledger.collect(), key=str) == sorted(m.ledger_plan().collect(), key=str)
     assert (m.summary.schema, m.ledger.schema) == (m.summary_plan().schema, m.ledger_plan().schema)
+
+
+def test_duplicate_rows_moves_no_whole_rows(spark, small):
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(jobs.duplicate_rows(spark, small)))
+    assert moved and not [columns for columns in moved if "ProductId" in columns or "VendorName" in columns]

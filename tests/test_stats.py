@@ -20,6 +20,22 @@ def test_pairwise_correlation(spark):
     assert out[("x", "c")].corr is None
 
 
+def test_duplicate_rows_tells_similar_rows_apart(spark):
+    texts = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), (None, None), ("-", None),
+                                   ("a", "1:b"), ("a1:", "b"), ("A", "bc"), ("a ", "bc"), ("a", "bc")], "x string, y string")
+    numbers = spark.createDataFrame([(0.0, 1), (-0.0, 1), (float("nan"), 1), (float("nan"), 1), (None, 1), (1.0, None)], "x double, y int")
+    # the second hour from 02:00 to 03:00 on the day that summer time ends
+    times = spark.sql("select timestamp_seconds(s) as t, array(s, null) as a from values (1729987200), (1729990800), (1729990800) v(s)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        got = stats.duplicate_rows({"texts": texts, "numbers": numbers, "times": times, "none": texts.limit(0)}).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [("texts", 12, 10, 2), ("numbers", 6, 4, 2), ("times", 3, 2, 1), ("none", 0, 0, 0)]
+    assert texts.distinct().count() == 10 and numbers.distinct().count() == 4
+
+
 def test_welch_example(spark):
     rows = [(float(v), "High") for v in [30, 32, 34, 36]] + [(float(v), "Low") for v in [20, 25, 33]]
     df = spark.createDataFrame(rows, "m double, g string")
