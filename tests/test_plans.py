@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cellarlens import jobs
+from cellarlens.plans import reports
 
 
 def plan_text(df) -> str:
@@ -56,6 +57,15 @@ def test_summary_after_the_ledger_reads_no_facts(spark, small):
     assert (m.summary.schema, m.ledger.schema) == (m.summary_plan().schema, m.ledger_plan().schema)
 
 
+def moved_columns(df) -> list[str]:
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(df))
+
+
 def test_duplicate_rows_moves_no_whole_rows(spark, small):
-    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(jobs.duplicate_rows(spark, small)))
+    moved = moved_columns(jobs.duplicate_rows(spark, small))
     assert moved and not [columns for columns in moved if "ProductId" in columns or "VendorName" in columns]
+
+
+def test_exploration_report_moves_no_whole_lines(spark, small):
+    for name, section in reports.exploration_sections(jobs.model(spark, small)).items():
+        assert not [columns for columns in moved_columns(section) if "InventoryId" in columns], name
