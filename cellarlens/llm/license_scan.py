op5_license_scan: match words by what they hold

Symptom: Finding licence phrases took 705 CPU seconds per GB of documents, nearly all of it in regular expressions.
Evidence: In a trial on 0.1 GB, counting words took most of the time; the pattern that lists what is not in a word ran about five times longer than one that lists what is, for the same 26.7 million words.
Fix: The pattern now names the letters, digits and characters beyond ASCII that words hold. It matches the same words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 949 -> 478 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7569 -> 2615 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 111 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 353 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Runs of letters, digits and non-ASCII characters, before and after A-Z are lower-cased.
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Runs of letters, digits and non-ASCII characters, before and after A-Z are lower-cased. Java matches this list of what
+#: is in a word several times faster than one of what is not.
+ANY_CASE_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _NOT_IN_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -97,6 +98,12 @@ def test_texts_that_open_with_a_licence_name(docs):
     assert opening[2].score == pytest.approx(5 / 6) and opening[5].score == 0.0
 
 
+def test_words_hold_letters_digits_and_all_beyond_ascii(docs):
+    texts = ["", " ", "a_b-c", "\x00x\x7fy\x80z", "née Ünal\u2028x", "日本 語\u3000。", "😀 a😀b", "\u212a k", "A[B]{C}`D@9:0/", None]
+    found = {r.doc_id: r.n_words for r in scan_licenses(docs(list(enumerate(texts)))).collect()}
+    assert found == {i: len(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", t or "")) for i, t in enumerate(texts)}
+
+
 def test_languages_of_held_out_texts(docs):
     # Made-up languages: each has letters and endings of its own.
     rng = random.Random(3)
