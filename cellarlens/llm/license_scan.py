op5_license_scan: cut only texts with a candidate into words

Symptom: After words were matched faster, the scan still cut every text into words that held any rare word of a template, such as "by" or "all".
Evidence: In a trial on 51,282 documents, 27,798 held such a word, but only 2,003 held all rare words of a template in place.
Fix: A text is cut into words only where all rare words of one template stand as far apart as in its key phrase. Word frequencies are counted for key phrases only, as no others are looked up.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 949 -> 478 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7569 -> 2615 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 111 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 353 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -69,9 +69,14 @@ def lower_words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(ANY_CASE_WORD), F.lit(0))
 
 
-def _mentions(text: Column, words: list[str]) -> Column:
-    """Whether any of ``words`` stands in the text; ASCII letters match in either case."""
-    return text.rlike(rf"(?i)(?:^|{_NOT_IN_WORD})(?:{'|'.join(sorted(words))})(?:$|{_NOT_IN_WORD})")
+def words_in_place(phrase: list[str], places: list[int]) -> str:
+    """A pattern for the words at ``places`` of the phrase, as far apart as there, with any words between them."""
+    return rf"{_NOT_IN_WORD}+".join(phrase[i] if i in places else ANY_CASE_WORD for i in range(min(places), max(places) + 1))
+
+
+def mentions(text: Column, patterns: list[str]) -> Column:
+    """Whether any of ``patterns`` stands in the text as whole words; ASCII letters match in either case."""
+    return text.rlike(rf"(?i)(?:^|{_NOT_IN_WORD})(?:{'|'.join(patterns)})(?:$|{_NOT_IN_WORD})")
 
 
 def word_frequencies(docs: DataFrame, words: set[str]) -> dict[str, int]:
@@ -93,13 +98,14 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = BASE_TEMPLA
     ``docs`` aren't read. An empty table gives no rows.
     """
     text = F.col("text")
-    frequency = word_frequencies(docs, {w for t in templates for w in t.words})
+    frequency = word_frequencies(docs, {w for t in templates for w in t.key_phrase.split()})
     postings: dict[str, list[tuple[int, int]]] = defaultdict(list)
-    lookups = []
+    lookups, in_place = [], []
     for n, t in enumerate(templates):
         key = range(t.key_at, t.key_at + len(t.key_phrase.split()))
         rarest = sorted(key, key=lambda i: (frequency.get(t.words[i], 0), i))[:rare_words]
         lookups.append(len(rarest))
+        in_place += [words_in_place(t.words, rarest)] if rarest else []
         for i in rarest:
             postings[t.words[i]].append((n, i - t.key_at))
     index = F.create_map(*[x for w, places in sorted(postings.items()) for x in (
@@ -109,8 +115,8 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = BASE_TEMPLA
                               F.array(*map(F.lit, t.words)).alias("words"), F.lit(t.key_at).alias("key_at"),
                               F.array(*map(F.lit, t.key_phrase.split())).alias("key")) for t, k in zip(templates, lookups)])
 
-    # Only texts that mention a rare word are cut into words.
-    words = F.when(_mentions(text, list(postings)), lower_words(text))
+    # Only texts where all rare words of a template stand in place are cut into words.
+    words = F.when(mentions(text, in_place), lower_words(text))
     scanned = docs.select("doc_id", F.coalesce(F.regexp_count(text, F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long").alias("n_words"),
                           words.alias("words"))
     hits = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarlens.llm.jobs import document_packing
 from cellarlens.llm.language import held_out, identify_languages
-from cellarlens.llm.license_scan import scan_licenses
+from cellarlens.llm.license_scan import mentions, scan_licenses, words_in_place
 from cellarlens.llm.near_duplicates import near_duplicates
 from cellarlens.llm.packing import best_fit, pack_documents
 from cellarlens.llm.repeated_passages import remove_repeated_passages
@@ -104,6 +104,13 @@ def test_words_hold_letters_digits_and_all_beyond_ascii(docs):
     assert found == {i: len(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", t or "")) for i, t in enumerate(texts)}
 
 
+def test_only_rare_words_in_place_make_a_candidate(docs):
+    phrase = "apache license version 2".split()
+    texts = ["Apache-License, Version 2.0", "the APACHE x\ny 2", "apache 2", "apache license version", "2 x y apache", "apaches x y 2", "apache x y 20", None]
+    held = docs(list(enumerate(texts))).filter(mentions(F.col("text"), [words_in_place(phrase, [3, 0])]))
+    assert {r.doc_id for r in held.collect()} == {0, 1}
+
+
 def test_languages_of_held_out_texts(docs):
     # Made-up languages: each has letters and endings of its own.
     rng = random.Random(3)
