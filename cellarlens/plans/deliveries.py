delivery_summary_merge: parse each delivered line once

Symptom: Merging delivered lines into the SKU summary took 327 CPU seconds per GB of input, most of it on delivered lines, which are a small part of the input.
Evidence: The filters on price and SKU moved below the parsing of the lines. The plan for the totals split lines into fields in over a hundred places, and its two parsing stages took 27 of 37 JVM CPU seconds.
Fix: The totals choose priced lines with a SKU inside their sums instead of by a filter before them, so lines are split once. The totals are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 788 -> 655 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.46 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3622 -> 1361 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.69 GB, longest task 183 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 894 -> 578 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.45 GB, longest task 44 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -20,13 +20,20 @@ _SUMS = {"_buys": "bigint", "_sells": "bigint", "TotalQuantityPurchased": "bigin
 
 
 def line_totals(purchases: DataFrame, sales: DataFrame) -> DataFrame:
-    """What priced lines add to the totals of each batch and SKU."""
-    bought = purchases.filter("PurchasePrice > 0").groupBy("batch", "ProductId").agg(
-        F.count(F.lit(1)).alias("_buys"), F.sum("Quantity").alias("TotalQuantityPurchased"), F.sum("Dollars").alias("TotalPurchaseDollars"))
-    sold = sales.filter("SalesPrice > 0").groupBy("batch", "ProductId").agg(
-        F.count(F.lit(1)).alias("_sells"), F.sum("SalesQuantity").alias("TotalQuantitySold"), F.sum("SalesDollars").alias("TotalSalesDollars"),
-        F.sum(F.col("SalesQuantity") * F.col("SalesPrice")).alias("_worth"))
-    both = bought.unionByName(sold, allowMissingColumns=True).filter("ProductId is not null")
+    """What priced lines add to the totals of each batch and SKU.
+
+    Lines are chosen within the sums: a filter on delivered lines would parse each of them again for every test.
+    """
+    buys = F.col("ProductId").isNotNull() & (F.col("PurchasePrice") > 0)
+    bought = purchases.groupBy("batch", "ProductId").agg(
+        F.count_if(buys).alias("_buys"), F.sum(F.when(buys, F.col("Quantity"))).alias("TotalQuantityPurchased"),
+        F.sum(F.when(buys, F.col("Dollars"))).alias("TotalPurchaseDollars")).filter("_buys > 0")
+    sells = F.col("ProductId").isNotNull() & (F.col("SalesPrice") > 0)
+    sold = sales.groupBy("batch", "ProductId").agg(
+        F.count_if(sells).alias("_sells"), F.sum(F.when(sells, F.col("SalesQuantity"))).alias("TotalQuantitySold"),
+        F.sum(F.when(sells, F.col("SalesDollars"))).alias("TotalSalesDollars"),
+        F.sum(F.when(sells, F.col("SalesQuantity") * F.col("SalesPrice"))).alias("_worth")).filter("_sells > 0")
+    both = bought.unionByName(sold, allowMissingColumns=True)
     return both.groupBy("ProductId", "batch").agg(*[F.sum(c).cast(kind).alias(c) for c, kind in _SUMS.items()])
 
 

@@ -6,8 +6,9 @@ import pytest
 from helpers import d, golden_tables, money
 from pyspark.sql import functions as F
 
-from cellarlens.plans.deliveries import merge_delivery, store_summary, stored_summary
+from cellarlens.plans.deliveries import line_totals, merge_delivery, store_summary, stored_summary
 from cellarlens.plans.marts import product_summary
+from cellarlens.sources.landing import parse_file
 from cellarlens.sources.schemas import raw_schema
 from cellarlens.sources.tables import RetailTables
 
@@ -53,3 +54,18 @@ def test_merge_equals_full_refresh(spark, scratch, base, order):
     written = spark.read.parquet(f"{root}/product_summary").groupBy("ProductId").count()
     assert {r.ProductId: r["count"] for r in written.collect() if r.ProductId in (2, 3)} == {2: 1, 3: 1}  # untouched SKUs
     assert {r.ProductId: r.TotalSalesDollars for r in stored_summary(spark, root).collect()}[4] == Decimal("20.00")
+
+
+def test_totals_count_priced_lines_with_a_sku(spark):
+    unpriced = dict(sold("1", 1, 50, 1), SalesPrice=None)
+    sales = lines(spark, "store_sales", [sold("1", 1, 4, 14), sold("1", 1, 4, 14), unpriced, sold("1", 1, 7, 0), sold("1", None, 3, 1), sold("1", 2, 3, 0)])
+    purchases = lines(spark, "purchases", [dict(bought("1", 3, 5, 11), Quantity=None), bought("1", 1, 9, 0), bought("1", None, 3, 1)])
+    found = {r.ProductId: (r["_buys"], r["_sells"], r.TotalQuantityPurchased, r.TotalQuantitySold, r.TotalPurchaseDollars, r["_worth"])
+             for r in line_totals(purchases, sales).collect()}
+    assert found == {1: (None, 2, None, 8, None, Decimal("112.00")), 3: (1, None, None, None, Decimal("55.00"), None)}
+
+
+def test_totals_split_each_delivered_line_once(spark):
+    landed = spark.createDataFrame([("1", "sales.csv", 2, "1_A_5,1,5")], "batch string, file_name string, line_no bigint, line string")
+    totals = line_totals(parse_file(landed, "purchases.csv"), parse_file(landed, "sales.csv"))
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 2
