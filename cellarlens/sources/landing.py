landing_quarantine: clean each delivered field once

Symptom: Listing faulty fields took 3250 CPU seconds per GB of delivered lines.
Evidence: One stage took 31 JVM CPU seconds for 250,000 lines. Its filter on faulty fields repeated the trimming and unquoting of a field wherever it read the text.
Fix: Fields are cleaned before they become rows, so the filter reads the finished text. The faults and the quarantined lines are the same.
Effect: at 1 GB of input CPU 638 -> 235 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3062 -> 638 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 200 -> 40 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 597 -> 226 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 50 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -167,12 +167,14 @@ def field_faults(landing: DataFrame) -> DataFrame:
         F.lit(file_name), F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type"))
                                     for f in raw_schema(table).fields]))])
     lines = landing.filter(F.col("file_name").isin(*LANDING_FILES) & (F.col("line_no") > 1))
-    # The shorter of the two lists is filled up with NULLs: without a field it is missing, without a column surplus.
-    pairs = F.arrays_zip(split_fields(F.col("line")).alias("raw"), F.try_element_at(columns, F.col("file_name")).alias("column"))
-    fields = (lines.select("batch", "file_name", "line_no", "line", F.posexplode(pairs).alias("_at", "_field"))
+    # Fields are cleaned before they become rows: the filter below would otherwise clean each one again wherever it reads it.
+    # The shorter of the two lists is filled up with NULLs: without a column, a field is surplus.
+    pairs = F.arrays_zip(F.transform("_raw", field_text).alias("text"), F.try_element_at(columns, F.col("file_name")).alias("column"))
+    fields = (lines.withColumn("_raw", split_fields(F.col("line")))
+              .select("batch", "file_name", "line_no", "line", F.size("_raw").alias("_fields"), F.posexplode(pairs).alias("_at", "_field"))
               .select("batch", "file_name", "line_no", "line", (F.col("_at") + 1).alias("Position"),
                       F.col("_field.column.name").alias("ColumnName"), F.col("_field.column.type").alias("_type"),
-                      F.col("_field.raw").isNull().alias("_missing"), field_text(F.col("_field.raw")).alias("RawValue")))
+                      (F.col("_at") >= F.col("_fields")).alias("_missing"), F.col("_field.text").alias("RawValue")))
     text, kind = F.col("RawValue"), F.col("_type")
     unreadable, rounded = F.lit(False), F.lit(False)
     for dtype in {f.dataType for table in LANDING_FILES.values() for f in raw_schema(table).fields} - {T.StringType()}:

@@ -173,3 +173,21 @@ def test_csv_files_follow_the_landing_rules(spark, scratch):
 def test_parse_moves_no_lines(spark):
     df = landing.parse_file(landing_frame(spark, [("a", "sales.csv", SALES_LINES)]), "sales.csv")
     assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_faults_tell_blank_missing_and_surplus_fields_apart(spark):
+    full = "1,V,2024-01-05,7,2024-01-05,2024-01-05,1,1.00,1.00"
+    lines = [(2, f"{full},"), (3, full), (4, f"{full},NULL,"), (5, f'{full},x," a ""b"" "'), (6, f"{full}0.001,x\r"), (7, "")]
+    rows = landing.field_faults(landing_frame(spark, [("b", "vendor_invoice.csv", lines), ("b", "other.csv", lines)])).collect()
+    found = {(r.line_no, r.Position): (r.ColumnName, r.Reason, r.RawValue) for r in rows}
+    assert len(found) == len(rows)
+    assert {k: v for k, v in found.items() if k[0] < 7} == {
+        (3, 10): ("Approval", "missing", None), (4, 11): (None, "surplus", None), (5, 11): (None, "surplus", 'a "b"'),
+        (6, 9): ("Freight", "unreadable", "1.000.001")}
+    assert [found[7, i][1] for i in range(2, 11)] == ["missing"] * 9 and (7, 1) not in found
+
+
+def test_faults_clean_each_field_once(spark):
+    plan = landing.field_faults(landing_frame(spark, [("b", "sales.csv", SALES_LINES)]))._jdf.queryExecution().optimizedPlan().toString()
+    after_cleaning, explode, _ = plan.partition("Generate ")
+    assert explode and "Filter" in after_cleaning and "trim(" not in after_cleaning
